@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.lake import Lake
-from estatelake.operators import curation, reports, staging
+from estatelake.operators import curation, deliveries, reports, staging
 from estatelake.plans import pipeline as P
 from estatelake.sources import csv_files
 from estatelake.sources import landed as L
@@ -305,3 +305,62 @@ def approx_median_price_by_department(spark: SparkSession, landed_dir: str) -> D
     from estatelake.operators import approx
 
     return approx.approx_median_price_by_department(_monthly(spark, landed_dir))
+
+
+# --- delivered CSV files --------------------------------------------------
+
+def _deliveries(spark: SparkSession, landed_dir: str) -> tuple[DataFrame, DataFrame]:
+    return (L.read_landed(spark, landed_dir, L.EXTRACT_FILES), L.read_landed(spark, landed_dir, L.EXTRACT_LINES))
+
+
+def csv_scan(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Every delivered file read into cells (file, line, header position, name, value)."""
+    _, lines = _deliveries(spark, landed_dir)
+    return deliveries.csv_cells(lines)
+
+
+def clean_headers(spark: SparkSession, landed_dir: str) -> DataFrame:
+    _, lines = _deliveries(spark, landed_dir)
+    return deliveries.clean_headers(lines)
+
+
+def normalize_identifiers(spark: SparkSession, landed_dir: str) -> DataFrame:
+    _, lines = _deliveries(spark, landed_dir)
+    return deliveries.normalize_header_identifiers(lines)
+
+
+def infer_column_types(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Narrowest type of each cleaned column over the cells of monthly files."""
+    files, lines = _deliveries(spark, landed_dir)
+    monthly = lines.join(files.where(F.col("kind") == deliveries.MONTHLY).select("file_id"), "file_id", "left_semi")
+    return deliveries.infer_column_types(deliveries.csv_cells(monthly), deliveries.clean_headers(monthly))
+
+
+def _write_read(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    path = Lake.fresh(spark, purpose).root
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def ingest_csv_deliveries(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Stage department rows of every first delivery of a monthly file; returns the stored rows."""
+    files, lines = _deliveries(spark, landed_dir)
+    return _write_read(spark, deliveries.ingest(files, lines, deliveries.MONTHLY), "ingest-monthly")
+
+
+def ingest_csv_aggregated(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Stage department rows of every first delivery of a whole-period file; returns the stored rows."""
+    files, lines = _deliveries(spark, landed_dir)
+    return _write_read(spark, deliveries.ingest(files, lines, deliveries.AGGREGATED), "ingest-aggregated")
+
+
+def quarantine_bad_lines(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Write and return the rejected delivered lines with their reason."""
+    files, lines = _deliveries(spark, landed_dir)
+    return _write_read(spark, deliveries.quarantine(files, lines), "quarantine")
+
+
+def validate_deliveries(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Write and return the per-file validation report against the manifest."""
+    files, lines = _deliveries(spark, landed_dir)
+    return _write_read(spark, deliveries.validate(files, lines), "validation")
