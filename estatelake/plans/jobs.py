@@ -364,3 +364,83 @@ def validate_deliveries(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Write and return the per-file validation report against the manifest."""
     files, lines = _deliveries(spark, landed_dir)
     return _write_read(spark, deliveries.validate(files, lines), "validation")
+
+
+# --- incremental and streaming ingest ---------------------------------------
+
+INGEST_BATCH_FILES = 3
+
+
+def _empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
+    return spark.createDataFrame([], df.schema)
+
+
+def resume_deliveries(spark: SparkSession, landed_dir: str, batch_files: int = INGEST_BATCH_FILES) -> DataFrame:
+    """Ingest monthly deliveries in arrival order, a few files per batch, and return the staged rows.
+
+    Progress is committed per batch, so the same call after a stop resumes
+    with the first uncommitted batch.
+    """
+    from estatelake.plans.incremental import DeliveryIngest
+
+    files, lines = _deliveries(spark, landed_dir)
+    ingest = DeliveryIngest(Lake.fresh(spark, "resume-ingest").root)
+    ingest.run(spark, files, lines, max_files=batch_files)
+    staged = ingest.staged(spark)
+    return staged if staged is not None else _empty_like(spark, deliveries.ingest(files, lines))
+
+
+def _landing(spark: SparkSession, landed_dir: str, table: str, schema) -> DataFrame:
+    """A stream over the landed files of one table in the landing folder."""
+    from estatelake.streaming import streams
+
+    return streams.read_stream(spark, landed_dir, schema, file_glob=f"{table}.parquet")
+
+
+def stream_stage_monthly(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Stage the monthly rows as a stream into an appended table; returns the table."""
+    from estatelake.streaming import streams
+
+    lake = Lake.fresh(spark, "stream-stage")
+    schema = _monthly(spark, landed_dir).schema
+    rows = _landing(spark, landed_dir, L.AREA_MONTH_STATS, schema)
+    streams.run_available(streams.stage_monthly_stream(rows, lake.stg_monthly, lake.zone("_checkpoints", "stage")))
+    return spark.read.schema(staging.stage_monthly_rows(_monthly(spark, landed_dir)).schema).parquet(lake.stg_monthly)
+
+
+def stream_monthly_trends(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Keep the national trend table from a stream of monthly rows; returns the stored table."""
+    from estatelake.streaming import streams
+
+    lake = Lake.fresh(spark, "stream-trends")
+    schema = _monthly(spark, landed_dir).schema
+    rows = _landing(spark, landed_dir, L.AREA_MONTH_STATS, schema)
+    streams.run_available(streams.monthly_trends_stream(rows, lake.cur_trends, lake.zone("_checkpoints", "trends")))
+    return spark.read.parquet(lake.cur_trends)
+
+
+def stream_upsert_revisions(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Merge a stream of monthly rows into the stored current table; returns the table."""
+    from estatelake.plans.current_table import CurrentTable
+    from estatelake.streaming import streams
+
+    lake = Lake.fresh(spark, "stream-current")
+    schema = _monthly(spark, landed_dir).schema
+    rows = _landing(spark, landed_dir, L.AREA_MONTH_STATS, schema)
+    table = CurrentTable(lake.zone("current", "area_month_current"))
+    streams.run_available(streams.upsert_revisions_stream(rows, table, lake.zone("_checkpoints", "current")))
+    return table.read(spark)
+
+
+def stream_csv_deliveries(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Ingest delivered monthly files as a stream of manifest rows; returns the staged rows."""
+    from estatelake.plans.incremental import DeliveryIngest
+    from estatelake.streaming import streams
+
+    files, lines = _deliveries(spark, landed_dir)
+    lake = Lake.fresh(spark, "stream-ingest")
+    ingest = DeliveryIngest(lake.zone("ingest", "monthly"))
+    manifest = _landing(spark, landed_dir, L.EXTRACT_FILES, files.schema)
+    streams.run_available(streams.csv_deliveries_stream(manifest, lines, ingest, lake.zone("_checkpoints", "ingest")))
+    staged = ingest.staged(spark)
+    return staged if staged is not None else _empty_like(spark, deliveries.ingest(files, lines))
