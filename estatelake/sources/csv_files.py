@@ -42,7 +42,11 @@ RAW_TYPES = {
 def _whole_number(c):
     """A count written '5' or '5.0' as a long; a real fraction raises under ANSI mode."""
     dec = c.cast("decimal(38,6)")
-    return F.when(dec == F.floor(dec), dec.cast("bigint")).otherwise(F.raise_error(F.concat(F.lit("not a whole number: "), c)))
+    return (
+        F.when(c.isNull(), F.lit(None).cast("bigint"))
+        .when(dec == F.floor(dec), dec.cast("bigint"))
+        .otherwise(F.raise_error(F.concat(F.lit("not a whole number: "), c)))
+    )
 
 
 def csv_scan(

@@ -60,8 +60,8 @@ def duck(landed_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else float(f"{v:.9g}") + 0.0
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
@@ -70,7 +70,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
 
 
 def rows_of(df) -> list[tuple]:
@@ -83,16 +83,28 @@ def sql_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, sorted((tuple(_norm(x) for x in r) for r in cur.fetchall()), key=_key)
 
 
+def same_rows(got: list[tuple], expected: list[tuple]) -> bool:
+    """Equal row lists, floats compared to a relative 1e-9."""
+    if len(got) != len(expected):
+        return False
+    for g, e in zip(got, expected):
+        if len(g) != len(e):
+            return False
+        for a, b in zip(g, e):
+            if isinstance(a, float) and isinstance(b, float):
+                if not math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
+                    return False
+            elif a != b:
+                return False
+    return True
+
+
 def assert_matches_sql(df, con, sql: str) -> None:
-    """Same columns and the same multiset of rows (floats to 9 significant digits)."""
+    """Same columns and the same multiset of rows."""
     cols, expected = sql_rows(con, sql)
     assert df.columns == cols
     got = rows_of(df)
     assert len(got) == len(expected)
-    if got != expected:
-        for g, e in zip(got, expected):
-            for a, b in zip(g, e):
-                if isinstance(a, float) and isinstance(b, float):
-                    assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (g, e)
-                else:
-                    assert a == b, (g, e)
+    if not same_rows(got, expected):
+        diff = [(g, e) for g, e in zip(got, expected) if not same_rows([g], [e])]
+        raise AssertionError(f"{len(diff)} rows differ, first: {diff[:3]}")

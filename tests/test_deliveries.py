@@ -8,7 +8,7 @@ import pytest
 
 from estatelake.operators import deliveries
 from estatelake.plans import jobs
-from tests.conftest import rows_of
+from tests.conftest import _key, rows_of, same_rows
 from tests.delivery_model import Deliveries
 
 
@@ -20,30 +20,30 @@ def model(spark, sf001):
 
 
 def _sorted(rows):
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=_key)
 
 
 def test_csv_scan_matches_model(spark, sf001, model):
     got = rows_of(jobs.csv_scan(spark, sf001))
-    assert got == _sorted(model.cells())
+    assert same_rows(got, _sorted(model.cells()))
 
 
 def test_quarantine_matches_model(spark, sf001, model):
     got = rows_of(jobs.quarantine_bad_lines(spark, sf001))
-    assert got == _sorted(model.quarantine())
+    assert same_rows(got, _sorted(model.quarantine()))
     assert {r[3] for r in got} <= {"field_count", "bad_number"}
 
 
 def test_validation_matches_model(spark, sf001, model):
     got = rows_of(jobs.validate_deliveries(spark, sf001))
-    assert got == _sorted(model.validation())
+    assert same_rows(got, _sorted(model.validation()))
 
 
 @pytest.mark.parametrize("kind", ["monthly", "aggregated"])
 def test_ingest_matches_model(spark, sf001, model, kind):
     job = jobs.ingest_csv_deliveries if kind == "monthly" else jobs.ingest_csv_aggregated
     got = rows_of(job(spark, sf001))
-    assert got == _sorted(model.ingest(kind))
+    assert same_rows(got, _sorted(model.ingest(kind)))
     assert len(got) > 0
 
 
