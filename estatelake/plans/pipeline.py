@@ -170,25 +170,33 @@ def _long_metrics(df: DataFrame, report: str, position, item, metrics: tuple[str
     return out
 
 
-def report_frames(detail: DataFrame) -> dict[str, DataFrame]:
-    """The five market reports over the detail rows, each in long form."""
-    yoy = reports.price_year_over_year(detail)
-    vol = reports.top_departments_by_volume(detail)
-    price = reports.top_departments_by_price(detail)
-    # Positions rank at most 12 (or k) rows that have already been limited.
-    yoy_pos = F.row_number().over(Window.orderBy(F.desc_nulls_last("date_mutation")))
-    vol_pos = F.row_number().over(Window.orderBy(F.desc_nulls_last("total_transactions"), F.asc_nulls_last(staging.CODE)))
-    price_pos = F.row_number().over(Window.orderBy(F.desc_nulls_last("prix_moyen_m2"), F.asc_nulls_last(staging.CODE)))
+def _ranked(df: DataFrame, *order) -> DataFrame:
+    # Positions rank rows that have already been limited to at most 12 (or k).
+    return df.withColumn("_pos", F.row_number().over(Window.orderBy(*order)))
+
+
+def report_builders(detail: DataFrame) -> dict[str, callable]:
+    """The five market reports over the detail rows, each built in long form on demand.
+
+    Building is deferred so that a report failing even at analysis (for
+    example, a missing column) can be isolated from the others.
+    """
+    code = F.asc_nulls_last(staging.CODE)
     return {
-        "period": _long_period(detail),
-        "price_by_type": _long_metrics(reports.mean_price_by_type(detail), "price_by_type", F.lit(1), F.lit(None),
-                                       ("prix_m2_appart", "prix_m2_maison")),
-        "year_over_year": _long_metrics(yoy.withColumn("_pos", yoy_pos), "year_over_year", F.col("_pos"),
-                                        F.col("date_mutation"), ("prix_actuel", "prix_annee_precedente", "evolution_pct")),
-        "top_volume": _long_metrics(vol.withColumn("_pos", vol_pos), "top_volume", F.col("_pos"),
-                                    F.col(staging.CODE), ("total_transactions",)),
-        "top_price": _long_metrics(price.withColumn("_pos", price_pos), "top_price", F.col("_pos"),
-                                   F.col(staging.CODE), ("prix_moyen_m2",)),
+        "period": lambda: _long_period(detail),
+        "price_by_type": lambda: _long_metrics(
+            reports.mean_price_by_type(detail), "price_by_type", F.lit(1), F.lit(None),
+            ("prix_m2_appart", "prix_m2_maison")),
+        "year_over_year": lambda: _long_metrics(
+            _ranked(reports.price_year_over_year(detail), F.desc_nulls_last("date_mutation")),
+            "year_over_year", F.col("_pos"), F.col("date_mutation"),
+            ("prix_actuel", "prix_annee_precedente", "evolution_pct")),
+        "top_volume": lambda: _long_metrics(
+            _ranked(reports.top_departments_by_volume(detail), F.desc_nulls_last("total_transactions"), code),
+            "top_volume", F.col("_pos"), F.col(staging.CODE), ("total_transactions",)),
+        "top_price": lambda: _long_metrics(
+            _ranked(reports.top_departments_by_price(detail), F.desc_nulls_last("prix_moyen_m2"), code),
+            "top_price", F.col("_pos"), F.col(staging.CODE), ("prix_moyen_m2",)),
     }
 
 
@@ -211,9 +219,9 @@ def market_report(spark: SparkSession, lake: Lake, detail: DataFrame | None = No
             return ReportRun(StageOutcome("market_report", "skipped", reason=f"detail_monthly unavailable: {exc}"))
     failures: dict[str, str] = {}
     done = []
-    for name, frame in report_frames(detail).items():
+    for name, build in report_builders(detail).items():
         try:
-            frame.write.mode("overwrite").parquet(lake.report(name))
+            build().write.mode("overwrite").parquet(lake.report(name))
             done.append(name)
         except Exception as exc:  # reported by name; the other reports still run
             log.warning("report %s failed: %s", name, exc)
