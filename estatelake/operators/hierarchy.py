@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from estatelake.functions.codes import zero_pad_code
 from estatelake.functions.measures import total_sales
+from estatelake.lake import shared_dir
 
 # The parent level of each level of the hierarchy.
 PARENT_LEVEL = {
@@ -69,7 +70,7 @@ def period_monthly_gap(monthly: DataFrame, period: DataFrame) -> DataFrame:
     )
 
 
-def area_ancestry(df: DataFrame) -> DataFrame:
+def area_ancestry(df: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Each area's department on its chain of parents, the chain's top and its length.
 
     Because a parent is always one level up, the chain is resolved top-down
@@ -80,11 +81,16 @@ def area_ancestry(df: DataFrame) -> DataFrame:
     when one commune has many sections; adaptive execution splits that
     partition.
     """
+    # The distinct areas feed every level's join; they are materialized once in
+    # the shared checkpoint folder instead of being recomputed per level.
     areas = (
         df.where(F.col("echelle_geo").isin(*LEVELS_TOP_DOWN))
         .groupBy("echelle_geo", "code_geo")
         .agg(F.min("code_parent").alias("parent_code"))
     )
+    if checkpoint:
+        shared_dir(df.sparkSession)
+        areas = areas.checkpoint()
     resolved: dict[str, DataFrame] = {}
     for level in LEVELS_TOP_DOWN:
         here = areas.where(F.col("echelle_geo") == level)

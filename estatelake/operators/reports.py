@@ -160,10 +160,13 @@ def missing_months(detail: DataFrame) -> DataFrame:
     the missing months.
     """
     idx = _month_index(F.col(MONTH))
-    months = detail.where(F.col(CODE).isNotNull()).select(CODE, idx.alias("i")).distinct()
-    bounds = detail.select(idx.alias("i")).where(F.col("i").isNotNull())
-    lo = bounds.select(F.min("i")).scalar()
-    hi = bounds.select(F.max("i")).scalar()
+    # The period bounds are one scalar subquery (a struct of both), run once.
+    bounds = detail.select(idx.alias("i")).agg(F.struct(F.min("i").alias("lo"), F.max("i").alias("hi"))).scalar()
+    months = (
+        detail.where(F.col(CODE).isNotNull()).select(CODE, idx.alias("i")).distinct()
+        .withColumn("period", bounds)
+    )
+    lo, hi = F.col("period.lo"), F.col("period.hi")
     w = Window.partitionBy(CODE).orderBy(F.asc_nulls_first("i"))
     # For each present month, the range of missing months since the previous
     # present month; the last present month also closes the period's tail.
@@ -171,6 +174,7 @@ def missing_months(detail: DataFrame) -> DataFrame:
     gaps = months.select(
         CODE,
         F.col("i"),
+        F.col("period"),
         F.lag("i").over(w).alias("prev"),
         F.lead("i").over(w).alias("next"),
     )

@@ -39,5 +39,10 @@ def merge_revisions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def current_trends(landed: DataFrame) -> DataFrame:
-    """National monthly trends over the current (latest-delivery) figures only."""
-    return curation.monthly_trends(staging.stage_monthly_rows(latest_rows(landed)))
+    """National monthly trends over the current (latest-delivery) figures only.
+
+    The level is part of the revision key, so keeping department rows before
+    finding the latest delivery gives the same rows and shuffles far fewer.
+    """
+    departments = staging.filter_geo_level(landed, staging.DEPARTEMENT)
+    return curation.monthly_trends(staging.stage_monthly_rows(latest_rows(departments)))
