@@ -54,14 +54,12 @@ def revision_changes(df: DataFrame) -> DataFrame:
 
     Exact repeats count once: rows are made distinct, summed per delivery,
     then each key keeps its first and last delivery with ``min_by``/``max_by``.
-    The whole job shuffles once.
     """
-    # One shuffle on the area-month key serves the distinct, the per-delivery
-    # sums and the per-key summary: each of them groups by a superset of it.
-    # A key holds at most a few deliveries, so no partition is hot.
+    # Each step is a combinable aggregate (map-side distinct, partial sums,
+    # partial min/max), so even an area-month holding a large share of the
+    # rows is reduced before it is shuffled.
     per_delivery = (
         df.where(F.col("annee_mois").isNotNull())
-        .repartition(*KEY)
         .distinct()
         .groupBy(*KEY, "date_extraction")
         .agg(F.sum(total_sales()).cast("bigint").alias("sales"))

@@ -8,7 +8,7 @@ table. That is what lets the streaming merge restart safely.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.operators import curation, staging
@@ -19,17 +19,19 @@ KEY = ("echelle_geo", "code_geo", "annee_mois")
 def latest_rows(df: DataFrame, key: tuple[str, ...] = KEY, version: str = "date_extraction") -> DataFrame:
     """Distinct rows whose ``version`` is the latest of their key (NULL key values match).
 
-    One shuffle: the window partitions by the key, and the final distinct is
-    satisfied by that same partitioning (its keys include the window's), so
-    Spark adds no second exchange. A key holds at most one row per delivery.
+    The latest version per key is a combinable aggregate; the rows are then
+    matched to it with a null-safe equi-join. Unlike a window partitioned by
+    the key, the join's hot partitions (a key holding a large share of the
+    rows) can be split by adaptive skew handling, and the final distinct
+    combines map-side.
     """
-    w = Window.partitionBy(*key)
-    return (
-        df.withColumn("__latest", F.max(version).over(w))
-        .where(F.col(version) == F.col("__latest"))
-        .drop("__latest")
-        .distinct()
-    )
+    latest = df.groupBy(*key).agg(F.max(version).alias("__latest"))
+    cond = None
+    for k in key:
+        c = df[k].eqNullSafe(latest[k])
+        cond = c if cond is None else cond & c
+    cond = cond & (df[version] == latest["__latest"])
+    return df.join(latest, cond, "left_semi").distinct()
 
 
 def merge_revisions(current: DataFrame | None, batch: DataFrame) -> DataFrame:

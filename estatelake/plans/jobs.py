@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.lake import Lake
-from estatelake.operators import curation, deliveries, reports, staging
+from estatelake.operators import approx, audits, curation, deliveries, hierarchy, reports, revisions, staging
+from estatelake.plans import current_table
 from estatelake.plans import pipeline as P
+from estatelake.plans.incremental import DeliveryIngest
 from estatelake.sources import csv_files
 from estatelake.sources import landed as L
 from estatelake.sources import warehouse as W
+from estatelake.streaming import streams
 
 
 def _monthly(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -81,8 +84,9 @@ def load_warehouse(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def market_report(spark: SparkSession, landed_dir: str) -> DataFrame:
     """The five market reports over the warehouse detail table, as one long table."""
-    lake = _curated(spark, landed_dir)
-    for o in P.load_warehouse(spark, lake):
+    lake = Lake.fresh(spark, "report")
+    _require(P.stage_monthly(spark, landed_dir, lake))
+    for o in P.load_warehouse(spark, lake, tables=("detail_monthly",)):
         _require(o)
     _require(P.market_report(spark, lake).outcome)
     return P.read_market_report(spark, lake)
@@ -122,46 +126,57 @@ def export_curated_csv(spark: SparkSession, landed_dir: str) -> DataFrame:
 # --- reports over the staged rows -----------------------------------------
 
 def period_covered(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Earliest and latest month of the staged department rows."""
     return reports.period_covered(_staged(spark, landed_dir))
 
 
 def mean_price_by_type(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Mean apartment and house price per m² over rows where both prices are above 0."""
     return reports.mean_price_by_type(_staged(spark, landed_dir))
 
 
 def price_year_over_year(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The twelve newest months: national mean price, the mean twelve rows earlier and the change."""
     return reports.price_year_over_year(_staged(spark, landed_dir))
 
 
 def top_departments_by_volume(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The ten departments with the most house and apartment sales."""
     return reports.top_departments_by_volume(_staged(spark, landed_dir))
 
 
 def top_departments_by_price(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The ten departments with the highest rounded mean price per m²."""
     return reports.top_departments_by_price(_staged(spark, landed_dir))
 
 
 def department_year_over_year(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Year-over-year price change for every department and month."""
     return reports.department_year_over_year(_staged(spark, landed_dir))
 
 
 def department_price_by_type(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Per department, mean apartment and house price over rows where both are above 0."""
     return reports.department_price_by_type(_staged(spark, landed_dir))
 
 
 def missing_months(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Calendar months of the staged period absent from each department's series."""
     return reports.missing_months(_staged(spark, landed_dir))
 
 
 def commune_trends(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Monthly trend table built from the staged commune rows."""
     return curation.monthly_trends(_staged(spark, landed_dir, staging.COMMUNE))
 
 
 def commune_year_over_year(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Year-over-year price change for every commune and month."""
     return reports.year_over_year(_staged(spark, landed_dir, staging.COMMUNE), by=(staging.CODE,))
 
 
 def top_communes_by_volume(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The ten communes with the most house and apartment sales."""
     return reports.top_areas_by_volume(_monthly(spark, landed_dir), staging.COMMUNE)
 
 
@@ -196,79 +211,66 @@ def sql_query(spark: SparkSession, landed_dir: str, sql: str | None = None) -> D
 
 def null_profile(spark: SparkSession, landed_dir: str) -> DataFrame:
     """For each column of the landed monthly table, total rows and NULL rows."""
-    from estatelake.operators.audits import null_profile as profile
-
-    return profile(_monthly(spark, landed_dir))
+    return audits.null_profile(_monthly(spark, landed_dir))
 
 
 # --- audits of the landed tables --------------------------------------------
 
 def duplicate_rows(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from estatelake.operators import audits
-
+    """Rows of the landed monthly table identical in every column, with their copies."""
     return audits.duplicate_rows(_monthly(spark, landed_dir))
 
 
 def revision_changes(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from estatelake.operators import audits
-
+    """Area-months delivered more than once: first against latest delivered sales."""
     return audits.revision_changes(_monthly(spark, landed_dir))
 
 
 def delivery_summary(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from estatelake.operators import audits
-
+    """Per delivery: rows, distinct area-months and the months it covers."""
     return audits.delivery_summary(_monthly(spark, landed_dir))
 
 
 def area_coverage(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from estatelake.operators import audits
-
+    """Per area: rows, distinct months and the span of months reported."""
     return audits.area_coverage(_monthly(spark, landed_dir))
 
 
 def label_changes(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from estatelake.operators import audits
-
+    """Areas whose trimmed label changed, with their first and last label."""
     return audits.label_changes(_monthly(spark, landed_dir))
 
 
 def level_trends(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from estatelake.operators import audits
-
+    """Per level (as spelled) and month: distinct areas, sales and mean price."""
     return audits.level_trends(_monthly(spark, landed_dir))
 
 
 def late_rows(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from estatelake.operators import audits
-
+    """Area-months first delivered after the delivery that should have carried them."""
     return audits.late_rows(_monthly(spark, landed_dir))
 
 
 # --- hierarchy checks -------------------------------------------------------
 
 def parent_area_totals(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from estatelake.operators import hierarchy
-
+    """Per parent area and month: rows, distinct children and summed sales."""
     return hierarchy.parent_area_totals(_monthly(spark, landed_dir))
 
 
 def rollup_gap(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from estatelake.operators import hierarchy
-
+    """Department monthly sales against the sum over its communes."""
     return hierarchy.rollup_gap(_monthly(spark, landed_dir))
 
 
 def period_monthly_gap(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from estatelake.operators import hierarchy
-
+    """Whole-period sales against the sum of monthly sales, per area."""
     period = L.read_landed(spark, landed_dir, L.AREA_PERIOD_STATS)
     return hierarchy.period_monthly_gap(_monthly(spark, landed_dir), period)
 
 
 def area_ancestry(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from estatelake.operators import hierarchy
-
+    """Each area's department, the top of its parent chain and the chain's length."""
     return hierarchy.area_ancestry(_monthly(spark, landed_dir))
 
 
@@ -276,34 +278,28 @@ def area_ancestry(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def upsert_monthly_revisions(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Merge all deliveries into a stored current table and return it."""
-    from estatelake.plans import current_table
-
     table = current_table.CurrentTable(Lake.fresh(spark, "current").zone("current", "area_month_current"))
     table.merge(spark, _monthly(spark, landed_dir))
     return table.read(spark)
 
 
 def current_trends(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from estatelake.operators import revisions
-
+    """National monthly trends over the current (latest-delivery) figures only."""
     return revisions.current_trends(_monthly(spark, landed_dir))
 
 
 def approx_distinct_areas_by_month(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from estatelake.operators import approx
-
+    """Estimated distinct areas per level and month (HyperLogLog++)."""
     return approx.approx_distinct_areas_by_month(_monthly(spark, landed_dir))
 
 
 def approx_price_deciles_by_level(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from estatelake.operators import approx
-
+    """Approximate price deciles per level, with the exact number of values."""
     return approx.approx_price_deciles_by_level(_monthly(spark, landed_dir))
 
 
 def approx_median_price_by_department(spark: SparkSession, landed_dir: str) -> DataFrame:
-    from estatelake.operators import approx
-
+    """Approximate median commune apartment price per parent department."""
     return approx.approx_median_price_by_department(_monthly(spark, landed_dir))
 
 
@@ -320,11 +316,13 @@ def csv_scan(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def clean_headers(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Every delivered header name, cleaned, with a flag for names that clash in their file."""
     _, lines = _deliveries(spark, landed_dir)
     return deliveries.clean_headers(lines)
 
 
 def normalize_identifiers(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Each distinct cleaned header name with its warehouse-safe identifier."""
     _, lines = _deliveries(spark, landed_dir)
     return deliveries.normalize_header_identifiers(lines)
 
@@ -381,8 +379,6 @@ def resume_deliveries(spark: SparkSession, landed_dir: str, batch_files: int = I
     Progress is committed per batch, so the same call after a stop resumes
     with the first uncommitted batch.
     """
-    from estatelake.plans.incremental import DeliveryIngest
-
     files, lines = _deliveries(spark, landed_dir)
     ingest = DeliveryIngest(Lake.fresh(spark, "resume-ingest").root)
     ingest.run(spark, files, lines, max_files=batch_files)
@@ -392,15 +388,11 @@ def resume_deliveries(spark: SparkSession, landed_dir: str, batch_files: int = I
 
 def _landing(spark: SparkSession, landed_dir: str, table: str, schema) -> DataFrame:
     """A stream over the landed files of one table in the landing folder."""
-    from estatelake.streaming import streams
-
     return streams.read_stream(spark, landed_dir, schema, file_glob=f"{table}.parquet")
 
 
 def stream_stage_monthly(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Stage the monthly rows as a stream into an appended table; returns the table."""
-    from estatelake.streaming import streams
-
     lake = Lake.fresh(spark, "stream-stage")
     schema = _monthly(spark, landed_dir).schema
     rows = _landing(spark, landed_dir, L.AREA_MONTH_STATS, schema)
@@ -410,8 +402,6 @@ def stream_stage_monthly(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def stream_monthly_trends(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Keep the national trend table from a stream of monthly rows; returns the stored table."""
-    from estatelake.streaming import streams
-
     lake = Lake.fresh(spark, "stream-trends")
     schema = _monthly(spark, landed_dir).schema
     rows = _landing(spark, landed_dir, L.AREA_MONTH_STATS, schema)
@@ -421,22 +411,16 @@ def stream_monthly_trends(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def stream_upsert_revisions(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Merge a stream of monthly rows into the stored current table; returns the table."""
-    from estatelake.plans.current_table import CurrentTable
-    from estatelake.streaming import streams
-
     lake = Lake.fresh(spark, "stream-current")
     schema = _monthly(spark, landed_dir).schema
     rows = _landing(spark, landed_dir, L.AREA_MONTH_STATS, schema)
-    table = CurrentTable(lake.zone("current", "area_month_current"))
+    table = current_table.CurrentTable(lake.zone("current", "area_month_current"))
     streams.run_available(streams.upsert_revisions_stream(rows, table, lake.zone("_checkpoints", "current")))
     return table.read(spark)
 
 
 def stream_csv_deliveries(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Ingest delivered monthly files as a stream of manifest rows; returns the staged rows."""
-    from estatelake.plans.incremental import DeliveryIngest
-    from estatelake.streaming import streams
-
     files, lines = _deliveries(spark, landed_dir)
     lake = Lake.fresh(spark, "stream-ingest")
     ingest = DeliveryIngest(lake.zone("ingest", "monthly"))

@@ -98,7 +98,7 @@ def _guard(output: str, fn) -> StageOutcome:
         return StageOutcome(output, "failed", reason=f"{type(exc).__name__}: {exc}")
 
 
-def load_warehouse(spark: SparkSession, lake: Lake) -> list[StageOutcome]:
+def load_warehouse(spark: SparkSession, lake: Lake, tables: tuple[str, ...] = WAREHOUSE_TABLES) -> list[StageOutcome]:
     """Load staged and curated data as the named tables ``detail_monthly``, ``bi_trends``, ``bi_departments``.
 
     Column names are made identifier-safe; each table is replaced, never
@@ -111,6 +111,8 @@ def load_warehouse(spark: SparkSession, lake: Lake) -> list[StageOutcome]:
     }
     outcomes = []
     for table, src_path in sources.items():
+        if table not in tables:
+            continue
         src = L.try_read_parquet(spark, src_path)
         if src is None:
             outcomes.append(StageOutcome(table, "skipped", reason=f"source {src_path} is missing"))
