@@ -36,10 +36,8 @@ class StageOutcome:
     reason: str | None = None
 
 
-def _write_observed(df: DataFrame, path: str, output: str, sort: tuple = ()) -> StageOutcome:
+def _write_observed(df: DataFrame, path: str, output: str) -> StageOutcome:
     observed, obs = L.with_row_count(df, f"write_{output}")
-    if sort:
-        observed = observed.orderBy(*sort)
     observed.write.mode("overwrite").parquet(path)
     return StageOutcome(output, "done", int(obs.get["rows"]), tuple(df.columns))
 

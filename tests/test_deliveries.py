@@ -8,14 +8,19 @@ import pytest
 
 from estatelake.operators import deliveries
 from estatelake.plans import jobs
-from tests.conftest import _key, rows_of, same_rows
+from tests.conftest import _key, data_dir, rows_of, same_rows
 from tests.delivery_model import Deliveries
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def landed(request):
+    return data_dir(request.param)
+
+
 @pytest.fixture(scope="module")
-def model(spark, sf001):
-    files = [r.asDict() for r in spark.read.parquet(f"{sf001}/extract_files.parquet").collect()]
-    lines = [r.asDict() for r in spark.read.parquet(f"{sf001}/extract_lines.parquet").collect()]
+def model(spark, landed):
+    files = [r.asDict() for r in spark.read.parquet(f"{landed}/extract_files.parquet").collect()]
+    lines = [r.asDict() for r in spark.read.parquet(f"{landed}/extract_lines.parquet").collect()]
     return Deliveries(files, lines)
 
 
@@ -23,26 +28,26 @@ def _sorted(rows):
     return sorted(rows, key=_key)
 
 
-def test_csv_scan_matches_model(spark, sf001, model):
-    got = rows_of(jobs.csv_scan(spark, sf001))
+def test_csv_scan_matches_model(spark, landed, model):
+    got = rows_of(jobs.csv_scan(spark, landed))
     assert same_rows(got, _sorted(model.cells()))
 
 
-def test_quarantine_matches_model(spark, sf001, model):
-    got = rows_of(jobs.quarantine_bad_lines(spark, sf001))
+def test_quarantine_matches_model(spark, landed, model):
+    got = rows_of(jobs.quarantine_bad_lines(spark, landed))
     assert same_rows(got, _sorted(model.quarantine()))
     assert {r[3] for r in got} <= {"field_count", "bad_number"}
 
 
-def test_validation_matches_model(spark, sf001, model):
-    got = rows_of(jobs.validate_deliveries(spark, sf001))
+def test_validation_matches_model(spark, landed, model):
+    got = rows_of(jobs.validate_deliveries(spark, landed))
     assert same_rows(got, _sorted(model.validation()))
 
 
 @pytest.mark.parametrize("kind", ["monthly", "aggregated"])
-def test_ingest_matches_model(spark, sf001, model, kind):
+def test_ingest_matches_model(spark, landed, model, kind):
     job = jobs.ingest_csv_deliveries if kind == "monthly" else jobs.ingest_csv_aggregated
-    got = rows_of(job(spark, sf001))
+    got = rows_of(job(spark, landed))
     assert same_rows(got, _sorted(model.ingest(kind)))
     assert len(got) > 0
 
