@@ -176,3 +176,28 @@ def late_rows(df: DataFrame) -> DataFrame:
             (F.col("r_first") - F.col("r_exp")).cast("int").alias("deliveries_late"),
         )
     )
+
+
+def _month_number(month):
+    valid = month.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
+    return F.when(valid, F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int") - 1)
+
+
+def stale_areas(df: DataFrame, min_months_behind: int = 12) -> DataFrame:
+    """Areas whose latest reported month lags the latest month of their level.
+
+    Over rows with a ``yyyy-MM`` month: per area (level, code) the last month
+    reported, per level the last month of any area, and the gap in calendar
+    months; areas at least ``min_months_behind`` behind are listed. The level
+    side has one row per level, so adaptive execution broadcasts it and the
+    join does not gather a level's areas into one task.
+    """
+    rows = df.where(_month_number(F.col("annee_mois")).isNotNull())
+    areas = rows.groupBy(*AREA).agg(F.max("annee_mois").alias("last_month"))
+    levels = rows.groupBy("echelle_geo").agg(F.max("annee_mois").alias("level_last_month"))
+    behind = (_month_number(F.col("level_last_month")) - _month_number(F.col("last_month"))).cast("int")
+    return (
+        areas.join(levels, "echelle_geo")
+        .select(*AREA, "last_month", "level_last_month", behind.alias("months_behind"))
+        .where(F.col("months_behind") >= min_months_behind)
+    )

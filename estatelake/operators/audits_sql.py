@@ -109,3 +109,17 @@ SELECT echelle_geo, code_geo, annee_mois, expected_extraction, first_extraction,
          AS deliveries_late
 FROM e WHERE first_extraction > expected_extraction
 """
+
+# Areas whose latest reported month is at least twelve months behind their level's latest month.
+STALE_AREAS_SQL = """
+WITH r AS (
+  SELECT echelle_geo, code_geo, annee_mois,
+         CAST(substr(annee_mois, 1, 4) AS INTEGER) * 12 + CAST(substr(annee_mois, 6, 2) AS INTEGER) - 1 AS m
+  FROM area_month_stats WHERE regexp_full_match(annee_mois, '[0-9]{4}-(0[1-9]|1[0-2])')
+),
+a AS (SELECT echelle_geo, code_geo, max(annee_mois) AS last_month, max(m) AS am FROM r GROUP BY ALL),
+l AS (SELECT echelle_geo, max(annee_mois) AS level_last_month, max(m) AS lm FROM r GROUP BY ALL)
+SELECT a.echelle_geo, a.code_geo, a.last_month, l.level_last_month, CAST(l.lm - a.am AS INTEGER) AS months_behind
+FROM a JOIN l ON a.echelle_geo = l.echelle_geo
+WHERE l.lm - a.am >= 12
+"""

@@ -34,6 +34,26 @@ def monthly_trends(staged: DataFrame) -> DataFrame:
     return df.where(F.col(MONTH).isNotNull()).groupBy(MONTH).agg(*aggs).orderBy(F.asc(MONTH))
 
 
+def department_trends(staged: DataFrame) -> DataFrame:
+    """Per department and month: total, apartment and house sales and the plain mean price.
+
+    The per-department form of :func:`monthly_trends`; a NULL code is its own
+    department and rows with a NULL month are left out. Ordered by code, then month.
+    """
+    df = derive_total_sales(staged)
+    return (
+        df.where(F.col(MONTH).isNotNull())
+        .groupBy(CODE, MONTH)
+        .agg(
+            F.sum("nb_mutations").cast("bigint").alias("nb_mutations"),
+            F.sum("nb_ventes_appartement").cast("bigint").alias("nb_ventes_appartement"),
+            F.sum("nb_ventes_maison").cast("bigint").alias("nb_ventes_maison"),
+            F.avg("valeur_fonciere_moyenne").alias("valeur_fonciere_moyenne"),
+        )
+        .orderBy(F.asc_nulls_last(CODE), MONTH)
+    )
+
+
 def first_label(label: str = "libelle_geo", order: str | None = MONTH):
     """Aggregate: the non-NULL label of the group's earliest ``order`` value.
 

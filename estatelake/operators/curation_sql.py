@@ -41,3 +41,16 @@ SELECT t.code_departement, t.nb_mutations, t.nb_ventes_appartement, t.nb_ventes_
 FROM totals t LEFT JOIN labels l ON l.code_departement = t.code_departement AND l.rn = 1
 ORDER BY t.nb_mutations DESC, t.code_departement
 """
+
+# Per-department monthly trends from the staged department rows.
+DEPARTMENT_TRENDS_SQL = f"""
+WITH staged AS ({STAGED_MONTHLY_SQL})
+SELECT code_departement, date_mutation,
+       CAST(sum(nb_ventes_maison + nb_ventes_appartement) AS BIGINT) AS nb_mutations,
+       CAST(sum(nb_ventes_appartement) AS BIGINT) AS nb_ventes_appartement,
+       CAST(sum(nb_ventes_maison) AS BIGINT) AS nb_ventes_maison,
+       avg(valeur_fonciere_moyenne) AS valeur_fonciere_moyenne
+FROM staged
+GROUP BY code_departement, date_mutation
+ORDER BY code_departement NULLS LAST, date_mutation
+"""

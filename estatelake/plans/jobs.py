@@ -165,6 +165,11 @@ def missing_months(spark: SparkSession, landed_dir: str) -> DataFrame:
     return reports.missing_months(_staged(spark, landed_dir))
 
 
+def department_trends(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Monthly sales and mean price per department over the staged department rows."""
+    return curation.department_trends(_staged(spark, landed_dir))
+
+
 def commune_trends(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Monthly trend table built from the staged commune rows."""
     return curation.monthly_trends(_staged(spark, landed_dir, staging.COMMUNE))
@@ -251,6 +256,11 @@ def late_rows(spark: SparkSession, landed_dir: str) -> DataFrame:
     return audits.late_rows(_monthly(spark, landed_dir))
 
 
+def stale_areas(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Areas whose latest reported month is a year or more behind their level's latest month."""
+    return audits.stale_areas(_monthly(spark, landed_dir))
+
+
 # --- hierarchy checks -------------------------------------------------------
 
 def parent_area_totals(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -52,6 +52,8 @@ CASES = {
     "stream_stage_monthly": (jobs.stream_stage_monthly, staging_sql.STAGED_MONTHLY_SQL),
     "stream_monthly_trends": (jobs.stream_monthly_trends, curation_sql.NATIONAL_TRENDS_SQL),
     "stream_upsert_revisions": (jobs.stream_upsert_revisions, revisions_sql.CURRENT_ROWS_SQL),
+    "department_trends": (jobs.department_trends, curation_sql.DEPARTMENT_TRENDS_SQL),
+    "stale_areas": (jobs.stale_areas, audits_sql.STALE_AREAS_SQL),
 }
 
 
