@@ -102,3 +102,17 @@ def test_hot_parent_is_combined_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.parent_area_totals(spark, sf001))
     # A partial aggregate runs before every exchange.
     assert "HashAggregate" in plan and "partial_count" in plan
+
+
+def test_a_managed_table_of_the_same_name_is_not_dropped(spark, sf0001, lake):
+    spark.sql("DROP TABLE IF EXISTS bi_trends")
+    spark.createDataFrame([(1,)], "x int").write.saveAsTable("bi_trends")
+    try:
+        P.stage_monthly(spark, sf0001, lake)
+        P.curate(spark, lake)
+        outcomes = {o.output: o for o in P.load_warehouse(spark, lake)}
+        assert outcomes["bi_trends"].status == "failed"
+        assert outcomes["detail_monthly"].status == "done"
+        assert spark.table("bi_trends").count() == 1
+    finally:
+        spark.sql("DROP TABLE IF EXISTS bi_trends")
