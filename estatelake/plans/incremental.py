@@ -68,9 +68,9 @@ class DeliveryIngest:
         first = deliveries.first_deliveries(files).persist()
         try:
             monthly = first.where(F.col("kind") == deliveries.MONTHLY)
-            deliveries.ingest_files(monthly, lines, deliveries.MONTHLY) \
+            deliveries.ingest_files(monthly, lines, deliveries.MONTHLY, listed=True) \
                 .write.mode("overwrite").parquet(f"{self.staged_path}/batch={batch_id}")
-            deliveries.quarantine_files(monthly, lines) \
+            deliveries.quarantine_files(monthly, lines, listed=True) \
                 .write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}")
             already = done is not None and done.where(F.col("batch") == batch_id).limit(1).count() > 0
             if not already:

@@ -341,7 +341,7 @@ def infer_column_types(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Narrowest type of each cleaned column over the cells of monthly files."""
     files, lines = _deliveries(spark, landed_dir)
     monthly = lines.join(files.where(F.col("kind") == deliveries.MONTHLY).select("file_id"), "file_id", "left_semi")
-    return deliveries.infer_column_types(deliveries.csv_cells(monthly), deliveries.clean_headers(monthly))
+    return deliveries.infer_column_types(deliveries.csv_cells(monthly))
 
 
 def _write_read(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:

@@ -163,3 +163,43 @@ class Deliveries:
                     code = code.rjust(2, "0")
                 row["code_geo"] = code
                 yield (fid, no, *row.values())
+
+    def inferred_types(self, kind: str = "monthly") -> dict[str, str]:
+        values: dict[str, list[str]] = {}
+        for fid, _no, _pos, name, v in self.cells():
+            if self.files[fid]["kind"] != kind:
+                continue
+            values.setdefault(clean_header_name(name), [])
+            if v is not None:
+                values[clean_header_name(name)].append(v)
+
+        def fits(vals, test):
+            return all(test(v) for v in vals)
+
+        def is_long(v):
+            return re.fullmatch(r"-?(0|[1-9][0-9]*)", v) is not None and -2**63 <= int(v) < 2**63
+
+        def is_date(v):
+            if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v) is None:
+                return False
+            try:
+                dt.date.fromisoformat(v)
+                return True
+            except ValueError:
+                return False
+
+        out = {}
+        for name, vals in values.items():
+            if not vals:
+                out[name] = "string"
+            elif fits(vals, is_long):
+                out[name] = "bigint"
+            elif fits(vals, lambda v: re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v) is not None):
+                out[name] = "double"
+            elif fits(vals, is_date):
+                out[name] = "date"
+            elif fits(vals, lambda v: v in ("true", "false")):
+                out[name] = "boolean"
+            else:
+                out[name] = "string"
+        return out

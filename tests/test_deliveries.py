@@ -52,6 +52,11 @@ def test_ingest_matches_model(spark, landed, model, kind):
     assert len(got) > 0
 
 
+def test_inferred_types_match_model(spark, landed, model):
+    got = {r.clean_name: r.inferred_type for r in jobs.infer_column_types(spark, landed).collect()}
+    assert got == model.inferred_types()
+
+
 def test_clean_headers_and_clash(spark):
     # Made-up delivery lines for the test, including a header whose names clash.
     lines = spark.createDataFrame(
@@ -118,7 +123,7 @@ def test_infer_column_types(spark):
     )
     got = dict(
         (r.clean_name, r.inferred_type)
-        for r in deliveries.infer_column_types(deliveries.csv_cells(lines), deliveries.clean_headers(lines)).collect()
+        for r in deliveries.infer_column_types(deliveries.csv_cells(lines)).collect()
     )
     assert got == {
         "code": "string", "count": "bigint", "price": "double", "day": "date",
