@@ -118,3 +118,6 @@ def test_stream_ingest_matches_full_ingest(spark, delivered):
     manifest = streams.read_stream(spark, landing + "/*", files.schema, max_files_per_trigger=1)
     streams.run_available(streams.csv_deliveries_stream(manifest, lines, ingest, ckpt))
     assert same_rows(rows_of(ingest.staged(spark)), rows_of(deliveries.ingest(files, lines)))
+    monthly = files.where(F.col("kind") == deliveries.MONTHLY).select("file_id")
+    expected_bad = deliveries.quarantine(files, lines).join(monthly, "file_id", "left_semi")
+    assert same_rows(rows_of(ingest.quarantined(spark)), rows_of(expected_bad))
