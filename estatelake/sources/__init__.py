@@ -1,0 +1 @@
+"""Readers and writers: landed tables, CSV files and exports, warehouse tables."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of staging, trends, revision merging and CSV ingest."""

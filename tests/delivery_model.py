@@ -79,7 +79,7 @@ class Deliveries:
             text = text[1:]
         return [unquote(f) for f in split(text)]
 
-    def verdicts(self, fid: int):
+    def line_outcomes(self, fid: int):
         """(line_no, line, fields, reason) for each data line of a file with a header."""
         head = self.header(fid)
         if head is None:
@@ -106,7 +106,7 @@ class Deliveries:
     def cells(self):
         for fid in self.files:
             head = self.header(fid)
-            for no, _, vals, reason in self.verdicts(fid):
+            for no, _, vals, reason in self.line_outcomes(fid):
                 if reason in (None, "bad_number"):
                     for i, (h, v) in enumerate(zip(head, vals), start=1):
                         yield fid, no, i, h, v
@@ -115,7 +115,7 @@ class Deliveries:
         for fid in self.files:
             if self.repeated[fid] and not include_repeats:
                 continue
-            for no, line, _, reason in self.verdicts(fid):
+            for no, line, _, reason in self.line_outcomes(fid):
                 if reason in ("field_count", "bad_number"):
                     yield fid, no, line, reason
 
@@ -143,7 +143,7 @@ class Deliveries:
                 continue
             head = self.header(fid)
             clean = [clean_header_name(h) for h in head] if head else []
-            for no, _, vals, reason in self.verdicts(fid):
+            for no, _, vals, reason in self.line_outcomes(fid):
                 if reason is not None:
                     continue
                 row = {}
