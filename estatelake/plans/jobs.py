@@ -119,7 +119,8 @@ def export_curated_csv(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Export the curated trends as CSV with a byte-order mark and return the export read back."""
     lake = _curated(spark, landed_dir)
     path = lake.zone("exports", "bi_trends_csv")
-    csv_files.csv_sink(spark.read.parquet(lake.cur_trends).orderBy("date_mutation"), path, bom=True, single_file=True)
+    csv_files.csv_sink(spark.read.parquet(lake.cur_trends), path, bom=True, single_file=True,
+                       order_by=("date_mutation",))
     return csv_files.read_export(spark, path, TREND_TYPES)
 
 

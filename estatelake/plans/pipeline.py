@@ -263,18 +263,19 @@ def _write_marker(spark: SparkSession, lake: Lake, outcome: StageOutcome) -> Non
         .coalesce(1).write.mode("overwrite").parquet(lake.state(outcome.output))
 
 
-def refresh_all(spark: SparkSession, landed_dir: str, lake: Lake) -> list[StageOutcome]:
+def refresh_all(spark: SparkSession, landed_dir: str, lake: Lake, resume: bool = True) -> list[StageOutcome]:
     """Run staging, curation, warehouse load and reports in order, resuming after a stop.
 
     A stage's marker is written only after its output is complete, so a stop
     at any point re-runs at most the interrupted stage, which overwrites its
     own output; finished stages are not redone. Markers record 'done' or
-    'skipped' with the row count written.
+    'skipped' with the row count written. With ``resume=False`` existing
+    markers are ignored (and rewritten), for a refresh over new landed data.
     """
     results: dict[str, StageOutcome] = {}
 
     def run(outputs: tuple[str, ...], fn):
-        cached = {o: _read_marker(spark, lake, o) for o in outputs}
+        cached = {o: _read_marker(spark, lake, o) if resume else None for o in outputs}
         if all(cached[o] is not None for o in outputs):
             results.update(cached)
             return

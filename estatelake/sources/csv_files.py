@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from estatelake.functions.csvtext import MISSING_TOKENS
 from estatelake.functions.names import check_unique_names, clean_header_name
@@ -86,20 +87,58 @@ def csv_scan(
     return raw.select(*cols)
 
 
-def csv_sink(df: DataFrame, path: str, bom: bool = True, single_file: bool = False) -> None:
+def _quote_if_needed(c: Column) -> Column:
+    """Text of a string field: quoted (quotes doubled) when it holds a comma, quote,
+    line break or surrounding white space, or is empty; NULL becomes an empty field."""
+    needs = c.rlike(r'[",\r\n]') | c.rlike(r"(?s)^\s|\s$") | (c == "")
+    quoted = F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"'))
+    return F.when(c.isNull(), F.lit("")).when(needs, quoted).otherwise(c)
+
+
+def _header_name(name: str) -> str:
+    if name == "" or any(ch in name for ch in ',"\r\n') or name != name.strip():
+        return '"' + name.replace('"', '""') + '"'
+    return name
+
+
+def csv_sink(df: DataFrame, path: str, bom: bool = True, single_file: bool = False,
+             order_by: tuple[str, ...] = ()) -> None:
     """Overwrite ``path`` with ``df`` as UTF-8 CSV text for spreadsheet users.
 
-    A header line, commas between fields, fields that hold a comma, quote or
-    surrounding space quoted with quotes doubled, NULL as an empty field and an
-    empty string as ``""``. With ``bom`` each file starts with a byte-order
-    mark. ``single_file`` writes one part and is meant for small outputs only.
+    A header line, commas between fields, NULL as an empty field and an empty
+    string as ``""``; with ``bom`` the file starts with a byte-order mark.
+
+    ``single_file`` (for small outputs) writes one file whose lines are built
+    with string functions, rows sorted by ``order_by``: a field holding a
+    comma, quote, line break or surrounding space is quoted with quotes
+    doubled. Otherwise Spark's CSV writer writes one file per partition, each
+    with its header; it quotes fields holding a comma or quote, and keeps
+    surrounding spaces unquoted.
     """
+    if single_file:
+        spark = df.sparkSession
+        header = (BOM if bom else "") + ",".join(_header_name(c) for c in df.columns)
+        fields = []
+        for f in df.schema.fields:
+            c = F.col(f"`{f.name}`")
+            if isinstance(f.dataType, T.StringType):
+                fields.append(_quote_if_needed(c))
+            else:
+                fields.append(F.coalesce(c.cast("string"), F.lit("")))
+        keys = [F.col(f"`{k}`").alias(f"__k{i}") for i, k in enumerate(order_by)]
+        body = df.select(F.lit(1).alias("__h"), *keys, F.concat_ws(",", *fields).alias("value"))
+        head = spark.createDataFrame([(header,)], "value string").select(
+            F.lit(0).alias("__h"), *[F.lit(None).cast(df.schema[k].dataType).alias(f"__k{i}")
+                                     for i, k in enumerate(order_by)], "value")
+        # One partition sorted with the header first: the file's line order is explicit.
+        sort_cols = ["__h"] + [f"__k{i}" for i in range(len(order_by))]
+        head.unionByName(body).repartition(1).sortWithinPartitions(*sort_cols) \
+            .select("value").write.mode("overwrite").text(path)
+        return
     out = df
     if bom and df.columns:
         first = df.columns[0]
         out = df.withColumnRenamed(first, BOM + first)
-    if single_file:
-        out = out.coalesce(1)
     (
         out.write.mode("overwrite")
         .option("header", True)
@@ -116,12 +155,17 @@ def csv_sink(df: DataFrame, path: str, bom: bool = True, single_file: bool = Fal
 
 def read_export(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
     """Read a :func:`csv_sink` export back, casting columns by name."""
+    # An unquoted empty field is NULL and a quoted one ("") the empty string:
+    # the parser hands back this never-occurring marker for unquoted empties,
+    # which the reader then turns into NULL.
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .csv(path)
     )
     names = [c.lstrip(BOM) for c in raw.columns]

@@ -215,3 +215,22 @@ def test_missing_months_handles_gaps_edges_and_filled_months(spark):
                 ("02", "2024-01"), ("02", "2024-03"), ("02", "2024-04"), ("02", "2024-05")]
     expected += [("03", f"2024-0{m}") for m in range(1, 6)]
     assert got == sorted(expected)
+
+
+def test_csv_export_round_trip(spark, tmp_path):
+    from estatelake.sources.csv_files import BOM, csv_sink, read_export
+
+    # Made-up rows for the test: spaces, empty strings, NULLs, commas and quotes.
+    rows = [(" 2024-01 ", 1, 2, 3, 1.5), ("", 0, None, 4, None), ('a,"b"', 5, 6, 7, 2200.6), (None, 8, 9, 10, -0.25)]
+    schema = "date_mutation string, nb_mutations long, nb_ventes_appartement long, nb_ventes_maison long, " \
+             "valeur_fonciere_moyenne double"
+    df = spark.createDataFrame(rows, schema)
+    out = str(tmp_path / "export")
+    csv_sink(df, out, bom=True, single_file=True, order_by=("nb_mutations",))
+    part = [p for p in (tmp_path / "export").iterdir() if p.name.startswith("part-")][0]
+    text = part.read_text(encoding="utf-8")
+    assert text.startswith(BOM + "date_mutation,nb_mutations,")
+    assert text.splitlines()[1:] == ['"",0,,4,', '" 2024-01 ",1,2,3,1.5', '"a,""b""",5,6,7,2200.6', ",8,9,10,-0.25"]
+    back = read_export(spark, out, dict(zip(df.columns, ["string", "bigint", "bigint", "bigint", "double"])))
+    assert back.columns == df.columns
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
