@@ -234,3 +234,25 @@ def test_csv_export_round_trip(spark, tmp_path):
     back = read_export(spark, out, dict(zip(df.columns, ["string", "bigint", "bigint", "bigint", "double"])))
     assert back.columns == df.columns
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_scale_settings():
+    from estatelake.settings import MB, scale_settings
+
+    small = scale_settings(10 * MB)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = scale_settings(100 * 1024**4)
+    assert big["spark.sql.shuffle.partitions"] == "200000"
+    mid = scale_settings(1024**4)
+    assert mid["spark.sql.shuffle.partitions"] == str(1024**4 // (256 * MB))
+
+
+def test_null_code_is_its_own_group_and_sorts_last_on_ties(spark):
+    # Made-up staged rows for the test: a NULL code tied with a real one.
+    df = spark.createDataFrame(
+        [("01", 5, 5, 100.0), (None, 5, 5, 100.0), ("02", 1, 0, 300.0), (None, 0, 0, 100.0)],
+        "code_departement string, nb_ventes_maison long, nb_ventes_appartement long, valeur_fonciere_moyenne double",
+    )
+    assert [tuple(r) for r in reports.top_departments_by_volume(df).collect()] == [("01", 10), (None, 10), ("02", 1)]
+    assert [tuple(r) for r in reports.top_departments_by_price(df).collect()] == [("02", 300.0), ("01", 100.0), (None, 100.0)]
+    assert [r.code_departement for r in curation.department_totals(df).collect()] == ["01", "02"]
