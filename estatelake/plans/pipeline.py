@@ -151,23 +151,19 @@ REPORT_SCHEMA = "report string, position int, item string, metric string, value
 
 
 def _long_period(detail: DataFrame) -> DataFrame:
-    p = reports.period_covered(detail)
-    return p.select(
-        F.lit("period").alias("report"), F.lit(1).alias("position"), F.col("date_debut").alias("item"),
-        F.lit("date_debut").alias("metric"), F.lit(None).cast("double").alias("value")
-    ).unionByName(p.select(
-        F.lit("period").alias("report"), F.lit(1).alias("position"), F.col("date_fin").alias("item"),
-        F.lit("date_fin").alias("metric"), F.lit(None).cast("double").alias("value")))
+    p = reports.period_covered(detail).select(
+        F.lit("period").alias("report"), F.lit(1).alias("position"), "date_debut", "date_fin")
+    return p.unpivot(["report", "position"], ["date_debut", "date_fin"], "metric", "item").select(
+        "report", "position", "item", "metric", F.lit(None).cast("double").alias("value"))
 
 
 def _long_metrics(df: DataFrame, report: str, position, item, metrics: tuple[str, ...]) -> DataFrame:
-    out = None
-    for m in metrics:
-        part = df.select(
-            F.lit(report).alias("report"), position.cast("int").alias("position"),
-            item.cast("string").alias("item"), F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    """One row per metric of each report row, in a single pass (unpivot)."""
+    wide = df.select(
+        F.lit(report).alias("report"), position.cast("int").alias("position"), item.cast("string").alias("item"),
+        *[F.col(m).cast("double").alias(m) for m in metrics])
+    return wide.unpivot(["report", "position", "item"], list(metrics), "metric", "value").select(
+        "report", "position", "item", "metric", "value")
 
 
 def _ranked(df: DataFrame, *order) -> DataFrame:
@@ -295,12 +291,18 @@ def refresh_all(spark: SparkSession, landed_dir: str, lake: Lake, resume: bool =
         return [o for o in outs if o.output == "detail_monthly"]
 
     run(("detail_monthly",), load)
-    if "detail_monthly" in results and results["detail_monthly"].status == "done":
+
+    def report():
+        if results["detail_monthly"].status != "done":
+            # Never fall back to a detail table some other lake registered.
+            return StageOutcome("market_report", "skipped", reason="detail_monthly was not loaded")
         # The warehouse tables must be registered in this session for the reports.
         for table in WAREHOUSE_TABLES:
             if L.try_read_parquet(spark, lake.warehouse(table)) is not None:
                 W.reattach_table(spark, table, lake.warehouse(table))
-    run(("market_report",), lambda: _guard("market_report", lambda: market_report(spark, lake).outcome))
+        return market_report(spark, lake, spark.table("detail_monthly")).outcome
+
+    run(("market_report",), lambda: _guard("market_report", report))
     return [results.get(o, StageOutcome(o, "skipped", reason="not run")) for o in REFRESH_OUTPUTS]
 
 

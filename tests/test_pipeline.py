@@ -46,6 +46,8 @@ def test_missing_input_skips_only_its_outputs(spark, tmp_path, sf0001, lake):
     assert got["stg_aggregated"][0] == "done"
     assert got["stg_monthly"] == ("skipped", None)
     assert got["bi_trends"] == ("skipped", None)
+    assert got["detail_monthly"] == ("skipped", None)
+    assert got["market_report"] == ("skipped", None)
 
 
 def test_warehouse_load_replaces_and_reattaches(spark, sf0001, lake):
