@@ -55,3 +55,30 @@ def approx_median_price_by_department(df: DataFrame, accuracy: int = QUANTILE_AC
             F.percentile_approx(price, 0.5, accuracy).alias("median_prix_m2_appartement"),
         )
     )
+
+
+OUTLIER_FACTOR = 5.0
+
+
+def price_outliers(df: DataFrame, price: str = "moy_prix_m2_apt_maison", factor: float = OUTLIER_FACTOR,
+                   accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Rows whose price is ``factor`` times above or below their area's median price.
+
+    Per area (level, code), over rows with a price above 0 (repeats count),
+    the median is the value at rank ceil(n / 2) from the quantile sketch: exact
+    while an area has fewer than ``accuracy`` values, within n / accuracy
+    ranks beyond. The sketch is combined map-side, so a hot area costs no
+    more memory than a small one; the rows are then matched to their area's
+    median with an equi-join that adaptive execution can split when skewed.
+    """
+    p = F.col(price)
+    rows = df.where(p.isNotNull() & (p > 0))
+    medians = rows.groupBy("echelle_geo", "code_geo").agg(
+        F.percentile_approx(price, 0.5, accuracy).alias("median_price"))
+    ratio = p / F.col("median_price")
+    return (
+        rows.join(medians, ["echelle_geo", "code_geo"])
+        .where((ratio > factor) | (ratio < 1.0 / factor))
+        .select("echelle_geo", "code_geo", "annee_mois", "date_extraction",
+                p.alias("price"), "median_price", F.round(ratio, 4).alias("ratio"))
+    )

@@ -314,6 +314,11 @@ def approx_median_price_by_department(spark: SparkSession, landed_dir: str) -> D
     return approx.approx_median_price_by_department(_monthly(spark, landed_dir))
 
 
+def price_outliers(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Rows whose mean price is five times above or below their area's median price."""
+    return approx.price_outliers(_monthly(spark, landed_dir))
+
+
 # --- delivered CSV files --------------------------------------------------
 
 def _deliveries(spark: SparkSession, landed_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -68,3 +68,19 @@ def test_median_price_within_one_percent_of_rank(spark, monthly_rows):
         vals = sorted(values[r.code_parent])
         assert r.n_values == len(vals)
         assert _rank_window_ok(vals, r.median_prix_m2_appartement, math.ceil(len(vals) / 2)), (r, len(vals))
+
+
+def test_price_outliers_match_brute_force(spark, monthly_rows):
+    landed, rows = monthly_rows
+    by_area = defaultdict(list)
+    for r in rows:
+        if r.moy_prix_m2_apt_maison is not None and r.moy_prix_m2_apt_maison > 0:
+            by_area[(r.echelle_geo, r.code_geo)].append(r.moy_prix_m2_apt_maison)
+    median = {k: sorted(v)[math.ceil(len(v) / 2) - 1] for k, v in by_area.items()}
+    expected = sorted(
+        (k, p) for k, vals in by_area.items() for p in vals if p / median[k] > 5 or p / median[k] < 0.2
+    )
+    got = jobs.price_outliers(spark, landed).collect()
+    assert sorted(((r.echelle_geo, r.code_geo), r.price) for r in got) == expected
+    assert all(r.median_price == median[(r.echelle_geo, r.code_geo)] for r in got)
+    assert len(got) > 0
