@@ -201,3 +201,29 @@ def stale_areas(df: DataFrame, min_months_behind: int = 12) -> DataFrame:
         .select(*AREA, "last_month", "level_last_month", behind.alias("months_behind"))
         .where(F.col("months_behind") >= min_months_behind)
     )
+
+
+def delivery_lag_profile(df: DataFrame) -> DataFrame:
+    """Per delivery: area-months it carried for the first time, how many were late, and how late.
+
+    Built on :func:`late_rows`: each area-month is counted under the delivery
+    that first carried it. Both sides are aggregated per delivery before they
+    are joined, so the join sees one row per delivery and side.
+    """
+    firsts = (
+        df.where(F.col("annee_mois").isNotNull())
+        .groupBy(*KEY)
+        .agg(F.min("date_extraction").alias("date_extraction"))
+        .groupBy("date_extraction")
+        .agg(F.count(F.lit(1)).alias("n_first_keys"))
+    )
+    late = late_rows(df).groupBy(F.col("first_extraction").alias("date_extraction")).agg(
+        F.count(F.lit(1)).alias("n_late_keys"),
+        F.max("deliveries_late").alias("max_deliveries_late"),
+    )
+    return firsts.join(late, "date_extraction", "left").select(
+        "date_extraction",
+        "n_first_keys",
+        F.coalesce(F.col("n_late_keys"), F.lit(0)).cast("bigint").alias("n_late_keys"),
+        F.col("max_deliveries_late"),
+    )

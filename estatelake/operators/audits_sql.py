@@ -123,3 +123,21 @@ SELECT a.echelle_geo, a.code_geo, a.last_month, l.level_last_month, CAST(l.lm -
 FROM a JOIN l ON a.echelle_geo = l.echelle_geo
 WHERE l.lm - a.am >= 12
 """
+
+# Per delivery: area-months first carried, how many of them late, and the largest lateness.
+DELIVERY_LAG_PROFILE_SQL = f"""
+WITH late AS ({LATE_ROWS_SQL}),
+firsts AS (
+  SELECT date_extraction, CAST(count(*) AS BIGINT) AS n_first_keys
+  FROM (SELECT echelle_geo, code_geo, annee_mois, min(date_extraction) AS date_extraction
+        FROM area_month_stats WHERE annee_mois IS NOT NULL GROUP BY ALL)
+  GROUP BY date_extraction
+),
+l AS (
+  SELECT first_extraction AS date_extraction, count(*) AS n_late_keys, max(deliveries_late) AS max_deliveries_late
+  FROM late GROUP BY first_extraction
+)
+SELECT f.date_extraction, f.n_first_keys, CAST(coalesce(l.n_late_keys, 0) AS BIGINT) AS n_late_keys,
+       l.max_deliveries_late
+FROM firsts f LEFT JOIN l ON l.date_extraction = f.date_extraction
+"""

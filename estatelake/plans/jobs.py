@@ -257,6 +257,11 @@ def late_rows(spark: SparkSession, landed_dir: str) -> DataFrame:
     return audits.late_rows(_monthly(spark, landed_dir))
 
 
+def delivery_lag_profile(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Per delivery: area-months first carried, how many of them late, and the largest lateness."""
+    return audits.delivery_lag_profile(_monthly(spark, landed_dir))
+
+
 def stale_areas(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Areas whose latest reported month is a year or more behind their level's latest month."""
     return audits.stale_areas(_monthly(spark, landed_dir))

@@ -194,7 +194,7 @@ class Deliveries:
                 out[name] = "string"
             elif fits(vals, is_long):
                 out[name] = "bigint"
-            elif fits(vals, lambda v: re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", v) is not None):
+            elif fits(vals, lambda v: re.fullmatch(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?", v) is not None):
                 out[name] = "double"
             elif fits(vals, is_date):
                 out[name] = "date"

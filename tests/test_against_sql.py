@@ -54,6 +54,7 @@ CASES = {
     "stream_upsert_revisions": (jobs.stream_upsert_revisions, revisions_sql.CURRENT_ROWS_SQL),
     "department_trends": (jobs.department_trends, curation_sql.DEPARTMENT_TRENDS_SQL),
     "stale_areas": (jobs.stale_areas, audits_sql.STALE_AREAS_SQL),
+    "delivery_lag_profile": (jobs.delivery_lag_profile, audits_sql.DELIVERY_LAG_PROFILE_SQL),
 }
 
 

@@ -115,9 +115,9 @@ def test_infer_column_types(spark):
     # Made-up monthly delivery for the test.
     lines = spark.createDataFrame(
         [
-            (1, 1, "code,count,price,day,flag,month,empty,mixed"),
-            (1, 2, "01,5,1500.5,2024-01-31,true,2024-01,,1"),
-            (1, 3, "2A,-3,2,2024-02-29,false,2024-02,NA,x"),
+            (1, 1, "code,count,price,day,flag,month,empty,mixed,padded,small"),
+            (1, 2, "01,5,1500.5,2024-01-31,true,2024-01,,1,01,0.5"),
+            (1, 3, "2A,-3,2,2024-02-29,false,2024-02,NA,x,02,-0"),
         ],
         "file_id long, line_no long, line string",
     )
@@ -128,6 +128,7 @@ def test_infer_column_types(spark):
     assert got == {
         "code": "string", "count": "bigint", "price": "double", "day": "date",
         "flag": "boolean", "month": "string", "empty": "string", "mixed": "string",
+        "padded": "string", "small": "double",
     }
 
 
