@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelake.functions.measures import total_sales
+from estatelake.operators.joins import broadcast_if_small
 
 KEY = ("echelle_geo", "code_geo", "annee_mois")
 AREA = ("echelle_geo", "code_geo")
 
+# Sides bounded by the calendar, the delivery schedule or the level names are
+# broadcast up to this many rows.
+SMALL_SIDE_ROWS = 100_000
+
 
 def trim_white(col):
     """Remove surrounding white space (any Unicode white space, not only ' ')."""
@@ -162,6 +167,10 @@ def late_rows(df: DataFrame) -> DataFrame:
         .where((F.col("kind") == 0) & F.col("expected_extraction").isNotNull())
         .drop("kind")
     )
+    # Months and delivery instants are few (a calendar and two deliveries a
+    # year); they are broadcast after a bounded count.
+    expected = broadcast_if_small(expected, SMALL_SIDE_ROWS)
+    ranked = broadcast_if_small(ranked, SMALL_SIDE_ROWS)
     r_exp = ranked.select(F.col("t").alias("expected_extraction"), F.col("r").alias("r_exp"))
     r_first = ranked.select(F.col("t").alias("first_extraction"), F.col("r").alias("r_first"))
     return (
@@ -194,7 +203,8 @@ def stale_areas(df: DataFrame, min_months_behind: int = 12) -> DataFrame:
     """
     rows = df.where(_month_number(F.col("annee_mois")).isNotNull())
     areas = rows.groupBy(*AREA).agg(F.max("annee_mois").alias("last_month"))
-    levels = rows.groupBy("echelle_geo").agg(F.max("annee_mois").alias("level_last_month"))
+    levels = broadcast_if_small(
+        rows.groupBy("echelle_geo").agg(F.max("annee_mois").alias("level_last_month")), SMALL_SIDE_ROWS)
     behind = (_month_number(F.col("level_last_month")) - _month_number(F.col("last_month"))).cast("int")
     return (
         areas.join(levels, "echelle_geo")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from estatelake.functions.codes import zero_pad_code
 from estatelake.functions.measures import total_sales
 from estatelake.lake import shared_dir
+from estatelake.operators.joins import broadcast_if_small
 
 # The parent level of each level of the hierarchy.
 PARENT_LEVEL = {
@@ -24,6 +25,9 @@ PARENT_LEVEL = {
 }
 LEVELS_TOP_DOWN = ("nation", "region", "departement", "epci", "commune", "section")
 
+# Resolved parent levels are broadcast to their children up to this many rows.
+MAX_BROADCAST_PARENTS = 1_000_000
+
 
 def parent_area_totals(df: DataFrame) -> DataFrame:
     """Per parent code and month: rows, distinct child areas and summed sales."""
@@ -107,6 +111,9 @@ def area_ancestry(df: DataFrame, checkpoint: bool = True) -> DataFrame:
                 F.col("root_code").alias("p_root"),
                 F.col("depth").alias("p_depth"),
             )
+            # Nations, regions and departments are a fixed few thousand rows;
+            # communes grow with the data and are broadcast only under the bound.
+            up = broadcast_if_small(up, MAX_BROADCAST_PARENTS)
             j = here.join(up, "parent_code", "left")
             found = F.col("p_depth").isNotNull()
             out = j.select(
