@@ -167,9 +167,11 @@ def late_rows(df: DataFrame) -> DataFrame:
         .where((F.col("kind") == 0) & F.col("expected_extraction").isNotNull())
         .drop("kind")
     )
-    # Months and delivery instants are few (a calendar and two deliveries a
-    # year); they are broadcast after a bounded count.
-    expected = broadcast_if_small(expected, SMALL_SIDE_ROWS)
+    # Only months that parse as yyyy-MM have an expected delivery, so this
+    # side is bounded by the calendar (at most 12 rows a year) and is
+    # broadcast as is. Delivery instants are any timestamps: they are
+    # broadcast only after a bounded count.
+    expected = F.broadcast(expected)
     ranked = broadcast_if_small(ranked, SMALL_SIDE_ROWS)
     r_exp = ranked.select(F.col("t").alias("expected_extraction"), F.col("r").alias("r_exp"))
     r_first = ranked.select(F.col("t").alias("first_extraction"), F.col("r").alias("r_first"))
