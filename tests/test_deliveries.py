@@ -144,3 +144,32 @@ def test_normalize_identifiers(spark):
     from estatelake.functions.names import normalize_identifier_column
 
     assert sorted(r[0] for r in df.select(normalize_identifier_column("n")).collect()) == ["cout_m2", "prix_eur"]
+
+
+def test_clean_headers_match_python_rule(spark, landed, model):
+    from estatelake.functions.names import clean_header_name
+
+    expected = []
+    for fid in model.files:
+        head = model.header(fid)
+        if head is None:
+            continue
+        clean = [clean_header_name(h) for h in head]
+        for i, (raw, c) in enumerate(zip(head, clean), start=1):
+            expected.append((fid, i, raw, c, clean.count(c) > 1))
+    got = rows_of(jobs.clean_headers(spark, landed))
+    assert same_rows(got, _sorted(expected))
+
+
+def test_identifiers_match_python_rule(spark, landed):
+    from estatelake.functions.names import normalize_identifier
+
+    got = {r.clean_name: r.identifier for r in jobs.normalize_identifiers(spark, landed).collect()}
+    assert got and all(normalize_identifier(k) == v for k, v in got.items())
+    assert all(v == v.lower() and v.replace("_", "").isalnum() and v.isascii() for v in got.values())
+
+
+@pytest.mark.parametrize("job", ["resume_deliveries", "stream_csv_deliveries"])
+def test_incremental_jobs_equal_the_full_ingest(spark, landed, job):
+    got = rows_of(getattr(jobs, job)(spark, landed))
+    assert same_rows(got, rows_of(jobs.ingest_csv_deliveries(spark, landed)))
