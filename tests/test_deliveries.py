@@ -173,3 +173,20 @@ def test_identifiers_match_python_rule(spark, landed):
 def test_incremental_jobs_equal_the_full_ingest(spark, landed, job):
     got = rows_of(getattr(jobs, job)(spark, landed))
     assert same_rows(got, rows_of(jobs.ingest_csv_deliveries(spark, landed)))
+
+
+def test_file_without_header_line(spark):
+    # Made-up delivery for the test: the file lost its first line in transfer.
+    t = dt.datetime(2024, 4, 15, 6, 30)
+    files = spark.createDataFrame(
+        [(20, "stats_monthly_202404_0009.csv", "monthly", t, 3)],
+        "file_id long, file_name string, kind string, delivered_at timestamp_ntz, declared_lines long",
+    )
+    lines = spark.createDataFrame(
+        [(20, 2, "1,Ain,departement,2024-01,1,2,3,4,5"), (20, 3, "2,Aisne,departement,2024-01,1,2,3,4,5")],
+        "file_id long, line_no long, line string",
+    )
+    report = deliveries.validate(files, lines).collect()[0]
+    assert (report.data_lines, report.bad_lines, report.complete, report.repeated) == (2, 0, False, False)
+    assert deliveries.ingest(files, lines).count() == 0
+    assert deliveries.quarantine(files, lines).count() == 0
