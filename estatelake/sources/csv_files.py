@@ -170,3 +170,18 @@ def read_export(spark: SparkSession, path: str, types: Mapping[str, str]) -> Dat
     )
     names = [c.lstrip(BOM) for c in raw.columns]
     return raw.toDF(*names).select(*[F.col(n).cast(types.get(n, "string")).alias(n) for n in names])
+
+
+def land_csv(spark: SparkSession, csv_path: str, landed_dir: str, table: str,
+             types: Mapping[str, str] = RAW_TYPES) -> int:
+    """Land raw CSV extracts as the Parquet table ``table`` of ``landed_dir``; returns rows landed.
+
+    The files are read with :func:`csv_scan` (cleaned names, missing-value
+    tokens, declared types, ragged rows rejected) and written once, so every
+    later stage reads typed columnar data.
+    """
+    from estatelake.sources.landed import landed_path, with_row_count
+
+    observed, obs = with_row_count(csv_scan(spark, csv_path, types), f"land_{table}")
+    observed.write.mode("overwrite").parquet(landed_path(landed_dir, table))
+    return int(obs.get["rows"])

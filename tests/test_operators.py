@@ -256,3 +256,24 @@ def test_null_code_is_its_own_group_and_sorts_last_on_ties(spark):
     assert [tuple(r) for r in reports.top_departments_by_volume(df).collect()] == [("01", 10), (None, 10), ("02", 1)]
     assert [tuple(r) for r in reports.top_departments_by_price(df).collect()] == [("02", 300.0), ("01", 100.0), (None, 100.0)]
     assert [r.code_departement for r in curation.department_totals(df).collect()] == ["01", "02"]
+
+
+def test_code_padding_is_idempotent_and_never_shortens(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    codes = st.lists(st.one_of(st.none(), st.text(alphabet="0123456789AB", max_size=6)), min_size=1, max_size=200)
+
+    @settings(max_examples=5, deadline=None)
+    @given(codes)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "c string")
+        out = df.select("c", zero_pad_code("c").alias("p")).select("c", "p", zero_pad_code("p").alias("pp"))
+        for c, p, pp in out.collect():
+            assert p == pp
+            if c is None:
+                assert p is None
+            else:
+                assert len(p) == max(2, len(c)) and p.endswith(c)
+
+    check()

@@ -118,3 +118,43 @@ def test_a_managed_table_of_the_same_name_is_not_dropped(spark, sf0001, lake):
         assert spark.table("bi_trends").count() == 1
     finally:
         spark.sql("DROP TABLE IF EXISTS bi_trends")
+
+
+def test_dirty_csv_end_to_end_twice(spark, tmp_path):
+    from estatelake.sources.csv_files import land_csv
+    from tests.test_operators import AGGREGATED_SMALL, MONTHLY_DIRTY
+
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "monthly.csv").write_text("\ufeff" + MONTHLY_DIRTY, encoding="utf-8")
+    (raw / "aggregated.csv").write_text(AGGREGATED_SMALL, encoding="utf-8")
+    landed = str(tmp_path / "landed")
+    assert land_csv(spark, str(raw / "monthly.csv"), landed, L.AREA_MONTH_STATS) == 8
+    assert land_csv(spark, str(raw / "aggregated.csv"), landed, L.AREA_PERIOD_STATS) == 3
+    lake = Lake.fresh(spark, "test-e2e")
+    first = _counts(P.refresh_all(spark, landed, lake))
+    assert first == {
+        "stg_monthly": ("done", 6), "stg_aggregated": ("done", 2), "bi_trends": ("done", 2),
+        "bi_departments": ("done", 4), "detail_monthly": ("done", 6), "market_report": ("done", 18),
+    }
+    # The second run starts from an empty catalog, as a new session would, and rebuilds everything.
+    for t in P.WAREHOUSE_TABLES:
+        spark.sql(f"DROP TABLE IF EXISTS {t}")
+    assert _counts(P.refresh_all(spark, landed, lake, resume=False)) == first
+    top = [(r.item, r.value) for r in P.read_market_report(spark, lake).where("report = 'top_price'")
+           .orderBy("position").collect()]
+    assert top == [("75", 10000.0), ("2A", 2350.0), ("01", 2201.0), ("971", 2201.0)]
+
+
+def test_curation_skips_an_output_whose_key_is_absent(spark, lake):
+    no_month = spark.createDataFrame([("01", 1, 2)], "code_departement string, nb_ventes_maison long, "
+                                                      "nb_ventes_appartement long")
+    no_month.write.parquet(lake.stg_monthly)
+    got = {o.output: o.status for o in P.curate(spark, lake)}
+    assert got == {"bi_trends": "skipped", "bi_departments": "done"}
+    no_code = spark.createDataFrame([("2024-01", 1, 2)], "date_mutation string, nb_ventes_maison long, "
+                                                          "nb_ventes_appartement long")
+    other = Lake.fresh(spark, "test-lake-nocode")
+    no_code.write.parquet(other.stg_monthly)
+    got = {o.output: o.status for o in P.curate(spark, other)}
+    assert got == {"bi_trends": "done", "bi_departments": "skipped"}
