@@ -54,6 +54,30 @@ def department_trends(staged: DataFrame) -> DataFrame:
     )
 
 
+def annual_trends(staged: DataFrame) -> DataFrame:
+    """Per calendar year: total, apartment and house sales and the plain mean price.
+
+    Only months of the form yyyy-MM count (a month filled as '0' has no
+    year). Ordered by year.
+    """
+    df = derive_total_sales(staged)
+    month = F.col(MONTH)
+    year = F.when(month.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$"), F.substring(month, 1, 4))
+    return (
+        df.select(year.alias("annee"), "nb_mutations", "nb_ventes_appartement", "nb_ventes_maison",
+                  "valeur_fonciere_moyenne")
+        .where(F.col("annee").isNotNull())
+        .groupBy("annee")
+        .agg(
+            F.sum("nb_mutations").cast("bigint").alias("nb_mutations"),
+            F.sum("nb_ventes_appartement").cast("bigint").alias("nb_ventes_appartement"),
+            F.sum("nb_ventes_maison").cast("bigint").alias("nb_ventes_maison"),
+            F.avg("valeur_fonciere_moyenne").alias("valeur_fonciere_moyenne"),
+        )
+        .orderBy("annee")
+    )
+
+
 def first_label(label: str = "libelle_geo", order: str | None = MONTH):
     """Aggregate: the non-NULL label of the group's earliest ``order`` value.
 

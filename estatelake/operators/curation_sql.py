@@ -54,3 +54,16 @@ FROM staged
 GROUP BY code_departement, date_mutation
 ORDER BY code_departement NULLS LAST, date_mutation
 """
+
+# National sales and mean price per calendar year of the staged department rows.
+ANNUAL_TRENDS_SQL = f"""
+WITH staged AS ({STAGED_MONTHLY_SQL})
+SELECT substr(date_mutation, 1, 4) AS annee,
+       CAST(sum(nb_ventes_maison + nb_ventes_appartement) AS BIGINT) AS nb_mutations,
+       CAST(sum(nb_ventes_appartement) AS BIGINT) AS nb_ventes_appartement,
+       CAST(sum(nb_ventes_maison) AS BIGINT) AS nb_ventes_maison,
+       avg(valeur_fonciere_moyenne) AS valeur_fonciere_moyenne
+FROM staged
+WHERE regexp_full_match(date_mutation, '[0-9]{{4}}-(0[1-9]|1[0-2])')
+GROUP BY 1 ORDER BY 1
+"""

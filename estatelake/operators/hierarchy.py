@@ -43,25 +43,47 @@ def parent_area_totals(df: DataFrame) -> DataFrame:
     )
 
 
-def rollup_gap(df: DataFrame) -> DataFrame:
-    """Department monthly sales against the sum over its communes, per department and month."""
+def rollup_gap(df: DataFrame, parent_level: str = "departement", child_level: str = "commune",
+               key: str = "code_departement", pad_parent: bool = True) -> DataFrame:
+    """A parent level's monthly sales against the sum over its children, per parent and month.
+
+    Parent rows are keyed by their code (department codes left-padded to two
+    characters), child rows by their ``code_parent``; both sides are summed
+    per key and month before a full outer join, so a side without a row
+    gives NULL and no gap.
+    """
     rows = df.where(F.col("annee_mois").isNotNull())
-    dept = (
-        rows.where(F.col("echelle_geo") == "departement")
-        .groupBy(zero_pad_code("code_geo").alias("code_departement"), "annee_mois")
-        .agg(F.sum(total_sales()).cast("bigint").alias("dept_sales"))
+    parent_code = zero_pad_code("code_geo") if pad_parent else F.col("code_geo")
+    parent = (
+        rows.where(F.col("echelle_geo") == parent_level)
+        .groupBy(parent_code.alias(key), "annee_mois")
+        .agg(F.sum(total_sales()).cast("bigint").alias("parent_sales"))
     )
-    communes = (
-        rows.where((F.col("echelle_geo") == "commune") & F.col("code_parent").isNotNull())
-        .groupBy(F.col("code_parent").alias("code_departement"), "annee_mois")
-        .agg(F.sum(total_sales()).cast("bigint").alias("commune_sales"))
+    children = (
+        rows.where((F.col("echelle_geo") == child_level) & F.col("code_parent").isNotNull())
+        .groupBy(F.col("code_parent").alias(key), "annee_mois")
+        .agg(F.sum(total_sales()).cast("bigint").alias("child_sales"))
     )
-    return dept.join(communes, ["code_departement", "annee_mois"], "full_outer").select(
-        "code_departement", "annee_mois", "dept_sales", "commune_sales",
-        (F.col("dept_sales") - F.col("commune_sales")).alias("gap"),
+    return parent.join(children, [key, "annee_mois"], "full_outer").select(
+        key, "annee_mois", "parent_sales", "child_sales",
+        (F.col("parent_sales") - F.col("child_sales")).alias("gap"),
     )
 
 
+def department_rollup_gap(df: DataFrame) -> DataFrame:
+    """Each department's monthly sales against the sum over its communes."""
+    return rollup_gap(df).select(
+        "code_departement", "annee_mois", F.col("parent_sales").alias("dept_sales"),
+        F.col("child_sales").alias("commune_sales"), "gap")
+
+
+def region_rollup_gap(df: DataFrame) -> DataFrame:
+    """Each region's monthly sales against the sum over its departments."""
+    return rollup_gap(df, "region", "departement", key="code_region", pad_parent=False).select(
+        "code_region", "annee_mois", F.col("parent_sales").alias("region_sales"),
+        F.col("child_sales").alias("departement_sales"), "gap")
+
+
 def period_monthly_gap(monthly: DataFrame, period: DataFrame) -> DataFrame:
     """Whole-period sales against the sum of monthly sales, per area (level, code)."""
     p = period.groupBy("echelle_geo", "code_geo").agg(

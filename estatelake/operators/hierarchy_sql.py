@@ -70,3 +70,19 @@ SELECT echelle_geo, code_geo, arg_max(dep, depth) AS departement_code, arg_max(c
        CAST(max(depth) AS INTEGER) AS depth
 FROM chain GROUP BY echelle_geo, code_geo
 """
+
+# Each region's monthly sales against the sum over its departments.
+REGION_ROLLUP_GAP_SQL = f"""
+WITH r AS (
+  SELECT code_geo AS code_region, annee_mois, CAST(sum({_SALES}) AS BIGINT) AS region_sales
+  FROM area_month_stats WHERE echelle_geo = 'region' AND annee_mois IS NOT NULL GROUP BY ALL
+),
+d AS (
+  SELECT code_parent AS code_region, annee_mois, CAST(sum({_SALES}) AS BIGINT) AS departement_sales
+  FROM area_month_stats
+  WHERE echelle_geo = 'departement' AND annee_mois IS NOT NULL AND code_parent IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(r.code_region, d.code_region) AS code_region, coalesce(r.annee_mois, d.annee_mois) AS annee_mois,
+       r.region_sales, d.departement_sales, r.region_sales - d.departement_sales AS gap
+FROM r FULL OUTER JOIN d ON r.code_region = d.code_region AND r.annee_mois = d.annee_mois
+"""

@@ -89,3 +89,14 @@ FROM depts d CROSS JOIN months m
 WHERE NOT EXISTS (SELECT 1 FROM valid v WHERE v.code_departement = d.code_departement
                                           AND v.date_mutation = m.date_mutation)
 """
+
+# Per commune, mean apartment and house price over rows where both are above 0.
+COMMUNE_PRICE_BY_TYPE_SQL = f"""
+WITH staged AS ({STAGED_COMMUNE_MONTHLY_SQL})
+SELECT code_departement,
+       round(avg(prix_m2_moyen_appartement), 0) AS prix_m2_appart,
+       round(avg(prix_m2_moyen_maison), 0) AS prix_m2_maison,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM staged WHERE prix_m2_moyen_appartement > 0 AND prix_m2_moyen_maison > 0
+GROUP BY code_departement
+"""

@@ -171,6 +171,16 @@ def department_trends(spark: SparkSession, landed_dir: str) -> DataFrame:
     return curation.department_trends(_staged(spark, landed_dir))
 
 
+def annual_trends(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """National sales and mean price per calendar year of the staged department rows."""
+    return curation.annual_trends(_staged(spark, landed_dir))
+
+
+def commune_price_by_type(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Per commune, mean apartment and house price over rows where both are above 0."""
+    return reports.department_price_by_type(_staged(spark, landed_dir, staging.COMMUNE))
+
+
 def commune_trends(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Monthly trend table built from the staged commune rows."""
     return curation.monthly_trends(_staged(spark, landed_dir, staging.COMMUNE))
@@ -276,7 +286,12 @@ def parent_area_totals(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def rollup_gap(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Department monthly sales against the sum over its communes."""
-    return hierarchy.rollup_gap(_monthly(spark, landed_dir))
+    return hierarchy.department_rollup_gap(_monthly(spark, landed_dir))
+
+
+def region_rollup_gap(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Region monthly sales against the sum over its departments."""
+    return hierarchy.region_rollup_gap(_monthly(spark, landed_dir))
 
 
 def period_monthly_gap(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -55,6 +55,9 @@ CASES = {
     "department_trends": (jobs.department_trends, curation_sql.DEPARTMENT_TRENDS_SQL),
     "stale_areas": (jobs.stale_areas, audits_sql.STALE_AREAS_SQL),
     "delivery_lag_profile": (jobs.delivery_lag_profile, audits_sql.DELIVERY_LAG_PROFILE_SQL),
+    "region_rollup_gap": (jobs.region_rollup_gap, hierarchy_sql.REGION_ROLLUP_GAP_SQL),
+    "annual_trends": (jobs.annual_trends, curation_sql.ANNUAL_TRENDS_SQL),
+    "commune_price_by_type": (jobs.commune_price_by_type, reports_sql.COMMUNE_PRICE_BY_TYPE_SQL),
 }
 
 

@@ -53,7 +53,7 @@ def test_rollup_gap_one_sided_keys(spark):
         ],
         MONTHLY_SCHEMA,
     )
-    got = sorted(tuple(r) for r in hierarchy.rollup_gap(df).collect())
+    got = sorted(tuple(r) for r in hierarchy.department_rollup_gap(df).collect())
     assert got == [("01", "2024-01", 10, 3, 7), ("02", "2024-01", None, 4, None)]
 
 
