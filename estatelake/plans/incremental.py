@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from estatelake.operators import deliveries
 from estatelake.sources.landed import try_read_parquet
 
-_DONE_SCHEMA = "batch bigint, file_id bigint, file_name string"
 
 
 @dataclass(frozen=True)
