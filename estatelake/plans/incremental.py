@@ -27,7 +27,6 @@ from estatelake.operators import deliveries
 from estatelake.sources.landed import try_read_parquet
 
 
-
 @dataclass(frozen=True)
 class DeliveryIngest:
     root: str
