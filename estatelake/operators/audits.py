@@ -239,3 +239,19 @@ def delivery_lag_profile(df: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_late_keys"), F.lit(0)).cast("bigint").alias("n_late_keys"),
         F.col("max_deliveries_late"),
     )
+
+
+def level_spellings(df: DataFrame) -> DataFrame:
+    """Rows per spelling of the level, with the level it normalizes to.
+
+    Staging keeps only exact spellings; this shows what it leaves out. The
+    normal form trims white space, lower-cases and folds 'é'/'è' to 'e';
+    ``exact`` tells whether the spelling already is its normal form.
+    """
+    normal = F.translate(F.lower(trim_white(F.col("echelle_geo"))), "éè", "ee")
+    return (
+        df.groupBy("echelle_geo")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .select("echelle_geo", normal.alias("normalized_level"), "n_rows",
+                (F.col("echelle_geo") == normal).alias("exact"))
+    )

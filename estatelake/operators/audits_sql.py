@@ -141,3 +141,17 @@ SELECT f.date_extraction, f.n_first_keys, CAST(coalesce(l.n_late_keys, 0) AS BIG
        l.max_deliveries_late
 FROM firsts f LEFT JOIN l ON l.date_extraction = f.date_extraction
 """
+
+# Rows per spelling of the level, with its normal form (trimmed, lower case, 'é'/'è' as 'e').
+LEVEL_SPELLINGS_SQL = r"""
+WITH s AS (
+  SELECT echelle_geo, CAST(count(*) AS BIGINT) AS n_rows FROM area_month_stats GROUP BY echelle_geo
+)
+SELECT echelle_geo,
+       replace(replace(lower(regexp_replace(echelle_geo, '^\s+|\s+$', '', 'g')), 'é', 'e'), 'è', 'e')
+         AS normalized_level,
+       n_rows,
+       echelle_geo = replace(replace(lower(regexp_replace(echelle_geo, '^\s+|\s+$', '', 'g')), 'é', 'e'), 'è', 'e')
+         AS exact
+FROM s
+"""

@@ -272,6 +272,11 @@ def delivery_lag_profile(spark: SparkSession, landed_dir: str) -> DataFrame:
     return audits.delivery_lag_profile(_monthly(spark, landed_dir))
 
 
+def level_spellings(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Rows per spelling of the geographic level, with its normal form, to see what staging drops."""
+    return audits.level_spellings(_monthly(spark, landed_dir))
+
+
 def stale_areas(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Areas whose latest reported month is a year or more behind their level's latest month."""
     return audits.stale_areas(_monthly(spark, landed_dir))

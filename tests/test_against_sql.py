@@ -58,6 +58,7 @@ CASES = {
     "region_rollup_gap": (jobs.region_rollup_gap, hierarchy_sql.REGION_ROLLUP_GAP_SQL),
     "annual_trends": (jobs.annual_trends, curation_sql.ANNUAL_TRENDS_SQL),
     "commune_price_by_type": (jobs.commune_price_by_type, reports_sql.COMMUNE_PRICE_BY_TYPE_SQL),
+    "level_spellings": (jobs.level_spellings, audits_sql.LEVEL_SPELLINGS_SQL),
 }
 
 
