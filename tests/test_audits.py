@@ -98,3 +98,16 @@ def test_revision_changes_count_repeats_once(spark):
     )
     got = [tuple(r) for r in audits.revision_changes(df).collect()]
     assert got == [("departement", "01", "2024-03", APR, OCT, 2, 5, 4, -1)]
+
+
+def test_late_rows_do_not_depend_on_the_session_time_zone(spark):
+    # Made-up deliveries for the test; the boundary case is a delivery at midnight on the 1st.
+    df = spark.createDataFrame(
+        [_row("01", "departement", "2024-03", APR), _row("02", "departement", "2024-03", OCT)], MONTHLY_SCHEMA)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        got = sorted((r.code_geo, r.deliveries_late) for r in audits.late_rows(df).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [("02", 1)]
