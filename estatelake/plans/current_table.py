@@ -41,12 +41,16 @@ class CurrentTable:
         return None if v is None else spark.read.parquet(self._version_path(v))
 
     def merge(self, spark: SparkSession, batch: DataFrame, version: int | None = None) -> int:
-        """Merge ``batch`` and commit the result as ``version`` (default: next number).
+        """Merge ``batch`` and commit the result as ``version`` (default: next number); returns the version.
+
+        An empty batch leaves the table as it is (once a first version exists).
 
         Committing an already committed version again is allowed (a replayed
         streaming batch): the merge reads the snapshot before it.
         """
         latest = self.latest_version(spark)
+        if latest is not None and batch.isEmpty():
+            return latest  # nothing to merge: no snapshot is rewritten
         if version is None:
             version = 0 if latest is None else latest + 1
         base = None

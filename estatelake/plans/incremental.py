@@ -58,6 +58,8 @@ class DeliveryIngest:
         committed before it and overwrites its folders; the commit rows are
         appended only once.
         """
+        if batch_files.isEmpty():
+            return  # an empty micro-batch carries no file
         done = self.done(spark)
         earlier = None if done is None else done.where(F.col("batch") < batch_id)
         files = batch_files.select("file_id", "file_name", "kind", "delivered_at", "declared_lines")
