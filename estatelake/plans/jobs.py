@@ -371,7 +371,7 @@ def normalize_identifiers(spark: SparkSession, landed_dir: str) -> DataFrame:
 def infer_column_types(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Narrowest type of each cleaned column over the cells of monthly files."""
     files, lines = _deliveries(spark, landed_dir)
-    monthly = lines.join(files.where(F.col("kind") == deliveries.MONTHLY).select("file_id"), "file_id", "left_semi")
+    monthly = deliveries.lines_of(files.where(F.col("kind") == deliveries.MONTHLY), lines)
     return deliveries.infer_column_types(deliveries.csv_cells(monthly))
 
 
