@@ -205,8 +205,9 @@ class ReportRun:
 def market_report(spark: SparkSession, lake: Lake, detail: DataFrame | None = None) -> ReportRun:
     """Run the five reports over ``detail_monthly`` and store them as one long table.
 
-    Each report is computed and stored on its own, so one that fails is left
-    out (and named in ``failures``) while the others still appear.
+    Each report is computed on its own, so one that fails is left out (and
+    named in ``failures``) while the others still appear; the combined long
+    table is stored once.
     """
     if detail is None:
         try:
@@ -214,20 +215,16 @@ def market_report(spark: SparkSession, lake: Lake, detail: DataFrame | None = No
         except Exception as exc:
             return ReportRun(StageOutcome("market_report", "skipped", reason=f"detail_monthly unavailable: {exc}"))
     failures: dict[str, str] = {}
-    done = []
+    rows = []
     for name, build in report_builders(detail).items():
         try:
-            build().write.mode("overwrite").parquet(lake.report(name))
-            done.append(name)
+            # Each report is at most a dozen rows (top-k, 12 months, single
+            # values), so it is evaluated on its own and its rows kept.
+            rows.extend(tuple(r) for r in build().collect())
         except Exception as exc:  # reported by name; the other reports still run
             log.warning("report %s failed: %s", name, exc)
             failures[name] = f"{type(exc).__name__}: {exc}"
-    combined = None
-    for name in done:
-        part = spark.read.parquet(lake.report(name))
-        combined = part if combined is None else combined.unionByName(part)
-    if combined is None:
-        combined = spark.createDataFrame([], REPORT_SCHEMA)
+    combined = spark.createDataFrame(rows, REPORT_SCHEMA)
     outcome = _write_observed(combined, lake.report("market_report"), "market_report")
     if failures:
         outcome.reason = "failed reports: " + ", ".join(sorted(failures))
