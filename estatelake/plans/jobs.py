@@ -58,22 +58,22 @@ def stage_commune_monthly(spark: SparkSession, landed_dir: str) -> DataFrame:
     return spark.read.parquet(lake.stg_commune_monthly)
 
 
-def _curated(spark: SparkSession, landed_dir: str) -> Lake:
+def _curated(spark: SparkSession, landed_dir: str, outputs: tuple[str, ...] = P.CURATED_OUTPUTS) -> Lake:
     lake = Lake.fresh(spark, "curate")
     _require(P.stage_monthly(spark, landed_dir, lake))
-    for o in P.curate(spark, lake):
+    for o in P.curate(spark, lake, outputs):
         _require(o)
     return lake
 
 
 def curate_trends(spark: SparkSession, landed_dir: str) -> DataFrame:
     """National monthly trends, written as a curated dataset and read back."""
-    return spark.read.parquet(_curated(spark, landed_dir).cur_trends)
+    return spark.read.parquet(_curated(spark, landed_dir, ("bi_trends",)).cur_trends)
 
 
 def curate_departments(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Per-department totals ranked by volume, written as a curated dataset and read back."""
-    return spark.read.parquet(_curated(spark, landed_dir).cur_departments)
+    return spark.read.parquet(_curated(spark, landed_dir, ("bi_departments",)).cur_departments)
 
 
 def load_warehouse(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ TREND_TYPES = {
 
 def export_curated_csv(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Export the curated trends as CSV with a byte-order mark and return the export read back."""
-    lake = _curated(spark, landed_dir)
+    lake = _curated(spark, landed_dir, ("bi_trends",))
     path = lake.zone("exports", "bi_trends_csv")
     csv_files.csv_sink(spark.read.parquet(lake.cur_trends), path, bom=True, single_file=True,
                        order_by=("date_mutation",))

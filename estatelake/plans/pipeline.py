@@ -64,8 +64,11 @@ def stage_aggregated(spark: SparkSession, landed_dir: str, lake: Lake) -> StageO
     return _write_observed(staging.stage_aggregated_rows(src), lake.stg_aggregated, "stg_aggregated")
 
 
-def curate(spark: SparkSession, lake: Lake) -> list[StageOutcome]:
-    """Write the curated trends and department tables from the staged monthly rows.
+CURATED_OUTPUTS = ("bi_trends", "bi_departments")
+
+
+def curate(spark: SparkSession, lake: Lake, outputs: tuple[str, ...] = CURATED_OUTPUTS) -> list[StageOutcome]:
+    """Write the curated trends and department tables (or those in ``outputs``) from the staged rows.
 
     An output whose key column is absent is skipped; both are skipped when the
     staged input is missing. Rows are stored in report order.
@@ -73,18 +76,20 @@ def curate(spark: SparkSession, lake: Lake) -> list[StageOutcome]:
     staged = L.try_read_parquet(spark, lake.stg_monthly)
     if staged is None:
         reason = "staged monthly rows are missing"
-        return [StageOutcome("bi_trends", "skipped", reason=reason), StageOutcome("bi_departments", "skipped", reason=reason)]
+        return [StageOutcome(o, "skipped", reason=reason) for o in outputs]
     outcomes = []
-    if curation.MONTH in staged.columns:
-        outcomes.append(_guard("bi_trends", lambda: _write_observed(
-            curation.monthly_trends(staged), lake.cur_trends, "bi_trends")))
-    else:
-        outcomes.append(StageOutcome("bi_trends", "skipped", reason=f"no {curation.MONTH} column"))
-    if staging.CODE in staged.columns:
-        outcomes.append(_guard("bi_departments", lambda: _write_observed(
-            curation.department_totals(staged), lake.cur_departments, "bi_departments")))
-    else:
-        outcomes.append(StageOutcome("bi_departments", "skipped", reason=f"no {staging.CODE} column"))
+    if "bi_trends" in outputs:
+        if curation.MONTH in staged.columns:
+            outcomes.append(_guard("bi_trends", lambda: _write_observed(
+                curation.monthly_trends(staged), lake.cur_trends, "bi_trends")))
+        else:
+            outcomes.append(StageOutcome("bi_trends", "skipped", reason=f"no {curation.MONTH} column"))
+    if "bi_departments" in outputs:
+        if staging.CODE in staged.columns:
+            outcomes.append(_guard("bi_departments", lambda: _write_observed(
+                curation.department_totals(staged), lake.cur_departments, "bi_departments")))
+        else:
+            outcomes.append(StageOutcome("bi_departments", "skipped", reason=f"no {staging.CODE} column"))
     return outcomes
 
 
