@@ -36,8 +36,9 @@ class CurrentTable:
             return None
         return commits.agg(F.max("version")).first()[0]
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        v = self.latest_version(spark)
+    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame | None:
+        """The newest committed snapshot, or the given committed ``version``."""
+        v = self.latest_version(spark) if version is None else version
         return None if v is None else spark.read.parquet(self._version_path(v))
 
     def merge(self, spark: SparkSession, batch: DataFrame, version: int | None = None) -> int:

@@ -315,8 +315,8 @@ def area_ancestry(spark: SparkSession, landed_dir: str) -> DataFrame:
 def upsert_monthly_revisions(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Merge all deliveries into a stored current table and return it."""
     table = current_table.CurrentTable(Lake.fresh(spark, "current").zone("current", "area_month_current"))
-    table.merge(spark, _monthly(spark, landed_dir))
-    return table.read(spark)
+    version = table.merge(spark, _monthly(spark, landed_dir))
+    return table.read(spark, version)
 
 
 def current_trends(spark: SparkSession, landed_dir: str) -> DataFrame:
