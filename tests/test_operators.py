@@ -277,3 +277,21 @@ def test_code_padding_is_idempotent_and_never_shortens(spark):
                 assert len(p) == max(2, len(c)) and p.endswith(c)
 
     check()
+
+
+def test_ragged_csv_rows_are_rejected(spark, tmp_path):
+    from estatelake.sources.csv_files import land_csv
+
+    # Made-up extract for the test: the second data row has one field too few.
+    text = "code_geo,echelle_geo,annee_mois,nb_ventes_maison\n1,departement,2024-01,3\n2,departement,2024-01\n"
+    with pytest.raises(Exception, match="(?i)malformed|FAILFAST"):
+        land_csv(spark, _csv(tmp_path, "ragged.csv", text), str(tmp_path / "landed"), "area_month_stats")
+
+
+def test_fractional_counts_are_rejected(spark, tmp_path):
+    # Made-up extract for the test: a count written with a real fraction.
+    text = "code_geo,echelle_geo,annee_mois,nb_ventes_maison\n1,departement,2024-01,3.5\n"
+    with pytest.raises(Exception, match="not a whole number"):
+        csv_scan(spark, _csv(tmp_path, "fraction.csv", text)).collect()
+    ok = "code_geo,echelle_geo,annee_mois,nb_ventes_maison\n1,departement,2024-01,3.0\n"
+    assert csv_scan(spark, _csv(tmp_path, "whole.csv", ok)).first().nb_ventes_maison == 3
