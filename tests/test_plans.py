@@ -10,10 +10,19 @@ from estatelake.operators import deliveries, hierarchy, revisions
 from estatelake.plans import jobs
 from estatelake.sources import landed as L
 
+# Jobs that write return their stored output read back; their plans are plain scans.
+WRITING_JOBS = {
+    "stage_monthly", "stage_aggregated", "stage_commune_monthly", "curate_trends", "curate_departments",
+    "load_warehouse", "market_report", "refresh_all", "reattach_warehouse", "export_curated_csv",
+    "ingest_csv_deliveries", "ingest_csv_aggregated", "quarantine_bad_lines", "validate_deliveries",
+    "resume_deliveries", "stream_stage_monthly", "stream_monthly_trends", "stream_upsert_revisions",
+    "stream_csv_deliveries", "upsert_monthly_revisions", "sql_query",
+}
 JOB_NAMES = sorted(
     name for name in dir(jobs)
     if not name.startswith("_") and callable(getattr(jobs, name))
     and getattr(getattr(jobs, name), "__module__", "") == jobs.__name__
+    and name not in WRITING_JOBS
 )
 
 
