@@ -20,6 +20,8 @@ from estatelake.llm.scratch import stored
 from estatelake.llm.wordhash import GOLDEN, mix, text_blocks, words_of
 
 FRAGMENTS = 8
+#: Sets that may share an n-gram and still all be compared with each other at once.
+FEW = 16
 #: N-grams seen at once when frequent ones are counted, and how many of the most frequent are ranked.
 COUNTED_TOGETHER = 4_000_000
 RANKED = 200_000
@@ -74,12 +76,14 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     sets = stored(texts.mapInArrow(_digests(words), f"id {kind}, n_shingles bigint, node bigint"))
     nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"))
     postings = _rare_postings(texts, words, percent)
-    wanted = nodes.join(postings.select("node").distinct(), "node", "left_semi").select("id").distinct()
+    near, crowded = _first_pairs(postings, percent)
+    compared = near.select(F.col("a").alias("node")).union(near.select("b")).union(crowded.select("node")).distinct()
+    wanted = nodes.join(compared, "node", "left_semi").select("id").distinct()
     fragments = stored(
         texts.join(wanted, texts.id.eqNullSafe(wanted.id), "left_semi")
         .mapInArrow(_fragments(words), "node bigint, part int, grams array<bigint>")
     )
-    groups = _groups(postings, fragments, percent)
+    groups = _groups(near, crowded, fragments, percent)
     named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("id").alias("component_id"))
     found = named.join(least, "component").select("node", "component_id")
@@ -100,31 +104,41 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_c
     return docs.join(gone, docs[id_column] == gone["gone"], "left_anti")
 
 
-def _groups(postings: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+def _first_pairs(postings: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of sets to compare first, and the postings of n-grams that more than ``FEW`` sets share.
+
+    Where few sets share an n-gram, all of them that could be similar make
+    pairs. In a larger crowd each is only paired with the most typical one,
+    whose first shared n-gram comes earliest, which joins nearly all copies.
+    """
+    typical = F.min(F.struct((F.col("at") / F.col("size")).alias("depth"), "node", "size", "at")).alias("hub")
+    shared = stored(postings.join(postings.groupBy("gram").agg(F.count("*").alias("n"), typical), "gram"))
+    few, crowded = shared.where(F.col("n") <= FEW), shared.where(F.col("n") > FEW)
+    one = few.select("gram", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("at").alias("a_at"))
+    other = few.select("gram", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("at").alias("b_at"))
+    pairs = one.join(other, "gram").where((F.col("a") < F.col("b")) & _possible(percent))
+    star = crowded.select(F.col("hub.node").alias("a"), F.col("hub.size").alias("a_size"), F.col("hub.at").alias("a_at"),
+                          F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("at").alias("b_at"))
+    star = star.where((F.col("a") != F.col("b")) & _possible(percent))
+    columns = ["a", "a_size", "b", "b_size"]
+    return stored(pairs.select(columns).union(star.select(columns)).distinct()), crowded.select("gram", "node", "size", "at")
+
+
+def _groups(near: DataFrame, crowded: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """Components of all sets that are similar enough, as ``node`` and ``component``.
 
-    First every set is compared with the most typical one among those that
-    share an n-gram with it, which joins nearly all copies. What remains is
-    compared with every set of another group that it could be similar to.
+    After the first pairs, sets of a crowd that aren't in the group of its most
+    typical one yet are compared with every set of another group that they could
+    be similar to.
     """
-    typical = postings.groupBy("gram").agg(F.min(F.struct((F.col("at") / F.col("size")).alias("depth"), "node", "size", "at")).alias("hub"))
-    hubs = typical.select("gram", F.col("hub.node").alias("a"), F.col("hub.size").alias("a_size"), F.col("hub.at").alias("a_at"))
-    others = postings.select("gram", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("at").alias("b_at"))
-    near = hubs.join(others, "gram").where((F.col("a") != F.col("b")) & _possible(percent)).select("a", "a_size", "b", "b_size").distinct()
     links = stored(_similar(near, fragments, percent))
-    first = components(links)
-
-    placed = postings.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = crowded.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = stored(placed)
-    mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
-    open_rows = placed.join(mixed, "gram")
-    main = open_rows.groupBy("gram").agg(F.min(F.struct((F.col("at") / F.col("size")).alias("depth"), "node", "component")).alias("hub"))
-    left = open_rows.join(main, "gram").where("component <> hub.component")
-    left = left.select("gram", *(F.col(c).alias(f"b{s}") for c, s in _SIDE))
-    right = open_rows.select("gram", *(F.col(c).alias(f"a{s}") for c, s in _SIDE))
+    main = placed.groupBy("gram").agg(F.min(F.struct((F.col("at") / F.col("size")).alias("depth"), "node", "component")).alias("hub"))
+    left = placed.join(main, "gram").where("component <> hub.component").select("gram", *(F.col(c).alias(f"b{s}") for c, s in _SIDE))
+    right = placed.select("gram", *(F.col(c).alias(f"a{s}") for c, s in _SIDE))
     rest = left.join(right, "gram").where((F.col("a_component") != F.col("b_component")) & _possible(percent))
-    rest = rest.select("a", "a_size", "b", "b_size").distinct()
-    more = stored(_similar(rest, fragments, percent))
+    more = stored(_similar(stored(rest.select("a", "a_size", "b", "b_size").distinct()), fragments, percent))
     return components(links.union(more))
 
 
@@ -157,8 +171,9 @@ def _rare_postings(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """
     counted = texts.select("text").mapInArrow(_frequent(words), "gram bigint, n bigint")
     top = counted.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(RANKED).toPandas()
-    top = top.sort_values("gram")
-    ranks = texts.sparkSession.sparkContext.broadcast((top["gram"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)))
+    frequent = top["gram"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(frequent)
+    ranks = texts.sparkSession.sparkContext.broadcast((frequent[order], top["n"].to_numpy(np.int64)[order]))
     rows = texts.select("text").mapInArrow(_prefixes(words, percent, ranks), "gram bigint, node bigint, size int, at int")
     shared = rows.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("gram")
     return stored(rows.join(shared, "gram").distinct())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from estatelake.llm.wordhash import GOLDEN, Words, mix, text_blocks, words_of
 
-ANCHOR_WORDS = 6
+ANCHOR_WORDS = 5
 TOP = np.uint64(2**64 - 1)
 
 
@@ -87,12 +87,12 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def _spans(texts: DataFrame, length: int) -> DataFrame:
     kind = texts.schema["id"].dataType.simpleString()
-    known = texts.where("id is not null and text is not null")
-    anchors = known.mapInArrow(_anchors(length), f"key bigint, id {kind}, at int, settled boolean")
+    anchors = texts.mapInArrow(_anchors(length), f"key bigint, id {kind}, at int, settled boolean")
     same = Window.partitionBy("key")
     shared = anchors.select("id", "at", "settled", F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"))
     places = shared.where("settled or low < high").groupBy("id").agg(F.collect_set("at").alias("places"))
-    edges = known.join(places, "id").mapInArrow(
+    # The same join as in without_repeats, so that Spark moves the texts once for both.
+    edges = texts.join(places, "id", "left").mapInArrow(
         _edges(length), f"key bigint, id {kind}, start int, n_words int, source_id {kind}, source_start int")
     first = Window.partitionBy("key").orderBy("id", "start")
     return edges.select(
@@ -121,7 +121,7 @@ def _anchors(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch, "text"):
+            for block in text_blocks(batch.filter(batch["id"].is_valid()), "text"):
                 words = words_of(block["text"])
                 short, least, inside = edge_anchors(words, length)
                 if not inside.any():
@@ -152,7 +152,7 @@ def _edges(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch, "text"):
+            for block in text_blocks(batch.filter(batch["places"].is_valid()), "text"):
                 block = block.take(pc.sort_indices(block["id"]))
                 words = words_of(block["text"])
                 short, least, inside = edge_anchors(words, length)
