@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelake.llm.components import components
@@ -81,7 +81,7 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     wanted = nodes.join(compared, "node", "left_semi").select("id").distinct()
     fragments = stored(
         texts.join(wanted, texts.id.eqNullSafe(wanted.id), "left_semi")
-        .mapInArrow(_fragments(words), "node bigint, part int, grams array<bigint>")
+        .mapInArrow(_fragments(words), "node bigint, part int, grams array<int>")
     )
     groups = _groups(near, crowded, fragments, percent)
     named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -174,9 +174,13 @@ def _rare_postings(texts: DataFrame, words: int, percent: int) -> DataFrame:
     frequent = top["gram"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(frequent)
     ranks = texts.sparkSession.sparkContext.broadcast((frequent[order], top["n"].to_numpy(np.int64)[order]))
-    rows = texts.select("text").mapInArrow(_prefixes(words, percent, ranks), "gram bigint, node bigint, size int, at int")
-    shared = rows.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("gram")
-    return stored(rows.join(shared, "gram").distinct())
+    rows = texts.select("text").mapInArrow(_prefixes(words, percent, ranks), "key bigint, settled_gram bigint, node bigint, size int, at int")
+    same = Window.partitionBy("key")
+    # Where a block of texts has a gram several times, one of its rows is enough to tell the others
+    # and the rest lie under keys of their own, so no key has more rows than there are blocks.
+    shared = rows.select("*", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"))
+    shared = shared.where("settled_gram is not null or low < high")
+    return stored(shared.select(F.coalesce("settled_gram", "key").alias("gram"), "node", "size", "at").distinct())
 
 
 def _digests(words: int):
@@ -236,17 +240,24 @@ def _prefixes(words: int, percent: int, ranks):
                     sizes.append(len(found))
                     places.append(first)
                 if grams:
+                    found, node = np.concatenate(grams), np.repeat(np.array(names, np.int64), places)
+                    _, first, group, times = np.unique(found, return_index=True, return_inverse=True, return_counts=True)
+                    settled = times[group] > 1
+                    spread = settled & (first[group] != np.arange(len(found)))
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(np.concatenate(grams).view(np.int64)),
-                        pa.array(np.repeat(np.array(names, np.int64), places)),
+                        pa.array(np.where(spread, mix(found ^ node.view(np.uint64)), found).view(np.int64)),
+                        pa.array(np.where(settled, found, 0).view(np.int64), mask=~settled),
+                        pa.array(node),
                         pa.array(np.repeat(np.array(sizes, np.int32), places)),
                         pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in places])),
-                    ], ["gram", "node", "size", "at"])
+                    ], ["key", "settled_gram", "node", "size", "at"])
 
     return run
 
 
 def _fragments(words: int):
+    """Sets cut into ranges of hashes. Within its range, an n-gram keeps 32 bits: two of the same
+    pair of sets fall together about once in a million pairs, and then count as one."""
     cuts = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // FRAGMENTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,9 +270,9 @@ def _fragments(words: int):
                         if len(piece):
                             names.append(name)
                             parts.append(part)
-                            grams.append(piece.view(np.int64))
+                            grams.append(piece.astype(np.uint32).view(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names, pa.int64()), pa.array(parts, pa.int32()), pa.array(grams, pa.list_(pa.int64()))],
+                    [pa.array(names, pa.int64()), pa.array(parts, pa.int32()), pa.array(grams, pa.list_(pa.int32()))],
                     ["node", "part", "grams"])
 
     return run

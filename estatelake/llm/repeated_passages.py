@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from estatelake.llm.wordhash import GOLDEN, Words, mix, text_blocks, words_of
 
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 6
 TOP = np.uint64(2**64 - 1)
 
 
@@ -139,6 +139,9 @@ def _anchors(length: int):
                 settled = rows[head] != rows[last]
                 spread = settled & (np.arange(len(at)) != head)
                 keys = np.where(spread, _apart(at, rows, keys), keys)
+                # In the order of the texts, neighbouring rows are alike and take less room when they are moved.
+                order = np.argsort(at)
+                at, rows, keys, settled = at[order], rows[order], keys[order], settled[order]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys.view(np.int64)), ids.take(pa.array(rows)), pa.array((at - words.first[rows]).astype(np.int32)), pa.array(settled)],
                     ["key", "id", "at", "settled"])
@@ -177,6 +180,8 @@ def _edges(length: int):
 
 
 def _edge_rows(ids: pa.Array, words: Words, at: np.ndarray, rows: np.ndarray, keys: np.ndarray, length: int) -> pa.RecordBatch:
+    order = np.argsort(at)
+    at, rows, keys = at[order], rows[order], keys[order]
     none = pa.nulls(len(at), ids.type), pa.nulls(len(at), pa.int32())
     return pa.RecordBatch.from_arrays(
         [pa.array(keys.view(np.int64)), ids.take(pa.array(rows)), pa.array((at - words.first[rows]).astype(np.int32)),
