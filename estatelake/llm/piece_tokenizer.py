@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from estatelake.llm.scratch import unused_name
-from estatelake.llm.units import UnitEncoder, space_cuts
+from estatelake.llm.units import UnitEncoder, vocabulary_cuts
 from estatelake.llm.wordhash import text_blocks
 
 MARKER = "▁"
@@ -25,9 +25,9 @@ class PieceModel:
     """What encoding and decoding need of a model file.
 
     ``tokenizer`` is the rebuilt tokenizer as JSON, for texts that got the
-    leading space of ``prefix`` already. ``apart`` says whether no piece goes on
-    across a space, so that words can be encoded one by one. ``pieces`` are the
-    bytes that each id stands for.
+    leading space of ``prefix`` already. ``apart`` says whether nothing but the
+    pieces decides on the ids, so that parts which no piece joins can be encoded
+    one by one. ``pieces`` are the bytes that each id stands for.
     """
 
     source: bytes
@@ -63,8 +63,7 @@ def piece_model(path: str) -> PieceModel:
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
     own = [AddedToken(p.piece, normalized=False) for p in pieces if p.type == USER_DEFINED]
     tokenizer.add_tokens(own)
-    crossing = any(MARKER in p.piece.lstrip(MARKER) for p in pieces)
-    return PieceModel(source, tokenizer.to_str(), rules.add_dummy_prefix and not steps, not (steps or own or crossing), [_bytes(p) for p in pieces])
+    return PieceModel(source, tokenizer.to_str(), rules.add_dummy_prefix and not steps, not (steps or own), [_bytes(p) for p in pieces])
 
 
 def _merges(pieces) -> list[tuple[str, str]]:
@@ -114,7 +113,7 @@ def _encoded(shared, checked: int):
         model = PieceModel(**shared.value)
         tokenizer = Tokenizer.from_str(model.tokenizer)
         original = SentencePieceProcessor(model_proto=model.source)
-        encode = UnitEncoder(lambda units: [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)], space_cuts if model.apart else None)
+        encode = UnitEncoder(lambda units: [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)], vocabulary_cuts(model.pieces) if model.apart else None)
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 texts = block["text"].fill_null("").to_pylist()

@@ -50,10 +50,17 @@ def byte_level_cuts(raw: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def space_cuts(raw: np.ndarray) -> np.ndarray:
-    """Places before the spaces (U+0020) that follow another character."""
-    cuts = np.zeros(len(raw), bool)
-    cuts[1:] = (raw[1:] == 32) & (raw[:-1] != 32)
+def vocabulary_cuts(pieces: list[bytes]) -> Callable[[np.ndarray], np.ndarray]:
+    """Places between two bytes that stand side by side in no piece, so that no token goes across."""
+    apart = np.ones((256, 256), bool)
+    for piece in pieces:
+        apart[list(piece[:-1]), list(piece[1:])] = False
+    apart[:, 0x80:0xC0] = False  # within a character
+    flat = apart.reshape(-1)
+
+    def cuts(raw: np.ndarray) -> np.ndarray:
+        return np.concatenate(([False], flat[(raw[:-1].astype(np.uint16) << np.uint16(8)) | raw[1:]]))
+
     return cuts
 
 
