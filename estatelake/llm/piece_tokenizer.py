@@ -113,11 +113,13 @@ def _encoded(shared, checked: int):
         model = PieceModel(**shared.value)
         tokenizer = Tokenizer.from_str(model.tokenizer)
         original = SentencePieceProcessor(model_proto=model.source)
-        encode = UnitEncoder(lambda units: [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)], vocabulary_cuts(model.pieces) if model.apart else None)
+        encode = UnitEncoder(lambda units: [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)], vocabulary_cuts(model.pieces) if model.apart else None, most_units=500_000)
         for batch in batches:
-            for block in text_blocks(batch, "text"):
+            for block in text_blocks(batch, "text", 1_000_000):
                 texts = block["text"].fill_null("").to_pylist()
-                ids, counts = encode(pa.array([f" {t}" if t and model.prefix else t for t in texts], pa.large_string()))
+                # The marker written in a text stands for a space, as in the original library.
+                spaced = [(f" {t}" if t and model.prefix else t).replace(MARKER, " ") for t in texts]
+                ids, counts = encode(pa.array(spaced, pa.large_string()))
                 ids = np.split(ids, np.cumsum(counts)[:-1])
                 verified = [None] * len(texts)
                 for i in sorted(range(len(texts)), key=lambda i: len(texts[i]))[:checked]:
@@ -138,8 +140,8 @@ def _decoded(shared, column: str, name: str):
         sizes = np.array([len(p) for p in model.pieces])
         starts = np.cumsum(sizes) - sizes
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                block = batch.slice(first, 500)
+            for first in range(0, batch.num_rows, 200):
+                block = batch.slice(first, 200)
                 ids, counts = block[column].flatten().to_numpy(), block[column].value_lengths().fill_null(0).to_numpy()
                 ends = np.concatenate(([0], np.cumsum(sizes[ids])))
                 raw = data[np.repeat(starts[ids] - ends[:-1], sizes[ids]) + np.arange(ends[-1])].tobytes()
