@@ -12,19 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps every
-# estimate well inside a 5% bound.
-DISTINCT_RSD = 0.01
+# Buckets of the distinct-count sketch, as a power of two. 2^14 keeps the
+# standard error under 1%, and small groups, where one collision would count
+# for much, are counted exactly.
+DISTINCT_LOG_BUCKETS = 14
 # Quantile summary accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_areas_by_month(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_areas_by_month(df: DataFrame, log_buckets: int = DISTINCT_LOG_BUCKETS) -> DataFrame:
     """Estimated distinct ``code_geo`` per level and month."""
     return (
         df.where(F.col("annee_mois").isNotNull())
         .groupBy("echelle_geo", "annee_mois")
-        .agg(F.approx_count_distinct("code_geo", rsd).cast("bigint").alias("n_areas_approx"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("code_geo", log_buckets)).cast("bigint").alias("n_areas_approx"))
     )
 
 

@@ -41,30 +41,18 @@ class CurrentTable:
         v = self.latest_version(spark) if version is None else version
         return None if v is None else spark.read.parquet(self._version_path(v))
 
-    def merge(self, spark: SparkSession, batch: DataFrame, version: int | None = None) -> int:
-        """Merge ``batch`` and commit the result as ``version`` (default: next number); returns the version.
+    def merge(self, spark: SparkSession, batch: DataFrame) -> int:
+        """Merge ``batch`` into the newest snapshot and commit the next version; returns it.
 
-        An empty batch leaves the table as it is (once a first version exists).
-
-        Committing an already committed version again is allowed (a replayed
-        streaming batch): the merge reads the snapshot before it.
+        Any number of batch jobs and streams may take turns on one table. A
+        replayed batch only repeats rows that the table has, which leaves it
+        unchanged. An empty batch writes nothing once a first version exists.
         """
         latest = self.latest_version(spark)
         if latest is not None and batch.isEmpty():
-            return latest  # nothing to merge: no snapshot is rewritten
-        if version is None:
-            version = 0 if latest is None else latest + 1
-        base = None
-        if latest is not None:
-            below = latest if latest < version else self._previous(spark, version)
-            base = None if below is None else spark.read.parquet(self._version_path(below))
-        merged = merge_revisions(base, batch)
+            return latest
+        version = 0 if latest is None else latest + 1
+        merged = merge_revisions(self.read(spark, latest), batch)
         merged.write.mode("overwrite").parquet(self._version_path(version))
         spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(self._commits)
         return version
-
-    def _previous(self, spark: SparkSession, version: int) -> int | None:
-        commits = try_read_parquet(spark, self._commits)
-        if commits is None:
-            return None
-        return commits.where(F.col("version") < version).agg(F.max("version")).first()[0]

@@ -79,7 +79,7 @@ def curate_departments(spark: SparkSession, landed_dir: str) -> DataFrame:
 def load_warehouse(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Load the three warehouse tables and return their audit (name, rows, columns)."""
     lake = _curated(spark, landed_dir)
-    return P.warehouse_audit_frame(spark, P.load_warehouse(spark, lake))
+    return P.warehouse_audit_frame(spark, P.raise_failures(P.load_warehouse(spark, lake)))
 
 
 def market_report(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -92,10 +92,14 @@ def market_report(spark: SparkSession, landed_dir: str) -> DataFrame:
     return P.read_market_report(spark, lake)
 
 
-def refresh_all(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Run every stage in order (resumable) and return each output's status and row count."""
-    lake = Lake.fresh(spark, "refresh")
-    return P.outcomes_frame(spark, P.refresh_all(spark, landed_dir, lake))
+def refresh_all(spark: SparkSession, landed_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Run every stage in order and return each output's status and row count.
+
+    Given the ``lake`` of a run that stopped or failed, it goes on where that
+    run ended. If an output fails, the others are tried, and then it raises.
+    """
+    lake = lake or Lake.fresh(spark, "refresh")
+    return P.outcomes_frame(spark, P.raise_failures(P.refresh_all(spark, landed_dir, lake)))
 
 
 def reattach_warehouse(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -414,22 +418,26 @@ def _empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([], df.schema)
 
 
-def resume_deliveries(spark: SparkSession, landed_dir: str, batch_files: int = INGEST_BATCH_FILES) -> DataFrame:
+def resume_deliveries(spark: SparkSession, landed_dir: str, batch_files: int = INGEST_BATCH_FILES,
+                      lake: Lake | None = None) -> DataFrame:
     """Ingest monthly deliveries in arrival order, a few files per batch, and return the staged rows.
 
-    Progress is committed per batch, so the same call after a stop resumes
-    with the first uncommitted batch.
+    Progress is committed per batch, so a call with the ``lake`` of a run that
+    stopped resumes with the first uncommitted batch.
     """
     files, lines = _deliveries(spark, landed_dir)
-    ingest = DeliveryIngest(Lake.fresh(spark, "resume-ingest").root)
+    ingest = DeliveryIngest((lake or Lake.fresh(spark, "resume-ingest")).root)
     ingest.run(spark, files, lines, max_files=batch_files)
     staged = ingest.staged(spark)
     return staged if staged is not None else _empty_like(spark, deliveries.ingest(files, lines))
 
 
 def _landing(spark: SparkSession, landed_dir: str, table: str, schema) -> DataFrame:
-    """A stream over the landed files of one table in the landing folder."""
-    return streams.read_stream(spark, landed_dir, schema, file_glob=f"{table}.parquet")
+    """A stream over one landed table, stored as a single file or as a folder of part files.
+
+    A path given as a pattern may match either; a plain path must be a folder.
+    """
+    return streams.read_stream(spark, L.landed_path(landed_dir, table)[:-1] + "[t]", schema)
 
 
 def stream_stage_monthly(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -447,7 +455,8 @@ def stream_monthly_trends(spark: SparkSession, landed_dir: str) -> DataFrame:
     schema = _monthly(spark, landed_dir).schema
     rows = _landing(spark, landed_dir, L.AREA_MONTH_STATS, schema)
     streams.run_available(streams.monthly_trends_stream(rows, lake.cur_trends, lake.zone("_checkpoints", "trends")))
-    return spark.read.parquet(lake.cur_trends)
+    stored = L.try_read_parquet(spark, lake.cur_trends)
+    return stored if stored is not None else _empty_like(spark, curation.monthly_trends(_staged(spark, landed_dir)))
 
 
 def stream_upsert_revisions(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -457,7 +466,8 @@ def stream_upsert_revisions(spark: SparkSession, landed_dir: str) -> DataFrame:
     rows = _landing(spark, landed_dir, L.AREA_MONTH_STATS, schema)
     table = current_table.CurrentTable(lake.zone("current", "area_month_current"))
     streams.run_available(streams.upsert_revisions_stream(rows, table, lake.zone("_checkpoints", "current")))
-    return table.read(spark)
+    stored = table.read(spark)
+    return stored if stored is not None else _empty_like(spark, _monthly(spark, landed_dir))
 
 
 def stream_csv_deliveries(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ the independent outputs are still attempted.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -81,18 +81,23 @@ def curate(spark: SparkSession, lake: Lake, outputs: tuple[str, ...] = CURATED_O
     if "bi_trends" in outputs:
         if curation.MONTH in staged.columns:
             outcomes.append(_guard("bi_trends", lambda: _write_observed(
-                curation.monthly_trends(staged), lake.cur_trends, "bi_trends")))
+                _in_order(curation.monthly_trends(staged), F.asc(curation.MONTH)), lake.cur_trends, "bi_trends")))
         else:
             outcomes.append(StageOutcome("bi_trends", "skipped", reason=f"no {curation.MONTH} column"))
     if "bi_departments" in outputs:
         if staging.CODE in staged.columns:
             outcomes.append(_guard("bi_departments", lambda: _write_observed(
-                curation.department_totals(staged), lake.cur_departments, "bi_departments")))
+                _in_order(curation.department_totals(staged), F.desc("nb_mutations"), F.asc(staging.CODE)), lake.cur_departments, "bi_departments")))
         else:
             outcomes.append(StageOutcome("bi_departments", "skipped", reason=f"no {staging.CODE} column"))
     return outcomes
 
 
+def _in_order(df: DataFrame, *order) -> DataFrame:
+    """One sorted partition, for tables with a row per month or department."""
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def _guard(output: str, fn) -> StageOutcome:
     try:
         return fn()
@@ -232,6 +237,7 @@ def market_report(spark: SparkSession, lake: Lake, detail: DataFrame | None = No
     combined = spark.createDataFrame(rows, REPORT_SCHEMA)
     outcome = _write_observed(combined, lake.report("market_report"), "market_report")
     if failures:
+        outcome.status = "failed"
         outcome.reason = "failed reports: " + ", ".join(sorted(failures))
     return ReportRun(outcome, failures)
 
@@ -255,8 +261,8 @@ def _read_marker(spark: SparkSession, lake: Lake, output: str) -> StageOutcome |
 
 
 def _write_marker(spark: SparkSession, lake: Lake, outcome: StageOutcome) -> None:
-    if outcome.status not in ("done", "skipped"):
-        return  # a failed output is retried on the next run
+    if outcome.status != "done":
+        return  # a failed or skipped output is tried again on the next run
     spark.createDataFrame([(outcome.output, outcome.status, outcome.row_count)], _MARKER_SCHEMA) \
         .coalesce(1).write.mode("overwrite").parquet(lake.state(outcome.output))
 
@@ -266,50 +272,50 @@ def refresh_all(spark: SparkSession, landed_dir: str, lake: Lake, resume: bool =
 
     A stage's marker is written only after its output is complete, so a stop
     at any point re-runs at most the interrupted stage, which overwrites its
-    own output; finished stages are not redone. Markers record 'done' or
-    'skipped' with the row count written. With ``resume=False`` existing
-    markers are ignored (and rewritten), for a refresh over new landed data.
+    own output; finished stages are not redone. A stage is built only on what
+    this refresh has finished, so old outputs never feed new ones; what depends
+    on a failed or missing output is skipped, and the rest still runs. With
+    ``resume=False`` existing markers are ignored (and rewritten), for a refresh
+    over new landed data.
     """
     results: dict[str, StageOutcome] = {}
 
-    def run(outputs: tuple[str, ...], fn):
-        cached = {o: _read_marker(spark, lake, o) if resume else None for o in outputs}
-        if all(cached[o] is not None for o in outputs):
-            results.update(cached)
-            return
-        got = fn()
-        got = got if isinstance(got, list) else [got]
-        for o in got:
-            if o.output in outputs:
-                results[o.output] = o
-                _write_marker(spark, lake, o)
-
-    run(("stg_monthly",), lambda: _guard("stg_monthly", lambda: stage_monthly(spark, landed_dir, lake)))
-    run(("stg_aggregated",), lambda: _guard("stg_aggregated", lambda: stage_aggregated(spark, landed_dir, lake)))
-    run(("bi_trends", "bi_departments"), lambda: curate(spark, lake))
-
-    def load():
-        outs = load_warehouse(spark, lake)
-        return [o for o in outs if o.output == "detail_monthly"]
-
-    run(("detail_monthly",), load)
-
-    def report():
-        if results["detail_monthly"].status != "done":
-            # Never fall back to a detail table some other lake registered.
-            return StageOutcome("market_report", "skipped", reason="detail_monthly was not loaded")
-        # The warehouse tables must be registered in this session for the reports.
-        for table in WAREHOUSE_TABLES:
-            if L.try_read_parquet(spark, lake.warehouse(table)) is not None:
-                W.reattach_table(spark, table, lake.warehouse(table))
+    def run(output: str, needs: str | None, fn) -> None:
+        cached = _read_marker(spark, lake, output) if resume else None
+        if cached is not None:
+            results[output] = cached
+        elif needs and results[needs].status != "done":
+            results[output] = StageOutcome(output, "skipped", reason=f"{needs} was not built")
+        else:
+            results[output] = _guard(output, fn)
+            _write_marker(spark, lake, results[output])
+
+    def report() -> StageOutcome:
+        # The detail table must be registered in this session for the reports.
+        W.reattach_table(spark, "detail_monthly", lake.warehouse("detail_monthly"))
         return market_report(spark, lake, spark.table("detail_monthly")).outcome
 
-    run(("market_report",), lambda: _guard("market_report", report))
-    return [results.get(o, StageOutcome(o, "skipped", reason="not run")) for o in REFRESH_OUTPUTS]
+    run("stg_monthly", None, lambda: stage_monthly(spark, landed_dir, lake))
+    run("stg_aggregated", None, lambda: stage_aggregated(spark, landed_dir, lake))
+    for table in CURATED_OUTPUTS:
+        run(table, "stg_monthly", lambda table=table: curate(spark, lake, (table,))[0])
+    for table, source in (("detail_monthly", "stg_monthly"), *((t, t) for t in CURATED_OUTPUTS)):
+        name = table if table == "detail_monthly" else f"{table}_table"
+        run(name, source, lambda table=table, name=name: replace(load_warehouse(spark, lake, (table,))[0], output=name))
+    run("market_report", "detail_monthly", report)
+    return [results[o] for o in (*REFRESH_OUTPUTS, *(f"{t}_table" for t in CURATED_OUTPUTS))]
+
+
+def raise_failures(outcomes: list[StageOutcome]) -> list[StageOutcome]:
+    """Return ``outcomes``, or raise if any failed, naming each with its reason."""
+    failed = [f"{o.output} ({o.reason})" for o in outcomes if o.status == "failed"]
+    if failed:
+        raise RuntimeError("failed outputs: " + "; ".join(failed))
+    return outcomes
 
 
 def outcomes_frame(spark: SparkSession, outcomes: list[StageOutcome]) -> DataFrame:
-    """Stage outcomes as a table: output, status, row_count."""
+    """Stage outcomes as a table: output, status, row_count; the warehouse copies of curated tables are left out."""
     rows = [(o.output, "done" if o.status == "done" else "skipped", o.row_count if o.status == "done" else None)
-            for o in outcomes]
+            for o in outcomes if o.output in REFRESH_OUTPUTS]
     return spark.createDataFrame(rows, _MARKER_SCHEMA)

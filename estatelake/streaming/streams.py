@@ -29,15 +29,12 @@ from estatelake.plans.current_table import CurrentTable
 from estatelake.plans.incremental import DeliveryIngest
 
 
-def read_stream(spark: SparkSession, folder: str, schema: StructType, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the rows of Parquet files arriving in ``folder`` (optionally matching ``file_glob``)."""
+def read_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the rows of Parquet files arriving at ``path``, which may be a pattern."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -82,14 +79,14 @@ def monthly_trends_stream(rows: DataFrame, out_path: str, checkpoint: str, avail
 
 def upsert_revisions_stream(rows: DataFrame, table: CurrentTable, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Merge arriving rows into the stored current table; batch ``n`` commits version ``n``.
+    """Merge arriving rows into the stored current table.
 
     The merge keeps, per key, the rows of the latest delivery, so an older row
     arriving after a newer one never overwrites it, and a replayed batch
-    recomputes the same version.
+    changes nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.sparkSession, batch, version=batch_id)
+        table.merge(batch.sparkSession, batch)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     if available_now:
