@@ -49,7 +49,7 @@ def ngram_buckets(texts: list[str | None], buckets: int, letters: np.ndarray) ->
     hashed = np.zeros(len(codes), np.uint32)
     # A text starts after the space that ends the one before it, so n-grams end within their text.
     for order, factor in enumerate(_FACTORS):
-        before = np.concatenate((np.full(order, 32, np.uint32), codes[:len(codes) - order] if order else codes))
+        before = np.concatenate((np.full(order, 32, np.uint32), codes))[:len(codes)]
         hashed = (hashed ^ before) * factor
         grams[:, order] = (hashed >> np.uint32(15)) ^ hashed
     return grams.reshape(-1) & np.uint32(buckets - 1), sizes * 3, np.add.reduceat(own, firsts) if len(firsts) else firsts

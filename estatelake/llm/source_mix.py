@@ -96,7 +96,7 @@ def _rank(drawn: Column, part: Column, factor: Column) -> Column:
     That last factor is the same for a whole source, so it keeps the order and
     spreads the ranks evenly whatever the source's share is.
     """
-    chance = part * factor
+    chance = F.least(part * factor, F.lit(1 - 1e-9))
     relative = (chance / (1 - chance)) / (part / (1 - part))
-    odds = F.when(part <= 0, drawn / (1 - drawn)).when(chance >= 1, F.lit(0.0)).otherwise(drawn / (1 - drawn) / relative)
+    odds = F.when(part <= 0, drawn / (1 - drawn)).otherwise(drawn / (1 - drawn) / relative)
     return odds / (1 + odds)
