@@ -303,7 +303,8 @@ def refresh_all(spark: SparkSession, landed_dir: str, lake: Lake, resume: bool =
         name = table if table == "detail_monthly" else f"{table}_table"
         run(name, source, lambda table=table, name=name: replace(load_warehouse(spark, lake, (table,))[0], output=name))
     run("market_report", "detail_monthly", report)
-    return [results[o] for o in (*REFRESH_OUTPUTS, *(f"{t}_table" for t in CURATED_OUTPUTS))]
+    copies = [results[f"{t}_table"] for t in CURATED_OUTPUTS]
+    return [*(results[o] for o in REFRESH_OUTPUTS), *(o for o in copies if o.status == "failed")]
 
 
 def raise_failures(outcomes: list[StageOutcome]) -> list[StageOutcome]:
