@@ -28,7 +28,8 @@ def components(edges: DataFrame) -> DataFrame:
         least = outer.groupBy("node").agg(F.min("near").alias("low"))
         inner = outer.join(least, "node").where("near <> low").select(F.col("near").alias("node"), F.col("low").alias("near"))
         links = stored(inner.union(least).distinct())
-    return links.select("node", F.col("near").alias("component"))
+    least = links.select("near").distinct()
+    return links.select("node", F.col("near").alias("component")).union(least.select("near", "near"))
 
 
 def _state(links: DataFrame) -> tuple:
