@@ -113,16 +113,16 @@ def trained_toxicity(docs: DataFrame, labels: DataFrame, buckets: int = 1 << 20,
     known = docs.join(F.broadcast(marks), F.col(id_column) == F.col("key")).select(F.col(text_column).alias("text"), "toxic").where("text is not null")
     known = known.withColumn("name", F.xxhash64("text"))
     counted = known.where(F.pmod("name", F.lit(4)) != 3).repartition(8, "name").mapInArrow(_counted(buckets), "bucket int, toxic int, n bigint")
-    found = counted.groupBy("bucket", "toxic").agg(F.sum("n").alias("n")).toPandas()
+    found = counted.groupBy("bucket", "toxic").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     counts = np.zeros((buckets, 2))
     np.add.at(counts, (found["bucket"].to_numpy(int), found["toxic"].to_numpy(int)), found["n"].to_numpy())
     clean, toxic = counts.sum(0) + 1
     model = ToxicityModel(counts.astype(np.float32), float(toxic / (clean + toxic)))
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     rest = known.where(F.pmod("name", F.lit(4)) == 3).dropDuplicates(["name"])
-    model = _with_chance(model, rest.mapInArrow(_best_sums(shared), "toxic int, words bigint, best double, mean_exp array<double>").toPandas())
+    model = _with_chance(model, rest.mapInArrow(_best_sums(shared), "toxic int, words bigint, best double, mean_exp array<double>").toArrow().to_pandas())
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-    return _with_line(model, rest.mapInArrow(_labelled_evidence(shared), "toxic int, evidence double").toPandas())
+    return _with_line(model, rest.mapInArrow(_labelled_evidence(shared), "toxic int, evidence double").toArrow().to_pandas())
 
 
 def scored_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
