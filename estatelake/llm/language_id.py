@@ -68,7 +68,7 @@ def trained_languages(docs: DataFrame, buckets: int = 1 << 16, most_texts: int =
     share = min(1.0, most_texts / max(1, total))
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else known
     counts = sample.repartition(8).mapInArrow(_counted(buckets), "lang string, bucket int, n bigint")
-    found = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    found = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     languages = sorted(found["lang"].unique())
     table = np.full((buckets, len(languages)), smoothing)
     np.add.at(table, (found["bucket"].to_numpy(int), np.searchsorted(languages, found["lang"])), found["n"].to_numpy())

@@ -170,7 +170,7 @@ def _rare_postings(texts: DataFrame, words: int, percent: int) -> DataFrame:
     others in the order of their hashes.
     """
     counted = texts.select("text").mapInArrow(_frequent(words), "gram bigint, n bigint")
-    top = counted.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(RANKED).toPandas()
+    top = counted.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(RANKED).toArrow().to_pandas()
     frequent = top["gram"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(frequent)
     ranks = texts.sparkSession.sparkContext.broadcast((frequent[order], top["n"].to_numpy(np.int64)[order]))
