@@ -87,8 +87,8 @@ def encoded_pieces(docs: DataFrame, model: PieceModel, checked: int = 4, id_colu
     Null counts as empty and has no ids. In each block of texts, the ``checked``
     shortest are also encoded by the SentencePiece library: ``verified`` says
     whether its ids are the same, and is null for the others. Where they differ,
-    its ids are returned. The tokenizers library uses as many threads as
-    ``RAYON_NUM_THREADS`` allows each task. Other columns are ignored.
+    its ids are returned. The tokenizers library uses ``RAYON_NUM_THREADS``
+    threads in each task, two by default. Other columns are ignored.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
@@ -109,6 +109,8 @@ def decoded_pieces(encoded: DataFrame, model: PieceModel, ids_column: str = "ids
 def _encoded(shared, checked: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
+        # Every thread keeps memory of its own, and tasks share the machine's cores anyway.
+        os.environ.setdefault("RAYON_NUM_THREADS", "2")
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
