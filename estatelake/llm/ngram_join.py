@@ -2,13 +2,16 @@
 
 All n-grams have one global order, from rare to frequent. Two sets that are
 similar enough must share one of their first n-grams in that order, so only
-those become postings. The sets of the pairs found are cut into fragments of
-the n-gram space; overlaps are counted fragment by fragment and summed per pair.
+those become postings. A sketch of each set then rules out most pairs that share
+little else. The sets of the pairs left are cut into fragments of the n-gram
+space; overlaps are counted fragment by fragment and summed per pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,8 @@ from estatelake.llm.scratch import stored
 from estatelake.llm.wordhash import GOLDEN, mix, text_blocks, words_of
 
 FRAGMENTS = 8
+#: Columns of a set's sketch, 64 bits each.
+SKETCH = [f"bits{k}" for k in range(16)]
 #: Sets that may share an n-gram and still all be compared with each other at once.
 FEW = 16
 #: N-grams seen at once when frequent ones are counted, and how many of the most frequent are ranked.
@@ -50,6 +55,17 @@ def set_digest(grams: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
+def set_sketch(grams: np.ndarray) -> np.ndarray:
+    """For each class of n-grams, whether the set has an odd number of them.
+
+    An n-gram that only one of two sets has changes one bit, so the sets differ
+    in at least as many n-grams as their sketches differ in bits.
+    """
+    classes = 64 * len(SKETCH)
+    times = np.bincount((grams % np.uint64(classes)).astype(np.int64), minlength=classes)
+    return np.packbits((times & 1).astype(np.uint8)).view(np.int64)
+
+
 def least_overlap(size: int, percent: int) -> int:
     """N-grams that a set of ``size`` must share with any set similar enough."""
     return -(-percent * size // 100)
@@ -73,17 +89,16 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    sets = stored(texts.mapInArrow(_digests(words), f"id {kind}, n_shingles bigint, node bigint"))
-    nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"))
-    postings = _rare_postings(texts, words, percent)
-    near, crowded = _first_pairs(postings, percent)
-    compared = near.select(F.col("a").alias("node")).union(near.select("b")).union(crowded.select("node")).distinct()
-    wanted = nodes.join(compared, "node", "left_semi").select("id").distinct()
-    fragments = stored(
-        texts.join(wanted, texts.id.eqNullSafe(wanted.id), "left_semi")
-        .mapInArrow(_fragments(words), "node bigint, part int, grams array<int>")
-    )
-    groups = _groups(near, crowded, fragments, percent)
+    sketch = "".join(f", {c} bigint" for c in SKETCH)
+    sets = stored(texts.mapInArrow(_digests(words), f"id {kind}, n_shingles bigint, node bigint{sketch}"))
+    nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), *(F.min(c).alias(c) for c in SKETCH))
+    near, crowded = _first_pairs(_rare_postings(texts, words, percent), percent)
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        likely = stored(_alike(pairs, nodes, percent))
+        return _similar(likely, _fragments_of(likely, nodes, texts, words), percent)
+
+    groups = _groups(near, crowded, similar, percent)
     named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("id").alias("component_id"))
     found = named.join(least, "component").select("node", "component_id")
@@ -121,24 +136,24 @@ def _first_pairs(postings: DataFrame, percent: int) -> tuple[DataFrame, DataFram
                           F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("at").alias("b_at"))
     star = star.where((F.col("a") != F.col("b")) & _possible(percent))
     columns = ["a", "a_size", "b", "b_size"]
-    return stored(pairs.select(columns).union(star.select(columns)).distinct()), crowded.select("gram", "node", "size", "at")
+    return pairs.select(columns).union(star.select(columns)).distinct(), crowded.select("gram", "node", "size", "at")
 
 
-def _groups(near: DataFrame, crowded: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
+def _groups(near: DataFrame, crowded: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Components of all sets that are similar enough, as ``node`` and ``component``.
 
     After the first pairs, sets of a crowd that aren't in the group of its most
     typical one yet are compared with every set of another group that they could
     be similar to.
     """
-    links = stored(_similar(near, fragments, percent))
+    links = stored(similar(near))
     placed = crowded.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = stored(placed)
     main = placed.groupBy("gram").agg(F.min(F.struct((F.col("at") / F.col("size")).alias("depth"), "node", "component")).alias("hub"))
     left = placed.join(main, "gram").where("component <> hub.component").select("gram", *(F.col(c).alias(f"b{s}") for c, s in _SIDE))
     right = placed.select("gram", *(F.col(c).alias(f"a{s}") for c, s in _SIDE))
     rest = left.join(right, "gram").where((F.col("a_component") != F.col("b_component")) & _possible(percent))
-    more = stored(_similar(stored(rest.select("a", "a_size", "b", "b_size").distinct()), fragments, percent))
+    more = stored(similar(rest.select("a", "a_size", "b", "b_size").distinct()))
     return components(links.union(more))
 
 
@@ -151,6 +166,22 @@ def _possible(percent: int) -> Column:
     return 100 * most >= percent * (F.col("a_size") + F.col("b_size") - most)
 
 
+def _alike(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs without those whose sketches differ in more bits than similar sets have n-grams apart."""
+    a, b = (nodes.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in SKETCH)) for side in "ab")
+    apart = reduce(add, (F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in SKETCH))
+    most = (100 - percent) * (F.col("a_size") + F.col("b_size"))
+    return pairs.join(a, "a").join(b, "b").where((100 + percent) * apart <= most).select("a", "a_size", "b", "b_size")
+
+
+def _fragments_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """The sets of ``pairs`` in fragments, from one text of each."""
+    compared = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    wanted = nodes.join(compared, "node", "left_semi").select("id").distinct()
+    chosen = texts.join(wanted, texts.id.eqNullSafe(wanted.id), "left_semi")
+    return stored(chosen.mapInArrow(_fragments(words), "node bigint, part int, grams array<int>"))
+
+
 def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` that are similar enough: partial overlaps by fragment, summed per pair."""
     a = fragments.select(F.col("node").alias("a"), "part", F.col("grams").alias("a_grams"))
@@ -188,9 +219,11 @@ def _digests(words: int):
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 sets = ngram_sets(block["text"], words)
+                sketches = np.array([set_sketch(s) for s in sets])
                 yield pa.RecordBatch.from_arrays(
-                    [block["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([set_digest(s) for s in sets], pa.int64())],
-                    ["id", "n_shingles", "node"])
+                    [block["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([set_digest(s) for s in sets], pa.int64()),
+                     *(pa.array(column) for column in sketches.T.copy())],
+                    ["id", "n_shingles", "node", *SKETCH])
 
     return run
 
