@@ -2,18 +2,20 @@
 
 Files are taken in arrival order (``delivered_at``, ties by ``file_id``) in
 batches. Each batch writes its staged rows and quarantined lines into folders
-of its own (``staged/batch=<k>``, ``quarantine/batch=<k>``), and only then
-appends the batch's files to the ``_done`` table. Readers see committed
-batches only, so:
+of its own (``staged/batch=<writer>-<k>``, ``quarantine/batch=<writer>-<k>``),
+and only then appends the batch's files to the ``_done`` table. Readers see
+committed batches only, so:
 
 * a stop before the commit leaves no visible trace, and redoing batch ``k``
   overwrites its unfinished folders;
+* a committed batch is never written again, and writers that take turns on one
+  ingest never touch each other's batches;
 * a file name already ingested by a committed batch is skipped as a
   re-delivery, whichever batch its copy falls in;
 * the final staged rows equal a single full ingest.
 
 The same batch step serves the Structured Streaming version, where the
-stream's batch id plays the role of ``k``.
+stream's batch id plays the role of ``k`` and its checkpoint names the writer.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ from pyspark.sql import functions as F
 from estatelake.operators import deliveries
 from estatelake.sources.landed import try_read_parquet
 
+#: Names the batches of incremental runs.
+RUNS = "run"
+
 
 @dataclass(frozen=True)
 class DeliveryIngest:
@@ -47,35 +52,37 @@ class DeliveryIngest:
         return try_read_parquet(spark, self.done_path)
 
     def next_batch_id(self, spark: SparkSession) -> int:
+        """The number of the first batch that no incremental run has committed."""
         done = self.done(spark)
-        last = None if done is None else done.agg(F.max("batch")).first()[0]
+        last = None if done is None else done.where(F.col("writer") == RUNS).agg(F.max("number")).first()[0]
         return 0 if last is None else last + 1
 
-    def ingest_batch(self, spark: SparkSession, batch_files: DataFrame, lines: DataFrame, batch_id: int) -> None:
-        """Stage and quarantine one batch of manifest rows, then commit it as ``batch_id``.
+    def ingest_batch(self, spark: SparkSession, batch_files: DataFrame, lines: DataFrame, batch_id: int, writer: str = RUNS) -> None:
+        """Stage and quarantine one batch of manifest rows, then commit it as ``batch_id`` of ``writer``.
 
-        Idempotent: redoing a batch id recomputes it against the batches
-        committed before it and overwrites its folders; the commit rows are
-        appended only once.
+        Redoing a batch that was stopped overwrites its folders; redoing a
+        committed one changes nothing.
         """
         if batch_files.isEmpty():
             return  # an empty micro-batch carries no file
+        batch = f"{writer}-{batch_id}"
         done = self.done(spark)
-        earlier = None if done is None else done.where(F.col("batch") < batch_id)
+        if done is not None and not done.where(F.col("batch") == batch).isEmpty():
+            return
         files = batch_files.select("file_id", "file_name", "kind", "delivered_at", "declared_lines")
-        if earlier is not None:
-            files = files.join(earlier.select("file_name").distinct(), "file_name", "left_anti")
+        if done is not None:
+            files = files.join(done.select("file_name").distinct(), "file_name", "left_anti")
         first = deliveries.first_deliveries(files).persist()
         try:
             monthly = first.where(F.col("kind") == deliveries.MONTHLY)
             deliveries.ingest_files(monthly, lines, deliveries.MONTHLY, listed=True) \
-                .write.mode("overwrite").parquet(f"{self.staged_path}/batch={batch_id}")
+                .write.mode("overwrite").parquet(f"{self.staged_path}/batch={batch}")
             deliveries.quarantine_files(monthly, lines, listed=True) \
-                .write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}")
-            already = done is not None and done.where(F.col("batch") == batch_id).limit(1).count() > 0
-            if not already:
-                batch_files.select(F.lit(batch_id).cast("bigint").alias("batch"), "file_id", "file_name") \
-                    .write.mode("append").parquet(self.done_path)
+                .write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch}")
+            batch_files.select(
+                F.lit(batch).alias("batch"), F.lit(writer).alias("writer"), F.lit(batch_id).cast("bigint").alias("number"),
+                "file_id", "file_name",
+            ).write.mode("append").parquet(self.done_path)
         finally:
             first.unpersist()
 

@@ -376,7 +376,7 @@ def infer_column_types(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Narrowest type of each cleaned column over the cells of monthly files."""
     files, lines = _deliveries(spark, landed_dir)
     monthly = deliveries.lines_of(files.where(F.col("kind") == deliveries.MONTHLY), lines)
-    return deliveries.infer_column_types(deliveries.csv_cells(monthly))
+    return deliveries.infer_column_types(deliveries.csv_cells(monthly), deliveries.clean_headers(monthly))
 
 
 def _write_read(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -385,16 +385,26 @@ def _write_read(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def ingest_csv_deliveries(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Stage department rows of every first delivery of a monthly file; returns the stored rows."""
+def _ingested(spark: SparkSession, landed_dir: str, kind: str, lake: Lake | None) -> DataFrame:
     files, lines = _deliveries(spark, landed_dir)
-    return _write_read(spark, deliveries.ingest(files, lines, deliveries.MONTHLY), "ingest-monthly")
+    out = DeliveryIngest((lake or Lake.fresh(spark, f"ingest-{kind}")).root)
+    first = deliveries.first_deliveries(files, kind)
+    deliveries.quarantine_files(first, lines).write.mode("overwrite").parquet(out.quarantine_path)
+    deliveries.ingest_files(first, lines, kind).write.mode("overwrite").parquet(out.staged_path)
+    return spark.read.parquet(out.staged_path)
 
 
-def ingest_csv_aggregated(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Stage department rows of every first delivery of a whole-period file; returns the stored rows."""
-    files, lines = _deliveries(spark, landed_dir)
-    return _write_read(spark, deliveries.ingest(files, lines, deliveries.AGGREGATED), "ingest-aggregated")
+def ingest_csv_deliveries(spark: SparkSession, landed_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Stage department rows of every first delivery of a monthly file; returns the stored rows.
+
+    Rejected lines are stored with their reason in ``quarantine`` beside the ``staged`` rows of the lake.
+    """
+    return _ingested(spark, landed_dir, deliveries.MONTHLY, lake)
+
+
+def ingest_csv_aggregated(spark: SparkSession, landed_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Like ``ingest_csv_deliveries``, for whole-period files."""
+    return _ingested(spark, landed_dir, deliveries.AGGREGATED, lake)
 
 
 def quarantine_bad_lines(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -476,6 +486,7 @@ def stream_csv_deliveries(spark: SparkSession, landed_dir: str) -> DataFrame:
     lake = Lake.fresh(spark, "stream-ingest")
     ingest = DeliveryIngest(lake.zone("ingest", "monthly"))
     manifest = _landing(spark, landed_dir, L.EXTRACT_FILES, files.schema)
-    streams.run_available(streams.csv_deliveries_stream(manifest, lines, ingest, lake.zone("_checkpoints", "ingest")))
+    streams.run_available(streams.csv_deliveries_stream(
+        manifest, lambda session: L.read_landed(session, landed_dir, L.EXTRACT_LINES), ingest, lake.zone("_checkpoints", "ingest")))
     staged = ingest.staged(spark)
     return staged if staged is not None else _empty_like(spark, deliveries.ingest(files, lines))

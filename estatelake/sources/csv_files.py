@@ -62,13 +62,16 @@ def csv_scan(
     Every field is read as text (no inference and no positional schema),
     missing-value tokens become NULL, header names are cleaned, and declared
     columns are cast by name. ``FAILFAST`` rejects rows whose field count
-    differs from the header's. Files may start with a byte-order mark.
+    differs from the header's. Files may start with a byte-order mark. All files
+    of ``path`` must have the same header; one with other names or another order
+    raises, since its values would land in the wrong columns.
     """
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("mode", mode)
         .option("multiLine", multi_line)
+        .option("enforceSchema", False)
         .option("encoding", "UTF-8")
         .csv(path)
     )

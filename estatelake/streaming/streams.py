@@ -19,6 +19,9 @@ point:
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -94,17 +97,20 @@ def upsert_revisions_stream(rows: DataFrame, table: CurrentTable, checkpoint: st
     return writer.start()
 
 
-def csv_deliveries_stream(manifest: DataFrame, lines: DataFrame, ingest: DeliveryIngest, checkpoint: str,
-                          available_now: bool = True) -> StreamingQuery:
+def csv_deliveries_stream(manifest: DataFrame, read_lines: Callable[[SparkSession], DataFrame], ingest: DeliveryIngest,
+                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Ingest delivered monthly files as their manifest rows arrive.
 
     Each micro-batch of manifest rows is handled by the incremental ingest's
     batch step with the stream's batch id: staged rows and quarantined lines
     are written per batch, and seen file names are remembered in the ingest's
-    commit table across restarts.
+    commit table across restarts. ``read_lines`` is called for every batch, so
+    lines that land after the stream has started are found.
     """
+    writer_name = "stream-" + hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest.ingest_batch(batch.sparkSession, batch, lines, batch_id)
+        ingest.ingest_batch(batch.sparkSession, batch, read_lines(batch.sparkSession), batch_id, writer_name)
 
     writer = manifest.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     if available_now:

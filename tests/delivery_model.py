@@ -166,6 +166,9 @@ class Deliveries:
 
     def inferred_types(self, kind: str = "monthly") -> dict[str, str]:
         values: dict[str, list[str]] = {}
+        for fid in self.files:
+            if self.files[fid]["kind"] == kind:
+                values |= {clean_header_name(name): [] for name in self.header(fid) or []}
         for fid, _no, _pos, name, v in self.cells():
             if self.files[fid]["kind"] != kind:
                 continue

@@ -295,3 +295,13 @@ def test_fractional_counts_are_rejected(spark, tmp_path):
         csv_scan(spark, _csv(tmp_path, "fraction.csv", text)).collect()
     ok = "code_geo,echelle_geo,annee_mois,nb_ventes_maison\n1,departement,2024-01,3.0\n"
     assert csv_scan(spark, _csv(tmp_path, "whole.csv", ok)).first().nb_ventes_maison == 3
+
+
+def test_csv_folder_with_two_column_orders_is_rejected(spark, tmp_path):
+    # Made-up extracts for the test: the same columns in another order.
+    folder = tmp_path / "extracts"
+    folder.mkdir()
+    (folder / "a.csv").write_text("code_geo,libelle_geo\n01,Ain\n")
+    (folder / "b.csv").write_text("libelle_geo,code_geo\nAisne,02\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        csv_scan(spark, str(folder)).collect()

@@ -93,7 +93,7 @@ def test_incremental_ingest_resumes_after_a_crash(spark, delivered):
     assert DeliveryIngest(root).run(spark, files, lines, max_files=2, max_batches=1) == 1
     # A run that crashed in the middle of batch 1: its staged folder holds
     # stray rows but the batch was never committed.
-    deliveries.ingest(files, lines).limit(5).write.mode("overwrite").parquet(f"{root}/staged/batch=1")
+    deliveries.ingest(files, lines).limit(5).write.mode("overwrite").parquet(f"{root}/staged/batch=run-1")
     resumed = DeliveryIngest(root)
     resumed.run(spark, files, lines, max_files=2)
     assert same_rows(rows_of(resumed.staged(spark)), rows_of(deliveries.ingest(files, lines)))
@@ -112,12 +112,30 @@ def test_stream_ingest_matches_full_ingest(spark, delivered):
     for i, fid in enumerate(ordered[:half]):
         files.where(F.col("file_id") == fid).coalesce(1).write.parquet(f"{landing}/f{i:03d}")
     manifest = streams.read_stream(spark, landing + "/*", files.schema, max_files_per_trigger=1)
-    streams.run_available(streams.csv_deliveries_stream(manifest, lines, ingest, ckpt))
+    streams.run_available(streams.csv_deliveries_stream(manifest, lambda _: lines, ingest, ckpt))
     for i, fid in enumerate(ordered[half:], start=half):
         files.where(F.col("file_id") == fid).coalesce(1).write.parquet(f"{landing}/f{i:03d}")
     manifest = streams.read_stream(spark, landing + "/*", files.schema, max_files_per_trigger=1)
-    streams.run_available(streams.csv_deliveries_stream(manifest, lines, ingest, ckpt))
+    streams.run_available(streams.csv_deliveries_stream(manifest, lambda _: lines, ingest, ckpt))
     assert same_rows(rows_of(ingest.staged(spark)), rows_of(deliveries.ingest(files, lines)))
     monthly = files.where(F.col("kind") == deliveries.MONTHLY).select("file_id")
     expected_bad = deliveries.quarantine(files, lines).join(monthly, "file_id", "left_semi")
     assert same_rows(rows_of(ingest.quarantined(spark)), rows_of(expected_bad))
+
+
+def test_streams_and_runs_share_an_ingest_and_find_lines_that_land_late(spark, delivered):
+    files, lines = delivered
+    lake = Lake.fresh(spark, "test-shared-ingest")
+    ingest, landing, text = DeliveryIngest(lake.zone("ingest", "monthly")), lake.zone("landing", "files"), lake.zone("landing", "lines")
+    ingest.run(spark, files, lines, max_files=2, max_batches=1)
+    lines.limit(0).write.parquet(text)
+    files.coalesce(1).write.parquet(landing)
+    manifest = streams.read_stream(spark, landing, files.schema)
+
+    def read_lines(session):
+        # The lines land only now, after the stream has started.
+        lines.write.mode("append").parquet(text)
+        return session.read.parquet(text)
+
+    streams.run_available(streams.csv_deliveries_stream(manifest, read_lines, ingest, lake.zone("_ckpt", "ingest")))
+    assert same_rows(rows_of(ingest.staged(spark)), rows_of(deliveries.ingest(files, lines)))
