@@ -84,6 +84,33 @@ def region_rollup_gap(df: DataFrame) -> DataFrame:
         F.col("child_sales").alias("departement_sales"), "gap")
 
 
+def epci_rollup_gap(df: DataFrame, members: DataFrame) -> DataFrame:
+    """Each EPCI's monthly sales against the sum over the communes that belonged to it that year.
+
+    Communes point to their department, so ``members`` (``code_commune``,
+    ``annee``, ``code_epci``) tells which EPCI they count for. Communes without
+    one are left out; a side without a row gives NULL and no gap.
+    """
+    rows = df.where(F.col("annee_mois").isNotNull())
+    epci = (
+        rows.where(F.col("echelle_geo") == "epci")
+        .groupBy(F.col("code_geo").alias("code_epci"), "annee_mois")
+        .agg(F.sum(total_sales()).cast("bigint").alias("epci_sales"))
+    )
+    communes = (
+        rows.where(F.col("echelle_geo") == "commune")
+        .groupBy(F.col("code_geo").alias("code_commune"), F.substring("annee_mois", 1, 4).alias("annee"), "annee_mois")
+        .agg(F.sum(total_sales()).alias("sales"))
+        .join(members.where(F.col("code_epci").isNotNull()), ["code_commune", "annee"])
+        .groupBy("code_epci", "annee_mois")
+        .agg(F.sum("sales").cast("bigint").alias("commune_sales"))
+    )
+    return epci.join(communes, ["code_epci", "annee_mois"], "full_outer").select(
+        "code_epci", "annee_mois", "epci_sales", "commune_sales",
+        (F.col("epci_sales") - F.col("commune_sales")).alias("gap"),
+    )
+
+
 def period_monthly_gap(monthly: DataFrame, period: DataFrame) -> DataFrame:
     """Whole-period sales against the sum of monthly sales, per area (level, code)."""
     p = period.groupBy("echelle_geo", "code_geo").agg(

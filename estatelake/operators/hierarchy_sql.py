@@ -30,6 +30,22 @@ SELECT coalesce(d.code_departement, c.code_departement) AS code_departement,
 FROM d FULL OUTER JOIN c ON d.code_departement = c.code_departement AND d.annee_mois = c.annee_mois
 """
 
+# EPCI monthly sales against the sum over the communes that belonged to it that year.
+EPCI_ROLLUP_GAP_SQL = f"""
+WITH e AS (
+  SELECT code_geo AS code_epci, annee_mois, CAST(sum({_SALES}) AS BIGINT) AS epci_sales
+  FROM area_month_stats WHERE echelle_geo = 'epci' AND annee_mois IS NOT NULL GROUP BY ALL
+),
+c AS (
+  SELECT code_epci, annee_mois, CAST(sum({_SALES}) AS BIGINT) AS commune_sales
+  FROM area_month_stats JOIN epci_communes ON code_commune = code_geo AND annee = left(annee_mois, 4)
+  WHERE echelle_geo = 'commune' AND code_epci IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(e.code_epci, c.code_epci) AS code_epci, coalesce(e.annee_mois, c.annee_mois) AS annee_mois,
+       e.epci_sales, c.commune_sales, e.epci_sales - c.commune_sales AS gap
+FROM e FULL OUTER JOIN c ON e.code_epci = c.code_epci AND e.annee_mois = c.annee_mois
+"""
+
 # Whole-period sales against the sum of monthly sales per area.
 PERIOD_MONTHLY_GAP_SQL = f"""
 WITH p AS (

@@ -8,7 +8,7 @@ table. That is what lets the streaming merge restart safely.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelake.operators import curation, staging
@@ -48,3 +48,44 @@ def current_trends(landed: DataFrame) -> DataFrame:
     """
     departments = staging.filter_geo_level(landed, staging.DEPARTEMENT)
     return curation.monthly_trends(staging.stage_monthly_rows(latest_rows(departments)))
+
+
+def trends_as_delivered(landed: DataFrame) -> DataFrame:
+    """Monthly sales and mean price per level as they stood after each delivery.
+
+    A delivery changes a month's totals by what its area-months say now less
+    what they said before, so each delivered row is counted once and not again
+    for every later delivery. Prices are summed as decimals: a replaced price
+    leaves no rounding residue. Prices that are not finite are left out.
+    """
+    price = F.col("moy_prix_m2_apt_maison").try_cast("decimal(24,8)")
+    rows = landed.where(F.col("annee_mois").isNotNull())
+    delivered = rows.distinct().groupBy(*KEY, "date_extraction").agg(
+        F.coalesce(F.sum("nb_ventes_maison"), F.lit(0)).alias("nb_ventes_maison"),
+        F.coalesce(F.sum("nb_ventes_appartement"), F.lit(0)).alias("nb_ventes_appartement"),
+        F.coalesce(F.sum(price), F.lit(0).cast("decimal(24,8)")).alias("prices"),
+        F.count(price).alias("n_prices"),
+    )
+    figures = ("nb_ventes_maison", "nb_ventes_appartement", "prices", "n_prices")
+    earlier = Window.partitionBy(*KEY).orderBy("date_extraction")
+    is_new = (F.row_number().over(earlier) == 1) & F.col("code_geo").isNotNull()
+    changes = delivered.select(
+        "echelle_geo", "annee_mois", "date_extraction", is_new.cast("bigint").alias("n_areas"),
+        *((F.col(c) - F.coalesce(F.lag(c).over(earlier), F.lit(0))).alias(c) for c in figures),
+    ).groupBy("echelle_geo", "annee_mois", "date_extraction").agg(*(F.sum(c).alias(c) for c in ("n_areas", *figures)))
+    so_far = Window.partitionBy("echelle_geo", "annee_mois").orderBy("date_extraction")
+    totals = changes.select(
+        "echelle_geo", "annee_mois", "date_extraction", F.lead("date_extraction").over(so_far).alias("until"),
+        *(F.sum(c).over(so_far).alias(c) for c in ("n_areas", *figures)),
+    )
+    # Totals hold until the next delivery that changes them; the instants in between repeat them.
+    instants = rows.agg(F.sort_array(F.collect_set("date_extraction"))).scalar()
+    at = F.array_position("instants", F.col("date_extraction"))
+    end = F.coalesce(F.array_position("instants", F.col("until")), F.size("instants") + 1)
+    held = totals.withColumn("instants", instants).withColumn("instant", F.explode(F.slice("instants", at.cast("int"), (end - at).cast("int"))))
+    return held.select(
+        "echelle_geo", "annee_mois", F.col("instant").alias("date_extraction"), "n_areas",
+        F.col("nb_ventes_maison").cast("bigint").alias("nb_ventes_maison"),
+        F.col("nb_ventes_appartement").cast("bigint").alias("nb_ventes_appartement"),
+        F.when(F.col("n_prices") > 0, F.col("prices").cast("double") / F.col("n_prices")).alias("moy_prix_m2_apt_maison"),
+    )

@@ -29,3 +29,20 @@ SELECT date_mutation,
        avg(valeur_fonciere_moyenne) AS valeur_fonciere_moyenne
 FROM staged GROUP BY date_mutation ORDER BY date_mutation
 """
+
+# Monthly sales and mean price per level as they stood after each delivery.
+TRENDS_AS_DELIVERED_SQL = """
+WITH r AS (SELECT DISTINCT * FROM area_month_stats WHERE annee_mois IS NOT NULL),
+i AS (SELECT DISTINCT date_extraction AS instant FROM r),
+latest AS (
+  SELECT instant, echelle_geo, code_geo, annee_mois, max(date_extraction) AS date_extraction
+  FROM r JOIN i ON date_extraction <= instant GROUP BY instant, echelle_geo, code_geo, annee_mois
+)
+SELECT r.echelle_geo, r.annee_mois, instant AS date_extraction, count(DISTINCT r.code_geo) AS n_areas,
+       CAST(coalesce(sum(nb_ventes_maison), 0) AS BIGINT) AS nb_ventes_maison,
+       CAST(coalesce(sum(nb_ventes_appartement), 0) AS BIGINT) AS nb_ventes_appartement,
+       avg(moy_prix_m2_apt_maison) AS moy_prix_m2_apt_maison
+FROM r JOIN latest l ON r.date_extraction = l.date_extraction AND r.echelle_geo IS NOT DISTINCT FROM l.echelle_geo
+  AND r.code_geo IS NOT DISTINCT FROM l.code_geo AND r.annee_mois = l.annee_mois
+GROUP BY r.echelle_geo, r.annee_mois, instant
+"""

@@ -303,6 +303,11 @@ def region_rollup_gap(spark: SparkSession, landed_dir: str) -> DataFrame:
     return hierarchy.region_rollup_gap(_monthly(spark, landed_dir))
 
 
+def epci_rollup_gap(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """EPCI monthly sales against the sum over the communes that belonged to it that year."""
+    return hierarchy.epci_rollup_gap(_monthly(spark, landed_dir), L.read_landed(spark, landed_dir, L.EPCI_COMMUNES))
+
+
 def period_monthly_gap(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Whole-period sales against the sum of monthly sales, per area."""
     period = L.read_landed(spark, landed_dir, L.AREA_PERIOD_STATS)
@@ -328,6 +333,11 @@ def current_trends(spark: SparkSession, landed_dir: str) -> DataFrame:
     return revisions.current_trends(_monthly(spark, landed_dir))
 
 
+def trends_as_delivered(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Monthly sales and mean price per level as they stood after each delivery."""
+    return revisions.trends_as_delivered(_monthly(spark, landed_dir))
+
+
 def approx_distinct_areas_by_month(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Estimated distinct areas per level and month (HyperLogLog++)."""
     return approx.approx_distinct_areas_by_month(_monthly(spark, landed_dir))

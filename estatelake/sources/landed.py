@@ -11,6 +11,7 @@ AREA_MONTH_STATS = "area_month_stats"
 AREA_PERIOD_STATS = "area_period_stats"
 EXTRACT_FILES = "extract_files"
 EXTRACT_LINES = "extract_lines"
+EPCI_COMMUNES = "epci_communes"
 
 MONTHLY_COLUMNS = (
     "code_geo", "libelle_geo", "code_parent", "echelle_geo", "annee_mois",

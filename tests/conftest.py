@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-LANDED_TABLES = ("area_month_stats", "area_period_stats", "extract_files", "extract_lines")
+LANDED_TABLES = ("area_month_stats", "area_period_stats", "extract_files", "extract_lines", "epci_communes")
 
 
 def data_dir(scale: str) -> str:

@@ -45,9 +45,11 @@ CASES = {
     "late_rows": (jobs.late_rows, audits_sql.LATE_ROWS_SQL),
     "parent_area_totals": (jobs.parent_area_totals, hierarchy_sql.PARENT_AREA_TOTALS_SQL),
     "rollup_gap": (jobs.rollup_gap, hierarchy_sql.ROLLUP_GAP_SQL),
+    "epci_rollup_gap": (jobs.epci_rollup_gap, hierarchy_sql.EPCI_ROLLUP_GAP_SQL),
     "period_monthly_gap": (jobs.period_monthly_gap, hierarchy_sql.PERIOD_MONTHLY_GAP_SQL),
     "area_ancestry": (jobs.area_ancestry, hierarchy_sql.AREA_ANCESTRY_SQL),
     "upsert_monthly_revisions": (jobs.upsert_monthly_revisions, revisions_sql.CURRENT_ROWS_SQL),
+    "trends_as_delivered": (jobs.trends_as_delivered, revisions_sql.TRENDS_AS_DELIVERED_SQL),
     "current_trends": (jobs.current_trends, revisions_sql.CURRENT_TRENDS_SQL),
     "stream_stage_monthly": (jobs.stream_stage_monthly, staging_sql.STAGED_MONTHLY_SQL),
     "stream_monthly_trends": (jobs.stream_monthly_trends, curation_sql.NATIONAL_TRENDS_SQL),
