@@ -13,6 +13,7 @@ from estatelake.llm.ngram_join import linked_documents
 from estatelake.llm.piece_tokenizer import decoded_pieces, encoded_pieces, piece_model
 from estatelake.llm.repeated_passages import without_repeats
 from estatelake.llm.scratch import scratch_dir
+from estatelake.llm.secret_scan import found_secrets
 from estatelake.llm.source_mix import mixed
 from estatelake.llm.token_files import read_token_files, write_token_files
 from estatelake.llm.toxicity import scored_toxicity, trained_toxicity
@@ -90,3 +91,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = trained_toxicity(docs, table(spark, folder, "labels").where(~held_out(F.col("doc_id"))))
     return scored_toxicity(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: how many of each kind that wording tells, with a digest of them, and all spans."""
+    found = found_secrets(table(spark, folder, "documents"))
+    by_wording = ("assign", "access", "hex")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("bigint").alias(f"n_{kind}") for kind in by_wording),
+        F.sha2(listed(F.filter("spans", lambda s: s.kind.isin(*by_wording))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
