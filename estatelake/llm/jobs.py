@@ -98,12 +98,15 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = found_secrets(table(spark, folder, "documents"))
     by_wording = ("assign", "access", "hex")
 
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s.kind.isin(*kinds))
+
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
     return found.select(
         "doc_id",
-        *(F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("bigint").alias(f"n_{kind}") for kind in by_wording),
-        F.sha2(listed(F.filter("spans", lambda s: s.kind.isin(*by_wording))), 256).alias("base_sha256"),
+        *(F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in by_wording),
+        F.sha2(listed(of(*by_wording)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
