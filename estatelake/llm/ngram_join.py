@@ -25,8 +25,10 @@ from estatelake.llm.wordhash import GOLDEN, mix, text_blocks, words_of
 FRAGMENTS = 8
 #: Columns of a set's sketch, 64 bits each.
 SKETCH = [f"bits{k}" for k in range(16)]
-#: Sets that may share an n-gram and still all be compared with each other at once.
+#: Sets that may share an n-gram and still all make pairs at once.
 FEW = 16
+#: Sets of a larger crowd that one task compares with as many others.
+BLOCK = 4096
 #: N-grams seen at once when frequent ones are counted, and how many of the most frequent are ranked.
 COUNTED_TOGETHER = 4_000_000
 RANKED = 200_000
@@ -92,13 +94,13 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     sketch = "".join(f", {c} bigint" for c in SKETCH)
     sets = stored(texts.mapInArrow(_digests(words), f"id {kind}, n_shingles bigint, node bigint{sketch}"))
     nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), *(F.min(c).alias(c) for c in SKETCH))
-    near, crowded = _first_pairs(_rare_postings(texts, words, percent), percent)
+    order = _global_order(texts, words)
+    near, crowded = _first_pairs(_rare_postings(texts, words, percent, order), percent)
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        likely = stored(_alike(pairs, nodes, percent))
-        return _similar(likely, _fragments_of(likely, nodes, texts, words), percent)
+    def similar(likely: DataFrame) -> DataFrame:
+        return _similar(likely, _fragments_of(likely, nodes, texts, words, order), percent)
 
-    groups = _groups(near, crowded, similar, percent)
+    groups = _groups(stored(_alike(near, nodes, percent)), crowded, nodes, similar, percent)
     named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("id").alias("component_id"))
     found = named.join(least, "component").select("node", "component_id")
@@ -139,7 +141,7 @@ def _first_pairs(postings: DataFrame, percent: int) -> tuple[DataFrame, DataFram
     return pairs.select(columns).union(star.select(columns)).distinct(), crowded.select("gram", "node", "size", "at")
 
 
-def _groups(near: DataFrame, crowded: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def _groups(near: DataFrame, crowded: DataFrame, nodes: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Components of all sets that are similar enough, as ``node`` and ``component``.
 
     After the first pairs, sets of a crowd that aren't in the group of its most
@@ -147,17 +149,57 @@ def _groups(near: DataFrame, crowded: DataFrame, similar: Callable[[DataFrame],
     be similar to.
     """
     links = stored(similar(near))
-    placed = crowded.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = stored(placed)
-    main = placed.groupBy("gram").agg(F.min(F.struct((F.col("at") / F.col("size")).alias("depth"), "node", "component")).alias("hub"))
-    left = placed.join(main, "gram").where("component <> hub.component").select("gram", *(F.col(c).alias(f"b{s}") for c, s in _SIDE))
-    right = placed.select("gram", *(F.col(c).alias(f"a{s}") for c, s in _SIDE))
-    rest = left.join(right, "gram").where((F.col("a_component") != F.col("b_component")) & _possible(percent))
-    more = stored(similar(rest.select("a", "a_size", "b", "b_size").distinct()))
+    placed = stored(crowded.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
+    more = stored(similar(stored(_apart(placed, nodes, percent).distinct())))
     return components(links.union(more))
 
 
-_SIDE = (("node", ""), ("size", "_size"), ("at", "_at"), ("component", "_component"))
+def _apart(placed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in a crowd that are in different groups and whose sketches allow them to be similar.
+
+    A crowd is dealt over a grid: its sets outside the main group in columns,
+    all of its sets in rows, and each cell compares its sketches at once. So the
+    pairs that are ruled out, nearly all, never become rows.
+    """
+    depth = F.struct((F.col("at") / F.col("size")).alias("depth"), "node", "component")
+    hubs = placed.groupBy("gram").agg(F.min(depth).alias("hub"), F.count("*").alias("n"))
+    outside = F.col("component") != F.col("hub.component")
+    crowd = placed.join(hubs, "gram").select("gram", "node", "size", "at", "component", outside.alias("outside"), "n")
+    columns = crowd.where("outside").groupBy("gram").agg(F.count("*").alias("n_outside"))
+    blocks = [F.ceil(F.col(n) / BLOCK).cast("int") for n in ("n", "n_outside")]
+    crowd = crowd.join(columns, "gram").withColumns({"rows": blocks[0], "columns": blocks[1]}).join(nodes.drop("id"), "node")
+
+    def own(n: str) -> Column:
+        return F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+
+    def cells(row: Column, column: Column, side: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col("columns" if side else "rows") - 1),
+                           lambda k: F.struct((row if side else k).alias("row"), (k if side else column).alias("column"), F.lit(side).alias("side")))
+
+    places = F.when(F.col("outside"), F.concat(cells(own("rows"), own("columns"), 1), cells(own("rows"), own("columns"), 0)))
+    places = F.coalesce(places, cells(own("rows"), own("columns"), 1))
+    dealt = crowd.select("gram", "node", "size", "at", "component", *SKETCH, F.explode(places).alias("cell"))
+    cut = dealt.select("gram", "cell.row", "cell.column", "cell.side", "node", "size", "at", "component", *SKETCH)
+    return cut.groupBy("gram", "row", "column").applyInArrow(_compared(percent), "a bigint, a_size int, b bigint, b_size int")
+
+
+def _compared(percent: int) -> Callable[[pa.Table], pa.Table]:
+    def run(cell: pa.Table) -> pa.Table:
+        node, size, at, component, side = (cell[c].to_numpy() for c in ("node", "size", "at", "component", "side"))
+        sketches = np.stack([cell[c].to_numpy() for c in SKETCH], 1).view(np.uint64)
+        every, found = np.flatnonzero(side == 1), []
+        for one in np.flatnonzero(side == 0):
+            both = size[every] + size[one]
+            most = np.minimum(size[every] - at[every], size[one] - at[one])
+            others = every[(component[every] != component[one]) & (100 * most >= percent * (both - most))]
+            apart = np.bitwise_count(sketches[others] ^ sketches[one]).sum(1, dtype=np.int64)
+            near = others[(100 + percent) * apart <= (100 - percent) * (size[others] + size[one]).astype(np.int64)]
+            found.append(np.stack([np.full(len(near), one), near]))
+        a, b = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
+        a, b = np.where(node[a] < node[b], a, b), np.where(node[a] < node[b], b, a)
+        return pa.table({"a": node[a], "a_size": size[a], "b": node[b], "b_size": size[b]})
+
+    return run
 
 
 def _possible(percent: int) -> Column:
@@ -174,12 +216,12 @@ def _alike(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where((100 + percent) * apart <= most).select("a", "a_size", "b", "b_size")
 
 
-def _fragments_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+def _fragments_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, order) -> DataFrame:
     """The sets of ``pairs`` in fragments, from one text of each."""
     compared = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = nodes.join(compared, "node", "left_semi").select("id").distinct()
     chosen = texts.join(wanted, texts.id.eqNullSafe(wanted.id), "left_semi")
-    return stored(chosen.mapInArrow(_fragments(words), "node bigint, part int, grams array<int>"))
+    return stored(chosen.mapInArrow(_fragments(words, order), "node bigint, part int, grams array<bigint>"))
 
 
 def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
@@ -193,19 +235,31 @@ def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     return total.where(100 * F.col("shared") >= percent * (F.col("a_size") + F.col("b_size") - F.col("shared"))).select("a", "b")
 
 
-def _rare_postings(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """N-grams among the rarest of at least two different sets: ``gram``, ``node``, ``size``, ``at``.
+def _global_order(texts: DataFrame, words: int):
+    """The most frequent n-grams with their counts over all texts, sorted by hash and sent to all tasks.
 
-    The order only decides how much has to be compared, not what is found. It
-    puts the most frequent n-grams last, by counts over all texts, and the
-    others in the order of their hashes.
+    They come last in the global order, by count; the others are in the order of
+    their hashes. The order only decides how much has to be compared, not what is found.
     """
     counted = texts.select("text").mapInArrow(_frequent(words), "gram bigint, n bigint")
     top = counted.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(RANKED).toArrow().to_pandas()
     frequent = top["gram"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(frequent)
-    ranks = texts.sparkSession.sparkContext.broadcast((frequent[order], top["n"].to_numpy(np.int64)[order]))
-    rows = texts.select("text").mapInArrow(_prefixes(words, percent, ranks), "key bigint, settled_gram bigint, node bigint, size int, at int")
+    return texts.sparkSession.sparkContext.broadcast((frequent[order], top["n"].to_numpy(np.int64)[order]))
+
+
+def _times(grams: np.ndarray, order) -> np.ndarray:
+    """How often each n-gram stands in the texts if it is among the most frequent; else 0."""
+    frequent, counts = order.value
+    if not len(frequent):
+        return np.zeros(len(grams), np.int64)
+    at = np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)
+    return np.where(frequent[at] == grams, counts[at], 0)
+
+
+def _rare_postings(texts: DataFrame, words: int, percent: int, order) -> DataFrame:
+    """N-grams among the rarest of at least two different sets: ``gram``, ``node``, ``size``, ``at``."""
+    rows = texts.select("text").mapInArrow(_prefixes(words, percent, order), "key bigint, settled_gram bigint, node bigint, size int, at int")
     same = Window.partitionBy("key")
     # Where a block of texts has a gram several times, one of its rows is enough to tell the others
     # and the rest lie under keys of their own, so no key has more rows than there are blocks.
@@ -253,9 +307,8 @@ def _frequent(words: int):
     return run
 
 
-def _prefixes(words: int, percent: int, ranks):
+def _prefixes(words: int, percent: int, order):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, counts = ranks.value
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 grams, names, sizes, places, seen = [], [], [], [], set()
@@ -264,9 +317,7 @@ def _prefixes(words: int, percent: int, ranks):
                     if not len(found) or name in seen:
                         continue
                     seen.add(name)
-                    if len(frequent):
-                        at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
-                        found = found[np.argsort(np.where(frequent[at] == found, counts[at], 0), kind="stable")]
+                    found = found[np.argsort(_times(found, order), kind="stable")]
                     first = len(found) - least_overlap(len(found), percent) + 1
                     grams.append(found[:first])
                     names.append(name)
@@ -288,24 +339,23 @@ def _prefixes(words: int, percent: int, ranks):
     return run
 
 
-def _fragments(words: int):
-    """Sets cut into ranges of hashes. Within its range, an n-gram keeps 32 bits: two of the same
-    pair of sets fall together about once in a million pairs, and then count as one."""
-    cuts = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // FRAGMENTS)
+def _fragments(words: int, order):
+    """Sets cut into fragments of the global order; the most frequent n-grams make up the last one."""
+    cuts = np.arange(1, FRAGMENTS - 1, dtype=np.uint64) * np.uint64(2**64 // (FRAGMENTS - 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 names, parts, grams = [], [], []
                 for found in ngram_sets(block["text"], words):
-                    name = set_digest(found)
-                    for part, piece in enumerate(np.split(found, np.searchsorted(found, cuts))):
+                    name, rare = set_digest(found), _times(found, order) == 0
+                    for part, piece in enumerate([*np.split(found[rare], np.searchsorted(found[rare], cuts)), found[~rare]]):
                         if len(piece):
                             names.append(name)
                             parts.append(part)
-                            grams.append(piece.astype(np.uint32).view(np.int32))
+                            grams.append(piece.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names, pa.int64()), pa.array(parts, pa.int32()), pa.array(grams, pa.list_(pa.int32()))],
+                    [pa.array(names, pa.int64()), pa.array(parts, pa.int32()), pa.array(grams, pa.list_(pa.int64()))],
                     ["node", "part", "grams"])
 
     return run

@@ -42,7 +42,9 @@ def mixed(docs: DataFrame, max_repeats: int = 3, weights: tuple[int, ...] = (1,
     sample: documents are ranked by random odds divided by the odds of their
     inclusion and taken in that order until the target is met as nearly as whole
     documents allow. Inclusion is the missing share of the source, times the
-    positive factor ``favour`` if given. The random numbers come from ``seed``
+    positive factor ``favour``. By default, longer texts are favoured: the factor
+    is the square root of their length in thousands of characters, from 1/2 to 2.
+    The random numbers come from ``seed``
     and the id alone, so reruns agree; rows that share id and source go together.
 
     Returns ``docs`` with ``size``, ``source_size``, ``target``, ``copies`` and
@@ -51,7 +53,9 @@ def mixed(docs: DataFrame, max_repeats: int = 3, weights: tuple[int, ...] = (1,
     that are null or have no words have size 0. A null source is a source.
     """
     names = {c: unused_name(docs, c) for c in ("size", "source_size", "target", "copies", "taken")}
-    factor = F.lit(1.0) if favour is None else F.greatest(favour.cast("double"), F.lit(1e-9))
+    if favour is None:
+        favour = F.least(F.greatest(F.sqrt(F.length(text_column) / 1000), F.lit(0.5)), F.lit(2.0))
+    factor = F.greatest(favour.cast("double"), F.lit(1e-9))
     drawn = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column)), 11) + 0.5) / float(2**53)
     rows = stored(docs.select(F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"),
                               drawn.alias("drawn"), factor.alias("factor")))

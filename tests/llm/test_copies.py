@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from itertools import combinations
 
 import pytest
 
+from estatelake.llm import ngram_join
 from estatelake.llm.components import components
 from estatelake.llm.exact_copies import exact_copies, without_copies
 from estatelake.llm.ngram_join import linked_documents, without_near_copies
@@ -82,6 +84,34 @@ def test_near_copies_leave_one_row_of_each_group(spark):
     assert {r.doc_id for r in found} == {i for i, (_, least) in expected.items() if least == i} | {None}
 
 
+def test_a_crowd_of_unlike_copies(spark, monkeypatch):
+    """Copies of a lost text with a few changes each: most are too far apart to link, though all share n-grams."""
+    monkeypatch.setattr(ngram_join, "BLOCK", 50)
+    found = []
+    similar = ngram_join._similar
+    monkeypatch.setattr(ngram_join, "_similar", lambda pairs, *rest: found.append(pairs.count()) or similar(pairs, *rest))
+    base, chance = words(3, 150), random.Random(1)
+    texts = []
+    for i in range(300):
+        copy = list(base)
+        for at in chance.sample(range(150), 1 + i % 4):
+            copy[at] = f"new{i}-{at}"
+        texts.append(" ".join(copy))
+    docs = rows(texts)
+    got = linked_documents(spark.createDataFrame(docs, SCHEMA), 5, 80)
+    assert {r[0]: (r[1], r[2]) for r in got.collect()} == groups_by_brute_force({d[0]: d[1] for d in docs}, 5, 80)
+    assert sum(found) < 20 * len(texts)
+
+
+def test_very_long_texts_at_the_very_limit(spark):
+    long = [str(i) for i in range(800_003)]
+    docs = [(1, " ".join(long), "", 0), (2, " ".join(long[:680_003]), "", 0), (3, " ".join(long[:679_998]), "", 0)]
+    found = {r.doc_id: r.component_id for r in linked_documents(spark.createDataFrame(docs[:2], SCHEMA), 4, 85).collect()}
+    assert found == {1: 1, 2: 1}
+    found = {r.doc_id: r.component_id for r in linked_documents(spark.createDataFrame(docs[::2], SCHEMA), 4, 85).collect()}
+    assert found == {1: 1, 3: 3}
+
+
 def test_components_of_a_chain_a_ring_and_a_star(spark):
     chain = [(i, i + 1) for i in range(1, 40)]
     ring = [(100 + i, 100 + (i + 1) % 9) for i in range(9)]
