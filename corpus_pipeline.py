@@ -20,15 +20,17 @@ from estatelake.llm.source_mix import repeated_by_mix
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, those that are null or have no letter.
+    """Drop documents whose language can't be told, and name it in ``lang`` where that is null.
 
-    Tables without any labelled text pass unchanged, since nothing can be learned from them.
+    Those dropped are null or have no letter. Tables without any labelled text
+    pass unchanged, since nothing can be learned from them.
     """
     model = trained_languages(docs)
     if not model.languages:
         return docs
     found = identified(docs, model)
-    return found.where(F.col(found.columns[-2]) != UNKNOWN).select(*docs.columns)
+    told = F.col(found.columns[-2])
+    return found.where(told != UNKNOWN).withColumn("lang", F.coalesce("lang", told)).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
