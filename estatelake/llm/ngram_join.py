@@ -30,7 +30,7 @@ FEW = 16
 #: Sets of a larger crowd that one task compares with as many others.
 BLOCK = 4096
 #: N-grams seen at once when frequent ones are counted, and how many of the most frequent are ranked.
-COUNTED_TOGETHER = 4_000_000
+COUNTED_TOGETHER = 1_500_000
 RANKED = 200_000
 
 
@@ -146,20 +146,24 @@ def _groups(near: DataFrame, crowded: DataFrame, nodes: DataFrame, similar: Call
 
     After the first pairs, sets of a crowd that aren't in the group of its most
     typical one yet are compared with every set of another group that they could
-    be similar to.
+    be similar to. At first only as many of these pairs are counted out as could
+    join the groups; then all that are still in different ones.
     """
     links = stored(similar(near))
-    placed = stored(crowded.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
-    more = stored(similar(stored(_apart(placed, nodes, percent).distinct())))
-    return components(links.union(more))
+    for joining in (True, False):
+        placed = stored(crowded.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
+        more = similar(stored(_apart(placed, nodes, percent, joining).distinct()))
+        links = stored(links.union(more))
+    return components(links)
 
 
-def _apart(placed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _apart(placed: DataFrame, nodes: DataFrame, percent: int, joining: bool) -> DataFrame:
     """Pairs of sets in a crowd that are in different groups and whose sketches allow them to be similar.
 
     A crowd is dealt over a grid: its sets outside the main group in columns,
     all of its sets in rows, and each cell compares its sketches at once. So the
-    pairs that are ruled out, nearly all, never become rows.
+    pairs that are ruled out, nearly all, never become rows. With ``joining``, a
+    cell leaves out pairs whose groups other pairs of the cell would join.
     """
     depth = F.struct((F.col("at") / F.col("size")).alias("depth"), "node", "component")
     hubs = placed.groupBy("gram").agg(F.min(depth).alias("hub"), F.count("*").alias("n"))
@@ -180,10 +184,10 @@ def _apart(placed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     places = F.coalesce(places, cells(own("rows"), own("columns"), 1))
     dealt = crowd.select("gram", "node", "size", "at", "component", *SKETCH, F.explode(places).alias("cell"))
     cut = dealt.select("gram", "cell.row", "cell.column", "cell.side", "node", "size", "at", "component", *SKETCH)
-    return cut.groupBy("gram", "row", "column").applyInArrow(_compared(percent), "a bigint, a_size int, b bigint, b_size int")
+    return cut.groupBy("gram", "row", "column").applyInArrow(_compared(percent, joining), "a bigint, a_size int, b bigint, b_size int")
 
 
-def _compared(percent: int) -> Callable[[pa.Table], pa.Table]:
+def _compared(percent: int, joining: bool) -> Callable[[pa.Table], pa.Table]:
     def run(cell: pa.Table) -> pa.Table:
         node, size, at, component, side = (cell[c].to_numpy() for c in ("node", "size", "at", "component", "side"))
         sketches = np.stack([cell[c].to_numpy() for c in SKETCH], 1).view(np.uint64)
@@ -193,7 +197,12 @@ def _compared(percent: int) -> Callable[[pa.Table], pa.Table]:
             most = np.minimum(size[every] - at[every], size[one] - at[one])
             others = every[(component[every] != component[one]) & (100 * most >= percent * (both - most))]
             apart = np.bitwise_count(sketches[others] ^ sketches[one]).sum(1, dtype=np.int64)
-            near = others[(100 + percent) * apart <= (100 - percent) * (size[others] + size[one]).astype(np.int64)]
+            likely = (100 + percent) * apart <= (100 - percent) * (size[others] + size[one]).astype(np.int64)
+            near = others[likely]
+            if joining and len(near):
+                near = near[np.argsort(apart[likely], kind="stable")]
+                groups, nearest = np.unique(component[near], return_index=True)
+                near, component = near[nearest], np.where(np.isin(component, groups), component[one], component)
             found.append(np.stack([np.full(len(near), one), near]))
         a, b = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
         a, b = np.where(node[a] < node[b], a, b), np.where(node[a] < node[b], b, a)
