@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.lake import Lake
-from estatelake.operators import approx, audits, curation, deliveries, hierarchy, reports, revisions, staging
+from estatelake.operators import (
+    approx,
+    audits,
+    curation,
+    deliveries,
+    forecasts,
+    hierarchy,
+    price_index,
+    reports,
+    revisions,
+    staging,
+)
 from estatelake.plans import current_table
 from estatelake.plans import pipeline as P
 from estatelake.plans.incremental import DeliveryIngest
@@ -338,6 +349,18 @@ def trends_as_delivered(spark: SparkSession, landed_dir: str) -> DataFrame:
     return revisions.trends_as_delivered(_monthly(spark, landed_dir))
 
 
+def constant_mix_price_index(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Monthly house and apartment price index over the current rows of sections."""
+    sections = _monthly(spark, landed_dir).where(F.col("echelle_geo") == "section")
+    return price_index.constant_mix_index(revisions.latest_rows(sections))
+
+
+def commune_price_forecast(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Monthly commune prices of the coming year, and of the past year beside the real ones."""
+    communes = _monthly(spark, landed_dir).where(F.col("echelle_geo") == "commune")
+    return forecasts.commune_price_forecast(_write_read(spark, forecasts.monthly_prices(revisions.latest_rows(communes)), "prices"))
+
+
 def approx_distinct_areas_by_month(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Estimated distinct areas per level and month (HyperLogLog++)."""
     return approx.approx_distinct_areas_by_month(_monthly(spark, landed_dir))
@@ -398,9 +421,13 @@ def _write_read(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 def _ingested(spark: SparkSession, landed_dir: str, kind: str, lake: Lake | None) -> DataFrame:
     files, lines = _deliveries(spark, landed_dir)
     out = DeliveryIngest((lake or Lake.fresh(spark, f"ingest-{kind}")).root)
-    first = deliveries.first_deliveries(files, kind)
-    deliveries.quarantine_files(first, lines).write.mode("overwrite").parquet(out.quarantine_path)
-    deliveries.ingest_files(first, lines, kind).write.mode("overwrite").parquet(out.staged_path)
+    fields, renames = deliveries.columns_of(kind)
+    chosen = deliveries.lines_of(deliveries.first_deliveries(files, kind), lines)
+    typed = deliveries.typed_lines(deliveries.parsed_lines(chosen), fields)
+    # Lines are parsed once; only those of the staged level and rejected ones are kept for the two outputs.
+    typed = _write_read(spark, typed.where(F.col("reason").isNotNull() | (F.col("echelle_geo") == staging.DEPARTEMENT)), "parsed")
+    typed.where("reason is not null").select("file_id", "line_no", "line", "reason").write.mode("overwrite").parquet(out.quarantine_path)
+    deliveries.stage_typed(typed, renames).write.mode("overwrite").parquet(out.staged_path)
     return spark.read.parquet(out.staged_path)
 
 
@@ -417,6 +444,24 @@ def ingest_csv_aggregated(spark: SparkSession, landed_dir: str, lake: Lake | Non
     return _ingested(spark, landed_dir, deliveries.AGGREGATED, lake)
 
 
+def rebuild_current_from_csv(spark: SparkSession, landed_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Land the monthly files as a folder of CSV files and build the current table of all levels from it.
+
+    Returns the stored table; rejected lines and rows are stored beside it with their reason.
+    """
+    files, lines = _deliveries(spark, landed_dir)
+    lake = lake or Lake.fresh(spark, "rebuild")
+    first = deliveries.first_deliveries(files, deliveries.MONTHLY)
+    folder, current, rejected = (lake.zone("rebuild", name) for name in ("csv", "area_month_current", "quarantine"))
+    csv_files.write_csv_folder(deliveries.lines_of(first, lines), folder)
+    landed = csv_files.read_csv_folder(spark, folder, lake.zone("rebuild", "lines"))
+    rows = _write_read(spark, deliveries.area_months(deliveries.parsed_lines(landed)), "area-months")
+    rejects = rows.where("reason is not null").select("file_id", "line_no", "reason")
+    rejects.join(landed, ["file_id", "line_no"]).select("file_id", "line_no", "line", "reason").write.mode("overwrite").parquet(rejected)
+    deliveries.current_area_months(rows, first).write.mode("overwrite").parquet(current)
+    return spark.read.parquet(current)
+
+
 def quarantine_bad_lines(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Write and return the rejected delivered lines with their reason."""
     files, lines = _deliveries(spark, landed_dir)

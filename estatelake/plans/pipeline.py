@@ -10,6 +10,7 @@ the independent outputs are still attempted.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -249,21 +250,32 @@ def read_market_report(spark: SparkSession, lake: Lake) -> DataFrame:
 # --- full refresh with resume ---------------------------------------------
 
 REFRESH_OUTPUTS = ("stg_monthly", "stg_aggregated", "bi_trends", "bi_departments", "detail_monthly", "market_report")
-_MARKER_SCHEMA = "output string, status string, row_count bigint"
+_OUTCOME_SCHEMA = "output string, status string, row_count bigint"
+_MARKER_SCHEMA = f"refresh string, {_OUTCOME_SCHEMA}"
 
 
-def _read_marker(spark: SparkSession, lake: Lake, output: str) -> StageOutcome | None:
+def _refresh_id(spark: SparkSession, lake: Lake, resume: bool) -> str:
+    """The id of the refresh to resume, or of a new one, stored before any of its stages runs."""
+    known = L.try_read_parquet(spark, lake.state("refresh")) if resume else None
+    row = None if known is None else known.first()
+    if row is not None:
+        return row["refresh"]
+    refresh = uuid.uuid4().hex
+    spark.createDataFrame([(refresh,)], "refresh string").coalesce(1).write.mode("overwrite").parquet(lake.state("refresh"))
+    return refresh
+
+
+def _read_marker(spark: SparkSession, lake: Lake, output: str, refresh: str) -> StageOutcome | None:
+    """The outcome of ``output`` if this refresh has finished it; markers of earlier ones don't count."""
     df = L.try_read_parquet(spark, lake.state(output))
-    if df is None:
-        return None
-    row = df.first()
+    row = None if df is None or "refresh" not in df.columns else df.where(F.col("refresh") == refresh).first()
     return None if row is None else StageOutcome(row["output"], row["status"], row["row_count"])
 
 
-def _write_marker(spark: SparkSession, lake: Lake, outcome: StageOutcome) -> None:
+def _write_marker(spark: SparkSession, lake: Lake, outcome: StageOutcome, refresh: str) -> None:
     if outcome.status != "done":
         return  # a failed or skipped output is tried again on the next run
-    spark.createDataFrame([(outcome.output, outcome.status, outcome.row_count)], _MARKER_SCHEMA) \
+    spark.createDataFrame([(refresh, outcome.output, outcome.status, outcome.row_count)], _MARKER_SCHEMA) \
         .coalesce(1).write.mode("overwrite").parquet(lake.state(outcome.output))
 
 
@@ -275,20 +287,22 @@ def refresh_all(spark: SparkSession, landed_dir: str, lake: Lake, resume: bool =
     own output; finished stages are not redone. A stage is built only on what
     this refresh has finished, so old outputs never feed new ones; what depends
     on a failed or missing output is skipped, and the rest still runs. With
-    ``resume=False`` existing markers are ignored (and rewritten), for a refresh
-    over new landed data.
+    ``resume=False`` a new refresh begins, for example over new landed data:
+    finished stages of earlier ones no longer count, also when it is resumed
+    itself after a stop.
     """
+    refresh = _refresh_id(spark, lake, resume)
     results: dict[str, StageOutcome] = {}
 
     def run(output: str, needs: str | None, fn) -> None:
-        cached = _read_marker(spark, lake, output) if resume else None
+        cached = _read_marker(spark, lake, output, refresh)
         if cached is not None:
             results[output] = cached
         elif needs and results[needs].status != "done":
             results[output] = StageOutcome(output, "skipped", reason=f"{needs} was not built")
         else:
             results[output] = _guard(output, fn)
-            _write_marker(spark, lake, results[output])
+            _write_marker(spark, lake, results[output], refresh)
 
     def report() -> StageOutcome:
         # The detail table must be registered in this session for the reports.
@@ -319,4 +333,4 @@ def outcomes_frame(spark: SparkSession, outcomes: list[StageOutcome]) -> DataFra
     """Stage outcomes as a table: output, status, row_count; the warehouse copies of curated tables are left out."""
     rows = [(o.output, "done" if o.status == "done" else "skipped", o.row_count if o.status == "done" else None)
             for o in outcomes if o.output in REFRESH_OUTPUTS]
-    return spark.createDataFrame(rows, _MARKER_SCHEMA)
+    return spark.createDataFrame(rows, _OUTCOME_SCHEMA)

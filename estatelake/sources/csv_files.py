@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -188,3 +188,26 @@ def land_csv(spark: SparkSession, csv_path: str, landed_dir: str, table: str,
     observed, obs = with_row_count(csv_scan(spark, csv_path, types), f"land_{table}")
     observed.write.mode("overwrite").parquet(landed_path(landed_dir, table))
     return int(obs.get["rows"])
+
+
+def write_csv_folder(lines: DataFrame, path: str) -> None:
+    """Land delivered lines (``file_id``, ``line_no``, ``line``) as one folder of CSV files, each with its own header."""
+    lines.repartition("file_id").sortWithinPartitions("file_id", "line_no").select(
+        "file_id", "line").write.partitionBy("file_id").mode("overwrite").text(path)
+
+
+def read_csv_folder(spark: SparkSession, path: str, store: str) -> DataFrame:
+    """The lines of a folder of :func:`write_csv_folder` again, numbered from 1 in each file.
+
+    Large files are read in blocks, each by one task; a block's lines are
+    counted first, so that those of the next block go on from there. The lines
+    are kept in ``store`` meanwhile.
+    """
+    raw = spark.read.schema("line string, file_id bigint").text(path)
+    raw.select("file_id", "line", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+               F.monotonically_increasing_id().alias("place")).write.mode("overwrite").parquet(store)
+    rows = spark.read.parquet(store)
+    blocks = rows.groupBy("file_id", "file", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("file_id").orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift"))
+    return rows.join(blocks, ["file", "block"]).select("file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from estatelake.lake import Lake
+from estatelake.plans import jobs
 from estatelake.plans import pipeline as P
 from estatelake.sources import landed as L
 
@@ -26,10 +27,40 @@ def test_refresh_twice_gives_same_outputs(spark, sf0001, lake):
     assert spark.read.parquet(lake.stg_monthly).count() == first["stg_monthly"][1]
 
 
+@pytest.mark.parametrize("stopped", ["stg_aggregated", "bi_trends", "detail_monthly", "market_report"])
+def test_refresh_over_new_data_resumes_after_a_stop(spark, sf0001, lake, tmp_path, monkeypatch, stopped):
+    """What an earlier refresh finished over old data must not count when the new one is restarted."""
+    old = tmp_path / "old"
+    for table in ("area_month_stats", "area_period_stats"):
+        landed = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        landed.sample(0.5, seed=1).write.parquet(f"{old}/{table}.parquet")
+    P.refresh_all(spark, str(old), lake)
+    guard = P._guard
+
+    def stopping(output, build):
+        if output == stopped:
+            raise KeyboardInterrupt
+        return guard(output, build)
+
+    monkeypatch.setattr(P, "_guard", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        P.refresh_all(spark, sf0001, lake, resume=False)
+    monkeypatch.setattr(P, "_guard", guard)
+    restarted = _counts(P.refresh_all(spark, sf0001, lake))
+    assert restarted == _counts(P.refresh_all(spark, sf0001, Lake.fresh(spark, "test-lake-clean")))
+
+
+def test_a_users_sql_runs_over_the_warehouse(spark, sf0001):
+    found = jobs.sql_query(spark, sf0001, "SELECT count(*) AS n, min(date_mutation) AS first FROM detail_monthly")
+    staged = jobs.stage_monthly(spark, sf0001)
+    assert [tuple(r) for r in found.collect()] == [(staged.count(), staged.agg({"date_mutation": "min"}).first()[0])]
+
+
 def test_refresh_resumes_after_a_stop(spark, sf0001, lake):
     # A run that stopped after staging: only the monthly staging finished.
     P.stage_monthly(spark, sf0001, lake)
-    P._write_marker(spark, lake, P.StageOutcome("stg_monthly", "done", spark.read.parquet(lake.stg_monthly).count()))
+    done = P.StageOutcome("stg_monthly", "done", spark.read.parquet(lake.stg_monthly).count())
+    P._write_marker(spark, lake, done, P._refresh_id(spark, lake, resume=False))
     resumed = _counts(P.refresh_all(spark, sf0001, Lake(lake.root)))
     fresh = _counts(P.refresh_all(spark, sf0001, Lake.fresh(spark, "test-lake-fresh")))
     assert resumed == fresh
