@@ -228,7 +228,8 @@ def _alike(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 def _fragments_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, order) -> DataFrame:
     """The sets of ``pairs`` in fragments, from one text of each."""
     compared = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = nodes.join(compared, "node", "left_semi").select("id").distinct()
+    # Stored, its size is known before the join, so that texts aren't moved if few of them are wanted.
+    wanted = stored(nodes.join(compared, "node", "left_semi").select("id").distinct())
     chosen = texts.join(wanted, texts.id.eqNullSafe(wanted.id), "left_semi")
     return stored(chosen.mapInArrow(_fragments(words, order), "node bigint, part int, grams array<bigint>"))
 
