@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -84,10 +85,10 @@ def _bytes(piece) -> bytes:
 def encoded_pieces(docs: DataFrame, model: PieceModel, checked: int = 4, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode whole texts: ``id_column``, ``ids`` (array of int), ``n_ids`` and ``verified``.
 
-    Null counts as empty and has no ids. In each block of texts, the ``checked``
-    shortest are also encoded by the SentencePiece library: ``verified`` says
-    whether its ids are the same, and is null for the others. Where they differ,
-    its ids are returned. The tokenizers library uses ``RAYON_NUM_THREADS``
+    Null counts as empty and has no ids. In each block of texts, ``checked`` ones,
+    drawn by a hash of the text, are also encoded by the SentencePiece library:
+    ``verified`` says whether its ids are the same, and is null for the others.
+    Where any differ, the whole block gets that library's ids. The tokenizers library uses ``RAYON_NUM_THREADS``
     threads in each task, two by default. Other columns are ignored.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -131,10 +132,10 @@ def _encoded(shared, checked: int):
                 ids, counts = encode(pa.array(spaced, pa.large_string()))
                 ids = np.split(ids, np.cumsum(counts)[:-1])
                 verified = [None] * len(texts)
-                for i in sorted(range(len(texts)), key=lambda i: len(texts[i]))[:checked]:
-                    expected = np.array(original.encode(texts[i]), np.int32)
-                    verified[i] = np.array_equal(expected, ids[i])
-                    ids[i] = expected
+                for i in sorted(range(len(texts)), key=lambda i: crc32(texts[i].encode()))[:checked]:
+                    verified[i] = np.array_equal(original.encode(texts[i]), ids[i])
+                if False in verified:
+                    ids = [np.array(original.encode(text), np.int32) for text in texts]
                 yield pa.RecordBatch.from_arrays(
                     [block["id"], pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64()), pa.array(verified, pa.bool_())],
                     ["id", "ids", "n_ids", "verified"])

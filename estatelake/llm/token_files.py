@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -66,8 +67,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     """Encode whole texts, put ``end_id`` after each, and write the ids to token files in ``folder``.
 
     ``id_column`` must hold integers; rows with a null id come first, repeated
-    ids stay side by side. Null texts count as empty. Special tokens written out
-    in a text are ordinary text. Each file takes about ``file_bytes`` of text.
+    ids stay side by side. Null texts count as empty. A special token written out
+    in a text gets its own id, as the tokenizer does it by default. Each file
+    takes about ``file_bytes`` of text.
     ``folder`` is one that all executors reach. A task that runs again writes a
     new file, and only files of finished tasks are listed in the result:
     ``file``, ``n_docs``, ``n_tokens`` and ``start``, the ids in all files before.
@@ -95,19 +97,32 @@ def _uri(folder: str) -> str:
     return f"file://{folder[5:]}" if folder.startswith("file:/") and not folder.startswith("file://") else folder
 
 
+def _holding(texts: pa.Array, words: list[str]) -> dict[int, str]:
+    """The texts that hold one of ``words``, by their place."""
+    places = {i for word in words for i in pc.indices_nonzero(pc.match_substring(texts, word).fill_null(False)).to_pylist()}
+    return {i: texts[i].as_py() for i in sorted(places)}
+
+
 def _written(model, folder: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         encode = UnitEncoder(lambda units: [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)], byte_level_cuts)
         kind = "<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 2**16 else "<u4"
         parts, sizes, docs, nameless = [], [], [], 0
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 ids, counts = encode(block["text"])
+                # Tokens added to the vocabulary are looked for in the whole text, so units don't do for these.
+                marked = _holding(block["text"], added)
+                if marked:
+                    each = np.split(ids, np.cumsum(counts)[:-1])
+                    for i, text in marked.items():
+                        each[i] = np.array(tokenizer.encode(text, add_special_tokens=False).ids, ids.dtype)
+                    ids, counts = np.concatenate(each), np.array([len(e) for e in each])
                 parts.append(np.insert(ids.astype(kind), np.cumsum(counts), end_id))
                 sizes.append(counts + 1)
                 docs.append(block["id"].drop_null().to_numpy())

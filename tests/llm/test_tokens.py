@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -46,7 +48,6 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs):
 
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     files = write_token_files(docs, path, scratch_dir(spark, "tokens"), 2, file_bytes=10_000)
     assert files.count() > 1
     got = sorted(((r.start, r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in read_token_files(files).collect()))
@@ -75,6 +76,17 @@ def test_pieces_equal_the_original_library_and_decode_to_the_text(docs):
     assert texts == {r.doc_id: r.text or "" for r in docs.collect()}
 
 
+def test_other_ids_than_the_original_librarys_are_replaced_in_all_texts(docs):
+    """The tokenizer is broken on purpose: without merges it gives single characters."""
+    model = piece_model(os.path.join(FOLDER, "piece_bpe_32k.model"))
+    rules = json.loads(model.tokenizer)
+    rules["model"]["merges"] = []
+    some = docs.where("length(text) > 3").coalesce(1)
+    got = encoded_pieces(some, replace(model, tokenizer=json.dumps(rules)), checked=2).collect()
+    right = {r.doc_id: r.ids for r in encoded_pieces(some, model, checked=100).collect()}
+    assert False in {r.verified for r in got} and {r.doc_id: r.ids for r in got} == right
+
+
 def test_fingerprints_follow_edits_and_order(spark):
     rng = random.Random(4)
     text = [f"w{rng.randrange(10**6)}" for _ in range(400)]
