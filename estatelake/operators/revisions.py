@@ -56,17 +56,21 @@ def trends_as_delivered(landed: DataFrame) -> DataFrame:
     A delivery changes a month's totals by what its area-months say now less
     what they said before, so each delivered row is counted once and not again
     for every later delivery. Prices are summed as decimals: a replaced price
-    leaves no rounding residue. Prices that are not finite are left out.
+    leaves no rounding residue. Those that are not finite are counted instead,
+    and make the mean what plain addition gives.
     """
-    price = F.col("moy_prix_m2_apt_maison").try_cast("decimal(24,8)")
+    given = F.col("moy_prix_m2_apt_maison")
+    price = given.try_cast("decimal(24,8)")
+    endless = {"n_nan": F.isnan(given), "n_up": given == float("inf"), "n_down": given == float("-inf")}
     rows = landed.where(F.col("annee_mois").isNotNull())
     delivered = rows.distinct().groupBy(*KEY, "date_extraction").agg(
         F.coalesce(F.sum("nb_ventes_maison"), F.lit(0)).alias("nb_ventes_maison"),
         F.coalesce(F.sum("nb_ventes_appartement"), F.lit(0)).alias("nb_ventes_appartement"),
         F.coalesce(F.sum(price), F.lit(0).cast("decimal(24,8)")).alias("prices"),
         F.count(price).alias("n_prices"),
+        *(F.count_if(found).alias(name) for name, found in endless.items()),
     )
-    figures = ("nb_ventes_maison", "nb_ventes_appartement", "prices", "n_prices")
+    figures = ("nb_ventes_maison", "nb_ventes_appartement", "prices", "n_prices", *endless)
     earlier = Window.partitionBy(*KEY).orderBy("date_extraction")
     is_new = (F.row_number().over(earlier) == 1) & F.col("code_geo").isNotNull()
     changes = delivered.select(
@@ -87,5 +91,7 @@ def trends_as_delivered(landed: DataFrame) -> DataFrame:
         "echelle_geo", "annee_mois", F.col("instant").alias("date_extraction"), "n_areas",
         F.col("nb_ventes_maison").cast("bigint").alias("nb_ventes_maison"),
         F.col("nb_ventes_appartement").cast("bigint").alias("nb_ventes_appartement"),
-        F.when(F.col("n_prices") > 0, F.col("prices").cast("double") / F.col("n_prices")).alias("moy_prix_m2_apt_maison"),
+        F.when((F.col("n_nan") > 0) | ((F.col("n_up") > 0) & (F.col("n_down") > 0)), float("nan"))
+        .when(F.col("n_up") > 0, float("inf")).when(F.col("n_down") > 0, float("-inf"))
+        .when(F.col("n_prices") > 0, F.col("prices").cast("double") / F.col("n_prices")).alias("moy_prix_m2_apt_maison"),
     )

@@ -7,6 +7,7 @@ lettered codes, missing-value tokens, quoting, rows of other levels.
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from estatelake.functions.codes import zero_pad_code
 from estatelake.functions.measures import percent_change, round_measure
 from estatelake.functions.names import check_unique_names, clean_header_name
-from estatelake.operators import curation, reports, staging
+from estatelake.operators import curation, reports, revisions, staging
 from estatelake.sources.csv_files import csv_scan
 
 MONTHLY_DIRTY = (
@@ -305,3 +306,13 @@ def test_csv_folder_with_two_column_orders_is_rejected(spark, tmp_path):
     (folder / "b.csv").write_text("libelle_geo,code_geo\nAisne,02\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
         csv_scan(spark, str(folder)).collect()
+
+
+def test_mean_as_delivered_follows_prices_that_are_not_finite(spark):
+    """Made-up deliveries: area 1 first has no number as price, then an infinite one, then a plain one."""
+    rows = [("1", 1, float("nan")), ("2", 1, 100.0), ("1", 2, float("inf")), ("1", 3, 300.0)]
+    df = spark.createDataFrame(
+        [("commune", code, "2024-01", 1, 1, price, datetime(2024, month, 1)) for code, month, price in rows],
+        "echelle_geo string, code_geo string, annee_mois string, nb_ventes_maison int, nb_ventes_appartement int, moy_prix_m2_apt_maison double, date_extraction timestamp")
+    means = [r.moy_prix_m2_apt_maison for r in revisions.trends_as_delivered(df).orderBy("date_extraction").collect()]
+    assert math.isnan(means[0]) and means[1:] == [float("inf"), 200.0]
