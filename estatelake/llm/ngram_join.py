@@ -118,6 +118,8 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_c
     """
     found = linked_documents(docs, words, percent, id_column, text_column)
     gone = found.groupBy(F.col(id_column).alias("gone")).agg(F.bool_and(F.col("component_id") < F.col(id_column)).alias("all")).where("all").select("gone")
+    # Stored, its size is known before the join, so that documents aren't moved if few of them go.
+    gone = stored(gone)
     return docs.join(gone, docs[id_column] == gone["gone"], "left_anti")
 
 
