@@ -12,6 +12,8 @@ committed batches only, so:
   ingest never touch each other's batches;
 * a file name already ingested by a committed batch is skipped as a
   re-delivery, whichever batch its copy falls in;
+* a batch can take a share of the backlog, so the number of batches hardly
+  grows with the number of files that wait;
 * the final staged rows equal a single full ingest.
 
 The same batch step serves the Structured Streaming version, where the
@@ -20,12 +22,14 @@ stream's batch id plays the role of ``k`` and its checkpoint names the writer.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.operators import deliveries
+from estatelake.operators.staging import DEPARTEMENT
 from estatelake.sources.landed import try_read_parquet
 
 #: Names the batches of incremental runs.
@@ -44,6 +48,10 @@ class DeliveryIngest:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def parsed_path(self) -> str:
+        return f"{self.root}/parsed"
+
     @property
     def done_path(self) -> str:
         return f"{self.root}/_done"
@@ -75,10 +83,7 @@ class DeliveryIngest:
         first = deliveries.first_deliveries(files).persist()
         try:
             monthly = first.where(F.col("kind") == deliveries.MONTHLY)
-            deliveries.ingest_files(monthly, lines, deliveries.MONTHLY, listed=True) \
-                .write.mode("overwrite").parquet(f"{self.staged_path}/batch={batch}")
-            deliveries.quarantine_files(monthly, lines, listed=True) \
-                .write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch}")
+            self.write_parsed(deliveries.lines_of(monthly, lines, listed=True), deliveries.MONTHLY, f"/batch={batch}")
             batch_files.select(
                 F.lit(batch).alias("batch"), F.lit(writer).alias("writer"), F.lit(batch_id).cast("bigint").alias("number"),
                 "file_id", "file_name",
@@ -86,28 +91,49 @@ class DeliveryIngest:
         finally:
             first.unpersist()
 
-    def run_next(self, spark: SparkSession, files: DataFrame, lines: DataFrame, max_files: int) -> bool:
-        """Ingest the next ``max_files`` pending files in arrival order; False when none is left.
+    def write_parsed(self, lines: DataFrame, kind: str, folder: str = "") -> None:
+        """Parse ``lines`` once and overwrite ``folder`` of the staged rows and of the quarantined lines with them.
 
-        The batch boundary is the last of the first ``max_files`` pending
-        files, found with a distributed top-k and used as a scalar subquery,
-        so no file list passes through the driver.
+        Between the two only lines of the staged level and rejected ones are kept.
+        """
+        fields, renames = deliveries.columns_of(kind)
+        typed = deliveries.typed_lines(deliveries.parsed_lines(lines), fields)
+        kept = typed.where(F.col("reason").isNotNull() | (F.col("echelle_geo") == DEPARTEMENT))
+        kept.write.mode("overwrite").parquet(self.parsed_path + folder)
+        parsed = lines.sparkSession.read.schema(kept.schema).parquet(self.parsed_path + folder)
+        parsed.where("reason is not null").select("file_id", "line_no", "line", "reason") \
+            .write.mode("overwrite").parquet(self.quarantine_path + folder)
+        deliveries.stage_typed(parsed, renames).write.mode("overwrite").parquet(self.staged_path + folder)
+
+    def run_next(self, spark: SparkSession, files: DataFrame, lines: DataFrame, max_files: int,
+                 backlog_share: float = 0) -> bool:
+        """Ingest the next pending files in arrival order; False when none is left.
+
+        A batch takes ``max_files`` files, or ``backlog_share`` of all pending
+        ones where that is more. Its boundary is the last of these files, found
+        with a distributed top-k and used as a scalar subquery, so no file list
+        passes through the driver.
         """
         done = self.done(spark)
         pending = files if done is None else files.join(done.select("file_id"), "file_id", "left_anti")
-        if pending.limit(1).count() == 0:
+        waiting = pending.count()
+        if waiting == 0:
             return False
+        size = max(max_files, math.ceil(backlog_share * waiting))
         order = F.struct(F.col("delivered_at"), F.col("file_id"))
-        bound = pending.select(order.alias("o")).orderBy("o").limit(max_files).agg(F.max("o"))
+        bound = pending.select(order.alias("o")).orderBy("o").limit(size).agg(F.max("o"))
         batch = pending.where(order <= bound.scalar())
         self.ingest_batch(spark, batch, lines, self.next_batch_id(spark))
         return True
 
     def run(self, spark: SparkSession, files: DataFrame, lines: DataFrame, max_files: int = 100,
-            max_batches: int | None = None) -> int:
-        """Ingest batches until every file is done (or ``max_batches`` ran); returns batches run."""
+            max_batches: int | None = None, backlog_share: float = 0) -> int:
+        """Ingest batches until every file is done (or ``max_batches`` ran); returns batches run.
+
+        See ``run_next`` for the size of a batch.
+        """
         n = 0
-        while (max_batches is None or n < max_batches) and self.run_next(spark, files, lines, max_files):
+        while (max_batches is None or n < max_batches) and self.run_next(spark, files, lines, max_files, backlog_share):
             n += 1
         return n
 

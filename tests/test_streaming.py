@@ -7,11 +7,14 @@ stored result must equal the batch computation over all rows.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from estatelake.lake import Lake
 from estatelake.operators import curation, deliveries, revisions, staging
+from estatelake.plans import jobs
 from estatelake.plans.current_table import CurrentTable
 from estatelake.plans.incremental import DeliveryIngest
 from estatelake.sources import landed as L
@@ -101,6 +104,21 @@ def test_incremental_ingest_resumes_after_a_crash(spark, delivered):
     assert same_rows(rows_of(resumed.quarantined(spark)), rows_of(deliveries.quarantine_files(monthly, lines)))
 
 
+def test_a_long_backlog_takes_few_batches(spark, tmp_path):
+    # Forty small files, made up for the test; every fifth is a repeat of the first.
+    files = [(i, f"stats_{i if i % 5 else 0}.csv", "monthly", datetime(2025, 4, 1 + i % 7), None) for i in range(40)]
+    lines = [(i, n, line) for i in range(40) for n, line in ((1, "code_geo,echelle_geo"), (2, f"{i},departement"), (3, "x"))]
+    files = spark.createDataFrame(files, "file_id bigint, file_name string, kind string, delivered_at timestamp, declared_lines bigint")
+    lines = spark.createDataFrame(lines, "file_id bigint, line_no bigint, line string")
+    files.write.parquet(L.landed_path(str(tmp_path), L.EXTRACT_FILES))
+    lines.write.parquet(L.landed_path(str(tmp_path), L.EXTRACT_LINES))
+    lake = Lake.fresh(spark, "test-backlog")
+    staged = jobs.resume_deliveries(spark, str(tmp_path), lake=lake)
+    assert rows_of(staged) == rows_of(deliveries.ingest(files, lines)) and staged.count() == 33
+    done = DeliveryIngest(lake.root).done(spark)
+    assert done.count() == 40 and 1 < done.select("batch").distinct().count() <= 6
+
+
 def test_stream_ingest_matches_full_ingest(spark, delivered):
     files, lines = delivered
     lake = Lake.fresh(spark, "test-stream-ingest")
