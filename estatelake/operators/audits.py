@@ -84,11 +84,17 @@ def revision_changes(df: DataFrame) -> DataFrame:
 
 
 def delivery_summary(df: DataFrame) -> DataFrame:
-    """Per delivery instant: rows, distinct area-months (NULL month is one value) and months covered."""
-    return df.groupBy("date_extraction").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct(*KEY)).alias("n_keys"),
-        F.count_distinct("annee_mois").alias("n_months"),
+    """Per delivery instant: rows, distinct area-months (NULL month is one value) and months covered.
+
+    Rows are counted per area-month, then per month, then per delivery. Distinct
+    counts side by side would multiply the rows and sort them all.
+    """
+    keys = df.groupBy("date_extraction", *KEY).agg(F.count(F.lit(1)).alias("n_rows"))
+    months = keys.groupBy("date_extraction", "annee_mois").agg(F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_keys"))
+    return months.groupBy("date_extraction").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_keys").alias("n_keys"),
+        F.count("annee_mois").alias("n_months"),
         F.min("annee_mois").alias("min_month"),
         F.max("annee_mois").alias("max_month"),
     )

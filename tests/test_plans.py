@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from estatelake.operators import deliveries, hierarchy, revisions
+from estatelake.operators import audits, deliveries, hierarchy, revisions
 from estatelake.plans import jobs
 from estatelake.sources import landed as L
 
@@ -58,3 +58,10 @@ def test_ancestry_scans_the_landed_table_once(spark, sf001):
     monthly = spark.read.parquet(L.landed_path(sf001, L.AREA_MONTH_STATS))
     plan = _executed_plan(hierarchy.area_ancestry(monthly))
     assert plan.count("area_month_stats") == 0  # the checkpointed area table is read instead
+
+
+def test_delivery_summary_neither_multiplies_nor_sorts_the_landed_rows(spark, sf001):
+    monthly = spark.read.parquet(L.landed_path(sf001, L.AREA_MONTH_STATS))
+    plan = _executed_plan(audits.delivery_summary(monthly)).split("Initial Plan")[0]
+    assert "Expand" not in plan
+    assert re.search(r"HashAggregate\(keys=\[date_extraction#\d+, echelle_geo", plan)
