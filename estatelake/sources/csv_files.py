@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from estatelake.functions.csvtext import MISSING_TOKENS
 from estatelake.functions.names import check_unique_names, clean_header_name
+from estatelake.operators.joins import broadcast_if_small
 
 BOM = "\ufeff"
 
@@ -190,6 +191,10 @@ def land_csv(spark: SparkSession, csv_path: str, landed_dir: str, table: str,
     return int(obs.get["rows"])
 
 
+#: Blocks of files whose first line numbers are sent to all tasks.
+MAX_BROADCAST_BLOCKS = 200_000
+
+
 def write_csv_folder(lines: DataFrame, path: str) -> None:
     """Land delivered lines (``file_id``, ``line_no``, ``line``) as one folder of CSV files, each with its own header."""
     lines.repartition("file_id").sortWithinPartitions("file_id", "line_no").select(
@@ -209,5 +214,6 @@ def read_csv_folder(spark: SparkSession, path: str, store: str) -> DataFrame:
     rows = spark.read.parquet(store)
     blocks = rows.groupBy("file_id", "file", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     before = Window.partitionBy("file_id").orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    # Few beside the lines: once they are broadcast, no line is moved to be numbered.
     blocks = blocks.select("file", "block", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1 - F.col("first")).alias("shift"))
-    return rows.join(blocks, ["file", "block"]).select("file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+    return rows.join(broadcast_if_small(blocks, MAX_BROADCAST_BLOCKS), ["file", "block"]).select("file_id", (F.col("place") + F.col("shift")).alias("line_no"), "line")

@@ -48,3 +48,15 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(got) == rows
+
+
+def test_lines_are_numbered_without_moving_them(spark, tmp_path):
+    write_csv_folder(spark.createDataFrame([(i, k, f"{k}") for i in range(3) for k in (1, 2)], LINES), f"{tmp_path}/csv")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        numbered = read_csv_folder(spark, f"{tmp_path}/csv", f"{tmp_path}/lines")
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
