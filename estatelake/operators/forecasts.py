@@ -34,9 +34,8 @@ def commune_price_forecast(prices: DataFrame) -> DataFrame:
     24 rows: ``prix_prevu`` beside the real price ``prix_reel`` and the latest
     price known when the forecast was made, ``prix_naif``.
     """
-    last = F.broadcast(prices.agg(F.max("month").alias("last")))
-    origins = last.select("last", F.explode(F.array(F.col("last") - AHEAD, F.col("last"))).alias("origin"))
-    known = prices.join(F.broadcast(origins), prices.month <= F.col("origin"))
+    dated = prices.withColumn("last", prices.agg(F.max("month")).scalar())
+    known = dated.withColumn("origin", F.explode(F.array(F.col("last") - AHEAD, F.col("last")))).where("month <= origin")
 
     log = F.ln("price")
     market = known.groupBy("origin", "month").agg(F.percentile_approx(log, 0.5, 10_000).alias("market"))
