@@ -23,8 +23,10 @@ from estatelake.llm.scratch import stored
 from estatelake.llm.wordhash import GOLDEN, mix, text_blocks, words_of
 
 FRAGMENTS = 8
-#: Columns of a set's sketch, 64 bits each.
-SKETCH = [f"bits{k}" for k in range(16)]
+#: Bits of a set's sketch, at least and at most; in between, it has one or two for each n-gram.
+SKETCH_BITS = 256, 32768
+#: Two sets and their sizes; ``a`` is the smaller name.
+PAIR = ["a", "a_size", "b", "b_size"]
 #: Sets that may share an n-gram and still all make pairs at once.
 FEW = 16
 #: Sets of a larger crowd that one task compares with as many others.
@@ -57,15 +59,38 @@ def set_digest(grams: np.ndarray) -> int:
     return int(mix(total).view(np.int64)[0])
 
 
-def set_sketch(grams: np.ndarray) -> np.ndarray:
+def set_sketch(grams: np.ndarray) -> bytes:
     """For each class of n-grams, whether the set has an odd number of them.
 
     An n-gram that only one of two sets has changes one bit, so the sets differ
-    in at least as many n-grams as their sketches differ in bits.
+    in at least as many n-grams as their sketches differ in bits. There are more
+    classes for a larger set, always a power of two.
     """
-    classes = 64 * len(SKETCH)
+    classes = min(max(SKETCH_BITS[0], 1 << len(grams).bit_length()), SKETCH_BITS[1])
     times = np.bincount((grams % np.uint64(classes)).astype(np.int64), minlength=classes)
-    return np.packbits((times & 1).astype(np.uint8)).view(np.int64)
+    return np.packbits((times & 1).astype(np.uint8)).tobytes()
+
+
+class Sketches:
+    """Compares sketches by their place in a list; the longer of two is folded to the length of the other."""
+
+    def __init__(self, sketches: list[bytes]):
+        self.lengths = np.array([len(s) // 8 for s in sketches], np.int64)
+        self.folded = {n: np.zeros((len(sketches), n), np.uint64) for n in np.unique(self.lengths).tolist()}
+        for own in self.folded:
+            rows = np.flatnonzero(self.lengths == own)
+            whole = np.frombuffer(b"".join(sketches[i] for i in rows), np.uint64)
+            for n, table in self.folded.items():
+                if n <= own:
+                    table[rows] = np.bitwise_xor.reduce(whole.reshape(len(rows), own // n, n), axis=1)
+
+    def apart(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Number of bits in which the sketches at places ``one`` and ``other`` differ, pair by pair."""
+        common, bits = np.minimum(self.lengths[one], self.lengths[other]), np.zeros(len(one), np.int64)
+        for n in np.unique(common).tolist():
+            at = common == n
+            bits[at] = np.bitwise_count(self.folded[n][one[at]] ^ self.folded[n][other[at]]).sum(1, dtype=np.int64)
+        return bits
 
 
 def least_overlap(size: int, percent: int) -> int:
@@ -91,9 +116,8 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    sketch = "".join(f", {c} bigint" for c in SKETCH)
-    sets = stored(texts.mapInArrow(_digests(words), f"id {kind}, n_shingles bigint, node bigint{sketch}"))
-    nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), *(F.min(c).alias(c) for c in SKETCH))
+    sets = stored(texts.mapInArrow(_digests(words), f"id {kind}, n_shingles bigint, node bigint, sketch binary"))
+    nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.min("sketch").alias("sketch"))
     order = _global_order(texts, words)
     near, crowded = _first_pairs(_rare_postings(texts, words, percent, order), percent)
 
@@ -139,26 +163,44 @@ def _first_pairs(postings: DataFrame, percent: int) -> tuple[DataFrame, DataFram
     star = crowded.select(F.col("hub.node").alias("a"), F.col("hub.size").alias("a_size"), F.col("hub.at").alias("a_at"),
                           F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("at").alias("b_at"))
     star = star.where((F.col("a") != F.col("b")) & _possible(percent))
-    columns = ["a", "a_size", "b", "b_size"]
-    return pairs.select(columns).union(star.select(columns)).distinct(), crowded.select("gram", "node", "size", "at")
+    swapped = F.col("a") > F.col("b")
+    star = star.select(*(F.when(swapped, F.col(other)).otherwise(F.col(own)).alias(own) for own, other in zip(PAIR, PAIR[2:] + PAIR[:2])))
+    return pairs.select(PAIR).union(star).distinct(), crowded.select("gram", "node", "size", "at").distinct()
 
 
 def _groups(near: DataFrame, crowded: DataFrame, nodes: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Components of all sets that are similar enough, as ``node`` and ``component``.
 
-    After the first pairs, sets of a crowd that aren't in the group of its most
-    typical one yet are compared with every set of another group that they could
-    be similar to. At first only as many of these pairs are counted out as could
-    join the groups; then all that are still in different ones.
+    Of the ``near`` pairs, one for each set is counted out first, which joins
+    most groups, and then those that are still in different ones. Sets of a crowd
+    that aren't in the group of its most typical one yet are compared with every
+    set of another group that they could be similar to. At first only as many of
+    these pairs are counted out as could join the groups; then all that are still
+    in different ones.
     """
-    links = stored(similar(near))
+    first = stored(_one_each(near))
+    links = stored(similar(first))
+    rest = near.join(first, ["a", "b"], "left_anti").select(PAIR)
     for joining in (True, False):
-        placed = stored(crowded.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
-        more = similar(stored(_apart(placed, nodes, percent, joining).distinct()))
-        links = stored(links.union(more))
+        groups = stored(components(links))
+        placed = stored(crowded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        likely = _apart(placed, nodes, percent, joining)
+        if joining:
+            a, b = (groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")) for side in "ab")
+            split = F.coalesce("a_group", "a") != F.coalesce("b_group", "b")
+            likely = likely.union(rest.join(a, "a", "left").join(b, "b", "left").where(split).select(PAIR))
+        links = stored(links.union(similar(stored(likely.distinct()))))
     return components(links)
 
 
+def _one_each(pairs: DataFrame) -> DataFrame:
+    """For each set of ``pairs``, the one with the smallest other set."""
+    ends = pairs.union(pairs.select("b", "b_size", "a", "a_size"))
+    least = ends.groupBy("a", "a_size").agg(F.min("b").alias("b"))
+    chosen = least.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs.join(chosen, ["a", "b"], "left_semi").select(PAIR)
+
+
 def _apart(placed: DataFrame, nodes: DataFrame, percent: int, joining: bool) -> DataFrame:
     """Pairs of sets in a crowd that are in different groups and whose sketches allow them to be similar.
 
@@ -184,21 +226,21 @@ def _apart(placed: DataFrame, nodes: DataFrame, percent: int, joining: bool) ->
 
     places = F.when(F.col("outside"), F.concat(cells(own("rows"), own("columns"), 1), cells(own("rows"), own("columns"), 0)))
     places = F.coalesce(places, cells(own("rows"), own("columns"), 1))
-    dealt = crowd.select("gram", "node", "size", "at", "component", *SKETCH, F.explode(places).alias("cell"))
-    cut = dealt.select("gram", "cell.row", "cell.column", "cell.side", "node", "size", "at", "component", *SKETCH)
+    dealt = crowd.select("gram", "node", "size", "at", "component", "sketch", F.explode(places).alias("cell"))
+    cut = dealt.select("gram", "cell.row", "cell.column", "cell.side", "node", "size", "at", "component", "sketch")
     return cut.groupBy("gram", "row", "column").applyInArrow(_compared(percent, joining), "a bigint, a_size int, b bigint, b_size int")
 
 
 def _compared(percent: int, joining: bool) -> Callable[[pa.Table], pa.Table]:
     def run(cell: pa.Table) -> pa.Table:
         node, size, at, component, side = (cell[c].to_numpy() for c in ("node", "size", "at", "component", "side"))
-        sketches = np.stack([cell[c].to_numpy() for c in SKETCH], 1).view(np.uint64)
+        sketches = Sketches(cell["sketch"].to_pylist())
         every, found = np.flatnonzero(side == 1), []
         for one in np.flatnonzero(side == 0):
             both = size[every] + size[one]
             most = np.minimum(size[every] - at[every], size[one] - at[one])
             others = every[(component[every] != component[one]) & (100 * most >= percent * (both - most))]
-            apart = np.bitwise_count(sketches[others] ^ sketches[one]).sum(1, dtype=np.int64)
+            apart = sketches.apart(others, np.full(len(others), one))
             likely = (100 + percent) * apart <= (100 - percent) * (size[others] + size[one]).astype(np.int64)
             near = others[likely]
             if joining and len(near):
@@ -221,10 +263,22 @@ def _possible(percent: int) -> Column:
 
 def _alike(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs without those whose sketches differ in more bits than similar sets have n-grams apart."""
-    a, b = (nodes.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in SKETCH)) for side in "ab")
-    apart = reduce(add, (F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in SKETCH))
-    most = (100 - percent) * (F.col("a_size") + F.col("b_size"))
-    return pairs.join(a, "a").join(b, "b").where((100 + percent) * apart <= most).select("a", "a_size", "b", "b_size")
+    a, b = (nodes.select(F.col("node").alias(side), F.col("sketch").alias(f"{side}_sketch")) for side in "ab")
+    return pairs.join(a, "a").join(b, "b").select(*PAIR, "a_sketch", "b_sketch").mapInArrow(
+        _likely(percent), "a bigint, a_size int, b bigint, b_size int")
+
+
+def _likely(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2000):
+                pairs = batch.slice(start, 2000)
+                one = np.arange(pairs.num_rows)
+                apart = Sketches(pairs["a_sketch"].to_pylist() + pairs["b_sketch"].to_pylist()).apart(one, one + len(one))
+                sizes = pairs["a_size"].to_numpy().astype(np.int64) + pairs["b_size"].to_numpy()
+                yield pairs.select(PAIR).filter(pa.array((100 + percent) * apart <= (100 - percent) * sizes))
+
+    return run
 
 
 def _fragments_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, order) -> DataFrame:
@@ -271,13 +325,16 @@ def _times(grams: np.ndarray, order) -> np.ndarray:
 
 def _rare_postings(texts: DataFrame, words: int, percent: int, order) -> DataFrame:
     """N-grams among the rarest of at least two different sets: ``gram``, ``node``, ``size``, ``at``."""
-    rows = texts.select("text").mapInArrow(_prefixes(words, percent, order), "key bigint, settled_gram bigint, node bigint, size int, at int")
+    rows = texts.select("text").mapInArrow(_prefixes(words, percent, order), "key bigint, settled_gram bigint, node bigint, size int, left int")
     same = Window.partitionBy("key")
     # Where a block of texts has a gram several times, one of its rows is enough to tell the others
     # and the rest lie under keys of their own, so no key has more rows than there are blocks.
-    shared = rows.select("*", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"))
-    shared = shared.where("settled_gram is not null or low < high")
-    return stored(shared.select(F.coalesce("settled_gram", "key").alias("gram"), "node", "size", "at").distinct())
+    totals = {"low": F.min("node"), "high": F.max("node"), "n": F.count("*"), "settled": F.count("settled_gram"), "most": F.min("left"), "sizes": F.sum("size")}
+    shared = rows.select("*", *(total.over(same).alias(name) for name, total in totals.items()))
+    # Most n-grams that are shared at all stand in two sets, which are often too different in size or place.
+    alone = (F.col("n") == 2) & (F.col("settled") == 0) & (100 * F.col("most") < percent * (F.col("sizes") - F.col("most")))
+    shared = shared.where(F.col("settled_gram").isNotNull() | ((F.col("low") < F.col("high")) & ~alone))
+    return stored(shared.select(F.coalesce("settled_gram", "key").alias("gram"), "node", "size", (F.col("size") - F.col("left")).alias("at")))
 
 
 def _digests(words: int):
@@ -285,11 +342,10 @@ def _digests(words: int):
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 sets = ngram_sets(block["text"], words)
-                sketches = np.array([set_sketch(s) for s in sets])
                 yield pa.RecordBatch.from_arrays(
                     [block["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([set_digest(s) for s in sets], pa.int64()),
-                     *(pa.array(column) for column in sketches.T.copy())],
-                    ["id", "n_shingles", "node", *SKETCH])
+                     pa.array([set_sketch(s) for s in sets], pa.binary())],
+                    ["id", "n_shingles", "node", "sketch"])
 
     return run
 
@@ -345,8 +401,8 @@ def _prefixes(words: int, percent: int, order):
                         pa.array(np.where(settled, found, 0).view(np.int64), mask=~settled),
                         pa.array(node),
                         pa.array(np.repeat(np.array(sizes, np.int32), places)),
-                        pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in places])),
-                    ], ["key", "settled_gram", "node", "size", "at"])
+                        pa.array(np.concatenate([np.arange(size, size - n, -1, dtype=np.int32) for size, n in zip(sizes, places)])),
+                    ], ["key", "settled_gram", "node", "size", "left"])
 
     return run
 

@@ -6,6 +6,7 @@ import hashlib
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from estatelake.llm import ngram_join
@@ -103,6 +104,26 @@ def test_a_crowd_of_unlike_copies(spark, monkeypatch):
     assert sum(found) < 20 * len(texts)
 
 
+def test_few_near_copies_are_not_compared_in_all_pairs(spark, monkeypatch):
+    found = []
+    similar = ngram_join._similar
+    monkeypatch.setattr(ngram_join, "_similar", lambda pairs, *rest: found.append(pairs.count()) or similar(pairs, *rest))
+    texts = [" ".join([*words(seed, 200), f"end{copy}"]) for seed in range(5) for copy in range(8)]
+    got = linked_documents(spark.createDataFrame(rows(texts), SCHEMA), 4, 85)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i + 1: i // 8 * 8 + 1 for i in range(40)}
+    assert sum(found) <= len(texts)
+
+
+@pytest.mark.parametrize("size", [20, 500, 5000, 50_000])
+def test_sketches_tell_unlike_sets_apart_at_any_size(size):
+    grams = np.random.default_rng(size).integers(0, 2**64, 3 * size, np.uint64)
+    one, other, longer = grams[:size], grams[size:2 * size], grams[:size + size // 8]
+    sketches = ngram_join.Sketches([ngram_join.set_sketch(s) for s in (one, other, longer)])
+    unlike, like, same = sketches.apart(np.array([0, 0, 2]), np.array([1, 2, 2]))
+    assert 185 * unlike > 15 * 2 * size
+    assert 0 < like <= size // 8 and same == 0
+
+
 def test_very_long_texts_at_the_very_limit(spark):
     long = [str(i) for i in range(800_003)]
     docs = [(1, " ".join(long), "", 0), (2, " ".join(long[:680_003]), "", 0), (3, " ".join(long[:679_998]), "", 0)]
