@@ -31,6 +31,8 @@ PAIR = ["a", "a_size", "b", "b_size"]
 FEW = 16
 #: Sets of a larger crowd that one task compares with as many others.
 BLOCK = 4096
+#: Text that a task cuts into n-grams at once; its arrays take many times that.
+BLOCK_BYTES = 1_000_000
 #: N-grams seen at once when frequent ones are counted, and how many of the most frequent are ranked.
 COUNTED_TOGETHER = 1_500_000
 RANKED = 200_000
@@ -340,7 +342,7 @@ def _rare_postings(texts: DataFrame, words: int, percent: int, order) -> DataFra
 def _digests(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch, "text"):
+            for block in text_blocks(batch, "text", BLOCK_BYTES):
                 sets = ngram_sets(block["text"], words)
                 yield pa.RecordBatch.from_arrays(
                     [block["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([set_digest(s) for s in sets], pa.int64()),
@@ -359,7 +361,7 @@ def _frequent(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total, seen = [], 0, set()
         for batch in batches:
-            for block in text_blocks(batch, "text"):
+            for block in text_blocks(batch, "text", BLOCK_BYTES):
                 for grams in ngram_sets(block["text"], words):
                     name = set_digest(grams)
                     if name not in seen:
@@ -378,7 +380,7 @@ def _frequent(words: int):
 def _prefixes(words: int, percent: int, order):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch, "text"):
+            for block in text_blocks(batch, "text", BLOCK_BYTES):
                 grams, names, sizes, places, seen = [], [], [], [], set()
                 for found in ngram_sets(block["text"], words):
                     name = set_digest(found)
@@ -413,7 +415,7 @@ def _fragments(words: int, order):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch, "text"):
+            for block in text_blocks(batch, "text", BLOCK_BYTES):
                 names, parts, grams = [], [], []
                 for found in ngram_sets(block["text"], words):
                     name, rare = set_digest(found), _times(found, order) == 0

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from estatelake.llm import ngram_join
@@ -124,6 +126,15 @@ def test_sketches_tell_unlike_sets_apart_at_any_size(size):
     assert 0 < like <= size // 8 and same == 0
 
 
+def test_reading_many_texts_takes_little_memory():
+    batch = pa.RecordBatch.from_pydict({"id": list(range(400)), "text": [" ".join(map(str, range(i, i + 2000))) for i in range(400)]})
+    tracemalloc.start()
+    rows_read = sum(found.num_rows for found in ngram_join._digests(5)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows_read == 400 and peak < 30_000_000
+
+
 def test_very_long_texts_at_the_very_limit(spark):
     long = [str(i) for i in range(800_003)]
     docs = [(1, " ".join(long), "", 0), (2, " ".join(long[:680_003]), "", 0), (3, " ".join(long[:679_998]), "", 0)]
