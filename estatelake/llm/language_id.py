@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from estatelake.llm.memory import freed_after
 from estatelake.llm.scratch import unused_name
 from estatelake.llm.wordhash import text_blocks
 
@@ -67,7 +68,7 @@ def trained_languages(docs: DataFrame, buckets: int = 1 << 16, most_texts: int =
     total = known.count()
     share = min(1.0, most_texts / max(1, total))
     sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) if share < 1 else known
-    counts = sample.repartition(8).mapInArrow(_counted(buckets), "lang string, bucket int, n bigint")
+    counts = sample.repartition(8).mapInArrow(freed_after(_counted(buckets)), "lang string, bucket int, n bigint")
     found = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     languages = sorted(found["lang"].unique())
     table = np.full((buckets, len(languages)), smoothing)
@@ -88,17 +89,17 @@ def identified(docs: DataFrame, model: LanguageModel, text_column: str = "text")
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     added = StructType([StructField(unused_name(docs, "lang_pred"), StringType()), StructField(unused_name(docs, "score"), DoubleType())])
-    return docs.mapInArrow(_scored(shared, text_column, added.names), StructType([*docs.schema, *added]))
+    return docs.mapInArrow(freed_after(_scored(shared, text_column, added.names)), StructType([*docs.schema, *added]))
 
 
 def _counted(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, totals = _letters(), {}
         for batch in batches:
-            for lang in batch["lang"].unique().to_pylist():
-                own = batch.filter(pc.equal(batch["lang"], lang))
-                for block in text_blocks(own, "text", 1_000_000):
-                    found, _, _ = ngram_buckets(block["text"].to_pylist(), buckets, letters)
+            for block in text_blocks(batch, "text", 250_000):
+                for lang in block["lang"].unique().to_pylist():
+                    own = block["text"].filter(pc.equal(block["lang"], lang))
+                    found, _, _ = ngram_buckets(own.to_pylist(), buckets, letters)
                     totals[lang] = totals.get(lang, 0) + np.bincount(found, minlength=buckets)
         for lang, total in totals.items():
             used = np.flatnonzero(total)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelake.llm.components import components
+from estatelake.llm.memory import freed_after
 from estatelake.llm.scratch import stored
 from estatelake.llm.wordhash import GOLDEN, mix, text_blocks, words_of
 
@@ -118,7 +119,7 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_colu
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    sets = stored(texts.mapInArrow(_digests(words), f"id {kind}, n_shingles bigint, node bigint, sketch binary"))
+    sets = stored(texts.mapInArrow(freed_after(_digests(words)), f"id {kind}, n_shingles bigint, node bigint, sketch binary"))
     nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.min("sketch").alias("sketch"))
     order = _global_order(texts, words)
     near, crowded = _first_pairs(_rare_postings(texts, words, percent, order), percent)
@@ -267,7 +268,7 @@ def _alike(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs without those whose sketches differ in more bits than similar sets have n-grams apart."""
     a, b = (nodes.select(F.col("node").alias(side), F.col("sketch").alias(f"{side}_sketch")) for side in "ab")
     return pairs.join(a, "a").join(b, "b").select(*PAIR, "a_sketch", "b_sketch").mapInArrow(
-        _likely(percent), "a bigint, a_size int, b bigint, b_size int")
+        freed_after(_likely(percent)), "a bigint, a_size int, b bigint, b_size int")
 
 
 def _likely(percent: int):
@@ -289,7 +290,7 @@ def _fragments_of(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: i
     # Stored, its size is known before the join, so that texts aren't moved if few of them are wanted.
     wanted = stored(nodes.join(compared, "node", "left_semi").select("id").distinct())
     chosen = texts.join(wanted, texts.id.eqNullSafe(wanted.id), "left_semi")
-    return stored(chosen.mapInArrow(_fragments(words, order), "node bigint, part int, grams array<bigint>"))
+    return stored(chosen.mapInArrow(freed_after(_fragments(words, order)), "node bigint, part int, grams array<bigint>"))
 
 
 def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
@@ -309,7 +310,7 @@ def _global_order(texts: DataFrame, words: int):
     They come last in the global order, by count; the others are in the order of
     their hashes. The order only decides how much has to be compared, not what is found.
     """
-    counted = texts.select("text").mapInArrow(_frequent(words), "gram bigint, n bigint")
+    counted = texts.select("text").mapInArrow(freed_after(_frequent(words)), "gram bigint, n bigint")
     top = counted.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(RANKED).toArrow().to_pandas()
     frequent = top["gram"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(frequent)
@@ -327,7 +328,7 @@ def _times(grams: np.ndarray, order) -> np.ndarray:
 
 def _rare_postings(texts: DataFrame, words: int, percent: int, order) -> DataFrame:
     """N-grams among the rarest of at least two different sets: ``gram``, ``node``, ``size``, ``at``."""
-    rows = texts.select("text").mapInArrow(_prefixes(words, percent, order), "key bigint, settled_gram bigint, node bigint, size int, left int")
+    rows = texts.select("text").mapInArrow(freed_after(_prefixes(words, percent, order)), "key bigint, settled_gram bigint, node bigint, size int, left int")
     same = Window.partitionBy("key")
     # Where a block of texts has a gram several times, one of its rows is enough to tell the others
     # and the rest lie under keys of their own, so no key has more rows than there are blocks.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from estatelake.llm.memory import freed_after
 from estatelake.llm.scratch import unused_name
 from estatelake.llm.units import UnitEncoder, vocabulary_cuts
 from estatelake.llm.wordhash import text_blocks
@@ -94,7 +95,7 @@ def encoded_pieces(docs: DataFrame, model: PieceModel, checked: int = 4, id_colu
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(_encoded(shared, checked), f"id {kind}, ids array<int>, n_ids bigint, verified boolean").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(freed_after(_encoded(shared, checked)), f"id {kind}, ids array<int>, n_ids bigint, verified boolean").withColumnRenamed("id", id_column)
 
 
 def decoded_pieces(encoded: DataFrame, model: PieceModel, ids_column: str = "ids") -> DataFrame:
@@ -104,7 +105,7 @@ def decoded_pieces(encoded: DataFrame, model: PieceModel, ids_column: str = "ids
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vars(model))
     name = unused_name(encoded, "text")
-    return encoded.mapInArrow(_decoded(shared, ids_column, name), StructType([*encoded.schema, StructField(name, StringType())]))
+    return encoded.mapInArrow(freed_after(_decoded(shared, ids_column, name)), StructType([*encoded.schema, StructField(name, StringType())]))
 
 
 def _encoded(shared, checked: int):
