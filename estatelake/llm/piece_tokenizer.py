@@ -19,8 +19,6 @@ from estatelake.llm.units import UnitEncoder, vocabulary_cuts
 from estatelake.llm.wordhash import text_blocks
 
 MARKER = "▁"
-#: Units that the tokenizer gets at once; each of its answers takes far more memory than the ids in it.
-UNITS_AT_ONCE = 10_000
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 
@@ -121,8 +119,7 @@ def _encoded(shared, checked: int):
         original = SentencePieceProcessor(model_proto=model.source)
 
         def unit_ids(units: list[str]) -> list[list[int]]:
-            slices = (units[k:k + UNITS_AT_ONCE] for k in range(0, len(units), UNITS_AT_ONCE))
-            return [e.ids for some in slices for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            return [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
 
         encode = UnitEncoder(unit_ids, vocabulary_cuts(model.pieces) if model.apart else None, most_units=200_000)
         for batch in batches:

@@ -1,9 +1,10 @@
 """Token files: the ids of many documents in one array, with Elias-Fano coded boundaries.
 
-A file holds a head (``HEAD``), the ids as little-endian integers of 2 or 4
-bytes, and two Elias-Fano sequences: the end of each document in that array and
-the documents' own ids, less the smallest. Documents lie in ascending id order,
-within a file and from one file to the next.
+A file holds the ids as little-endian integers of 2 or 4 bytes, two Elias-Fano
+sequences (the end of each document in that array and the documents' own ids,
+less the smallest), and a foot (``FOOT``). So ids are written as they come and
+read where they are wanted, never all at once. Documents lie in ascending id
+order, within a file and from one file to the next.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import os
 import struct
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,34 +24,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estatelake.llm.elias_fano import EliasFano, encoded
+from estatelake.llm.memory import freed_after
 from estatelake.llm.scratch import stored
 from estatelake.llm.units import UnitEncoder, byte_level_cuts
 from estatelake.llm.wordhash import text_blocks
 
 #: Mark, bytes per id, documents without an id, smallest id, number of ids.
-HEAD = "<4sBQqQ"
+FOOT = "<4sBQqQ"
 MARK = b"TOKS"
+#: Text that a task encodes at once; its arrays take many times that.
+BLOCK_BYTES = 500_000
 
 
-def file_parts(ids: list[np.ndarray], ends: np.ndarray, docs: np.ndarray, nameless: int) -> Iterator[bytes]:
-    """Bytes of a token file; ``docs`` are the rising ids of all documents after the ``nameless`` first."""
+def borders(width: int, ends: np.ndarray, docs: np.ndarray, nameless: int) -> bytes:
+    """What follows the ids in a token file; ``docs`` are the rising ids of all documents after the ``nameless`` first."""
     least = int(docs[0]) if len(docs) else 0
-    yield struct.pack(HEAD, MARK, ids[0].itemsize if ids else 2, nameless, least, sum(map(len, ids)))
-    yield from (part.tobytes() for part in ids)
-    yield encoded(ends)
-    yield encoded(docs - least)
+    return encoded(ends) + encoded(docs - least) + struct.pack(FOOT, MARK, width, nameless, least, int(ends[-1]))
 
 
 class TokenFile:
-    """A token file in memory; ``tokens(i)`` decodes the ids of document ``i`` alone."""
+    """An open token file; ``tokens(i)`` reads the ids of document ``i`` alone."""
 
-    def __init__(self, data: bytes):
-        mark, width, self.nameless, self.least, n = struct.unpack_from(HEAD, data)
+    def __init__(self, file: pa.NativeFile):
+        self.file, foot = file, file.size() - struct.calcsize(FOOT)
+        mark, self.width, self.nameless, self.least, n = struct.unpack(FOOT, file.read_at(struct.calcsize(FOOT), max(0, foot)))
         if mark != MARK:
             raise ValueError("not a token file")
-        at = struct.calcsize(HEAD)
-        self.ids = np.frombuffer(data, f"<u{width}", n, at)
-        self.ends = EliasFano(data, at + n * width)
+        data = file.read_at(foot - n * self.width, n * self.width)
+        self.ends = EliasFano(data)
         self.docs = EliasFano(data, self.ends.end)
 
     def __len__(self) -> int:
@@ -59,7 +61,11 @@ class TokenFile:
         return None if i < self.nameless else self.docs[i - self.nameless] + self.least
 
     def tokens(self, i: int) -> np.ndarray:
-        return self.ids[self.ends[i - 1] if i else 0:self.ends[i]]
+        return self.ids(self.ends[i - 1] if i else 0, self.ends[i])
+
+    def ids(self, start: int, end: int) -> np.ndarray:
+        """The ids from place ``start`` to before ``end`` in the array of all documents."""
+        return np.frombuffer(self.file.read_at((end - start) * self.width, start * self.width), f"<u{self.width}")
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int, file_bytes: int = 128_000_000,
@@ -79,7 +85,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     ordered = rows.repartitionByRange(max(1, -(-total // file_bytes)), "id").sortWithinPartitions("id")
     with open(tokenizer_path, encoding="utf-8") as f:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
-    files = stored(ordered.mapInArrow(_written(model, _uri(folder), end_id), "part int, file string, n_docs bigint, n_tokens bigint"))
+    files = stored(ordered.mapInArrow(freed_after(_written(model, _uri(folder), end_id)), "part int, file string, n_docs bigint, n_tokens bigint"))
     # One row per file.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("file", "n_docs", "n_tokens", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
@@ -89,7 +95,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
     """Read the documents of the listed files: ``doc_id``, ``start`` (ids of all documents
     before it), ``n_tokens`` and ``ids``, little-endian unsigned 32-bit integers."""
     spread = files.select("file", "start").repartition("file")
-    return spread.mapInArrow(_read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return spread.mapInArrow(freed_after(_read), "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def _uri(folder: str) -> str:
@@ -111,31 +117,36 @@ def _written(model, folder: str, end_id: int):
         tokenizer = Tokenizer.from_str(model.value)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         encode = UnitEncoder(lambda units: [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)], byte_level_cuts)
-        kind = "<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 2**16 else "<u4"
-        parts, sizes, docs, nameless = [], [], [], 0
-        for batch in batches:
-            for block in text_blocks(batch, "text"):
-                ids, counts = encode(block["text"])
-                # Tokens added to the vocabulary are looked for in the whole text, so units don't do for these.
-                marked = _holding(block["text"], added)
-                if marked:
-                    each = np.split(ids, np.cumsum(counts)[:-1])
-                    for i, text in marked.items():
-                        each[i] = np.array(tokenizer.encode(text, add_special_tokens=False).ids, ids.dtype)
-                    ids, counts = np.concatenate(each), np.array([len(e) for e in each])
-                parts.append(np.insert(ids.astype(kind), np.cumsum(counts), end_id))
-                sizes.append(counts + 1)
-                docs.append(block["id"].drop_null().to_numpy())
-                nameless += block["id"].null_count
-        if not sizes:
+        kind = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 2**16 else "<u4")
+
+        def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            ids, counts = encode(texts)
+            # Tokens added to the vocabulary are looked for in the whole text, so units don't do for these.
+            marked = _holding(texts, added)
+            if marked:
+                each = np.split(ids, np.cumsum(counts)[:-1])
+                for i, text in marked.items():
+                    each[i] = np.array(tokenizer.encode(text, add_special_tokens=False).ids, ids.dtype)
+                ids, counts = np.concatenate(each), np.array([len(e) for e in each])
+            return np.insert(ids.astype(kind), np.cumsum(counts), end_id), counts + 1
+
+        blocks = (block for batch in batches for block in text_blocks(batch, "text", BLOCK_BYTES))
+        first = next(blocks, None)
+        if first is None:
             return
-        ends = np.cumsum(np.concatenate(sizes))
+        sizes, docs, nameless = [], [], 0
         place, path = pyarrow.fs.FileSystem.from_uri(folder)
         place.create_dir(path, recursive=True)
         name = f"{uuid.uuid4().hex}.tokens"
         with place.open_output_stream(f"{path}/{name}") as out:
-            for part in file_parts(parts, ends, np.concatenate(docs), nameless):
-                out.write(part)
+            for block in chain([first], blocks):
+                ids, counts = tokens(block["text"])
+                out.write(ids.tobytes())
+                sizes.append(counts)
+                docs.append(block["id"].drop_null().to_numpy())
+                nameless += block["id"].null_count
+            ends = np.cumsum(np.concatenate(sizes))
+            out.write(borders(kind.itemsize, ends, np.concatenate(docs), nameless))
         yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "file": f"{folder}/{name}", "n_docs": len(ends), "n_tokens": int(ends[-1])}],
                                          pa.schema([("part", pa.int32()), ("file", pa.string()), ("n_docs", pa.int64()), ("n_tokens", pa.int64())]))
 
@@ -147,13 +158,15 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, start in zip(batch["file"].to_pylist(), batch["start"].to_pylist()):
             place, path = pyarrow.fs.FileSystem.from_uri(name)
             with place.open_input_file(path) as f:
-                found = TokenFile(f.read())
-            ends = found.ends.all()
-            starts = np.concatenate(([0], ends[:-1]))
-            docs = pa.concat_arrays([pa.nulls(found.nameless, pa.int64()), pa.array(found.docs.all() + found.least)])
-            for first in range(0, len(ends), 1000):
-                some = slice(first, first + 1000)
-                ids = [found.ids[a:b].astype("<u4").tobytes() for a, b in zip(starts[some], ends[some])]
-                yield pa.RecordBatch.from_arrays(
-                    [docs[some], pa.array(start + starts[some]), pa.array(ends[some] - starts[some]), pa.array(ids, pa.binary())],
-                    ["doc_id", "start", "n_tokens", "ids"])
+                found = TokenFile(f)
+                ends = found.ends.all()
+                starts = np.concatenate(([0], ends[:-1]))
+                docs = pa.concat_arrays([pa.nulls(found.nameless, pa.int64()), pa.array(found.docs.all() + found.least)])
+                for first in range(0, len(ends), 1000):
+                    some = slice(first, first + 1000)
+                    near = starts[some] - starts[first]
+                    ids = found.ids(starts[first], ends[some][-1]).astype("<u4")
+                    each = [ids[a:a + n].tobytes() for a, n in zip(near, ends[some] - starts[some])]
+                    yield pa.RecordBatch.from_arrays(
+                        [docs[some], pa.array(start + starts[some]), pa.array(ends[some] - starts[some]), pa.array(each, pa.binary())],
+                        ["doc_id", "start", "n_tokens", "ids"])

@@ -17,6 +17,10 @@ import pyarrow as pa
 
 from estatelake.llm.wordhash import SPACE, text_bytes, word_hashes
 
+#: Units that the tokenizer gets at once; each of its answers takes far more memory than the ids in it.
+UNITS_AT_ONCE = 10_000
+
+
 def _kinds() -> np.ndarray:
     kinds = np.zeros(256, np.uint8)
     for c in range(128):
@@ -96,7 +100,8 @@ class UnitEncoder:
             new = self.hashes[np.minimum(at, len(self.hashes) - 1)] != hashes
         if new.any():
             data = raw.tobytes()
-            found = self.encode([data[a:a + n].decode() for a, n in zip(starts[first[new]].tolist(), lengths[first[new]].tolist())])
+            units = [data[a:a + n].decode() for a, n in zip(starts[first[new]].tolist(), lengths[first[new]].tolist())]
+            found = [ids for k in range(0, len(units), UNITS_AT_ONCE) for ids in self.encode(units[k:k + UNITS_AT_ONCE])]
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             known = len(self.starts) - 1
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))])

@@ -5,12 +5,16 @@ from __future__ import annotations
 import json
 import os
 import random
+import tracemalloc
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from estatelake.llm import token_files
 from estatelake.llm.elias_fano import EliasFano, encoded
 from estatelake.llm.fingerprints import fingerprinted, likeness
 from estatelake.llm.piece_tokenizer import decoded_pieces, encoded_pieces, piece_model
@@ -63,6 +67,22 @@ def test_token_files_put_rows_without_id_first(spark):
     assert [r.doc_id for r in read_token_files(files).orderBy("start").collect()] == [None, None, -3, 5]
 
 
+def test_writing_a_token_file_takes_little_memory(tmp_path, monkeypatch):
+    """4 million ids in one file, which would take 8 MB by themselves and much more while they are encoded."""
+    monkeypatch.setattr(token_files, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        write = token_files._written(SimpleNamespace(value=f.read()), tmp_path.as_uri(), 2)
+    text = " ".join(["the", "and", "of"] * 700)
+    batches = (pa.RecordBatch.from_pydict({"id": list(range(i, i + 200)), "text": [text] * 200}) for i in range(0, 2000, 200))
+    tracemalloc.start()
+    file = next(write(batches)).to_pylist()[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    listed = pa.RecordBatch.from_pydict({"file": [file["file"]], "start": [0]})
+    assert sum(sum(found["n_tokens"].to_pylist()) for found in token_files._read(iter([listed]))) == file["n_tokens"] > 4_000_000
+    assert peak < 20_000_000
+
+
 def test_no_documents_give_no_token_files(spark, docs):
     files = write_token_files(docs.limit(0), os.path.join(FOLDER, "byte_bpe_50k.json"), scratch_dir(spark, "tokens"), 2)
     assert read_token_files(files).count() == 0
