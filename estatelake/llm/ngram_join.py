@@ -151,14 +151,14 @@ def without_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_c
 
 
 def _first_pairs(postings: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs of sets to compare first, and the postings of n-grams that more than ``FEW`` sets share.
+    """Pairs of sets to compare first, and the crowds of sets that share an n-gram with more than ``FEW``.
 
     Where few sets share an n-gram, all of them that could be similar make
     pairs. In a larger crowd each is only paired with the most typical one,
     whose first shared n-gram comes earliest, which joins nearly all copies.
     """
     typical = F.min(F.struct((F.col("at") / F.col("size")).alias("depth"), "node", "size", "at")).alias("hub")
-    shared = stored(postings.join(postings.groupBy("gram").agg(F.count("*").alias("n"), typical), "gram"))
+    shared = stored(postings.join(postings.groupBy("gram").agg(F.count("*").alias("n"), typical, F.min("node").alias("first")), "gram"))
     few, crowded = shared.where(F.col("n") <= FEW), shared.where(F.col("n") > FEW)
     one = few.select("gram", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("at").alias("a_at"))
     other = few.select("gram", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("at").alias("b_at"))
@@ -168,7 +168,21 @@ def _first_pairs(postings: DataFrame, percent: int) -> tuple[DataFrame, DataFram
     star = star.where((F.col("a") != F.col("b")) & _possible(percent))
     swapped = F.col("a") > F.col("b")
     star = star.select(*(F.when(swapped, F.col(other)).otherwise(F.col(own)).alias(own) for own, other in zip(PAIR, PAIR[2:] + PAIR[:2])))
-    return pairs.select(PAIR).union(star).distinct(), crowded.select("gram", "node", "size", "at").distinct()
+    return pairs.select(PAIR).union(star).distinct(), stored(_crowds(crowded))
+
+
+def _crowds(crowded: DataFrame) -> DataFrame:
+    """The sets of each crowd, as ``crowd``, ``node``, ``size`` and the earliest place ``at`` of a shared n-gram.
+
+    Texts with a passage in common share many n-grams, each with nearly the same
+    crowd. Those with the same ``first`` set become one crowd, so that their sets
+    are compared once, unless that takes more comparisons than one n-gram after
+    the other.
+    """
+    members = crowded.groupBy("first", "node").agg(F.sum("n").alias("apart"))
+    joined = members.groupBy("first").agg((F.count("*") * F.count("*") <= F.sum("apart")).alias("joined"))
+    crowd = F.when(F.col("joined"), F.col("first")).otherwise(F.col("gram")).alias("crowd")
+    return crowded.join(joined, "first").groupBy(crowd, "node", "size").agg(F.min("at").alias("at"))
 
 
 def _groups(near: DataFrame, crowded: DataFrame, nodes: DataFrame, similar: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
@@ -213,12 +227,12 @@ def _apart(placed: DataFrame, nodes: DataFrame, percent: int, joining: bool) ->
     cell leaves out pairs whose groups other pairs of the cell would join.
     """
     depth = F.struct((F.col("at") / F.col("size")).alias("depth"), "node", "component")
-    hubs = placed.groupBy("gram").agg(F.min(depth).alias("hub"), F.count("*").alias("n"))
+    hubs = placed.groupBy("crowd").agg(F.min(depth).alias("hub"), F.count("*").alias("n"))
     outside = F.col("component") != F.col("hub.component")
-    crowd = placed.join(hubs, "gram").select("gram", "node", "size", "at", "component", outside.alias("outside"), "n")
-    columns = crowd.where("outside").groupBy("gram").agg(F.count("*").alias("n_outside"))
+    sets = placed.join(hubs, "crowd").select("crowd", "node", "size", "at", "component", outside.alias("outside"), "n")
+    columns = sets.where("outside").groupBy("crowd").agg(F.count("*").alias("n_outside"))
     blocks = [F.ceil(F.col(n) / BLOCK).cast("int") for n in ("n", "n_outside")]
-    crowd = crowd.join(columns, "gram").withColumns({"rows": blocks[0], "columns": blocks[1]}).join(nodes.drop("id"), "node")
+    sets = sets.join(columns, "crowd").withColumns({"rows": blocks[0], "columns": blocks[1]}).join(nodes.drop("id"), "node")
 
     def own(n: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
@@ -229,9 +243,9 @@ def _apart(placed: DataFrame, nodes: DataFrame, percent: int, joining: bool) ->
 
     places = F.when(F.col("outside"), F.concat(cells(own("rows"), own("columns"), 1), cells(own("rows"), own("columns"), 0)))
     places = F.coalesce(places, cells(own("rows"), own("columns"), 1))
-    dealt = crowd.select("gram", "node", "size", "at", "component", "sketch", F.explode(places).alias("cell"))
-    cut = dealt.select("gram", "cell.row", "cell.column", "cell.side", "node", "size", "at", "component", "sketch")
-    return cut.groupBy("gram", "row", "column").applyInArrow(_compared(percent, joining), "a bigint, a_size int, b bigint, b_size int")
+    dealt = sets.select("crowd", "node", "size", "at", "component", "sketch", F.explode(places).alias("cell"))
+    cut = dealt.select("crowd", "cell.row", "cell.column", "cell.side", "node", "size", "at", "component", "sketch")
+    return cut.groupBy("crowd", "row", "column").applyInArrow(_compared(percent, joining), "a bigint, a_size int, b bigint, b_size int")
 
 
 def _compared(percent: int, joining: bool) -> Callable[[pa.Table], pa.Table]:

@@ -106,6 +106,19 @@ def test_a_crowd_of_unlike_copies(spark, monkeypatch):
     assert sum(found) < 20 * len(texts)
 
 
+def test_sets_that_share_many_ngrams_are_dealt_once(spark, monkeypatch):
+    """Texts made of two passages out of a few: each passage has many n-grams, all with the same crowd."""
+    dealt = []
+    apart = ngram_join._apart
+    monkeypatch.setattr(ngram_join, "_apart", lambda placed, *rest: dealt.append(placed.count()) or apart(placed, *rest))
+    passages = [" ".join(words(seed, 60)) for seed in range(9)]
+    texts = [f"{one} {other} end{copy}" for copy in range(3) for one in passages for other in passages if one != other]
+    docs = rows(texts)
+    got = linked_documents(spark.createDataFrame(docs, SCHEMA), 5, 80)
+    assert {r[0]: (r[1], r[2]) for r in got.collect()} == groups_by_brute_force({d[0]: d[1] for d in docs}, 5, 80)
+    assert 0 < max(dealt) < 9 * len(texts)
+
+
 def test_few_near_copies_are_not_compared_in_all_pairs(spark, monkeypatch):
     found = []
     similar = ngram_join._similar
